@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -44,15 +46,24 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """The cluster's shared folder for checkpoints and written intermediates.
 
-    It is the session's ``spark.checkpoint.dir``.  Only when that is unset (as
-    in local tests) is ``fallback`` installed as the checkpoint folder.
+    It is the session's ``spark.checkpoint.dir``.  Only when that is unset is a
+    folder installed as the checkpoint folder: ``fallback`` if given, else (on a
+    local master only) a new temporary folder.  A cluster session without the
+    setting is an error, since a machine-local folder is not shared.
     """
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     if fallback is None:
-        raise RuntimeError("spark.checkpoint.dir is not set and no fallback folder was given")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder on shared storage")
+        fallback = tempfile.mkdtemp(prefix="cellarstar-shared-")
     os.makedirs(fallback, exist_ok=True)
     spark.sparkContext.setCheckpointDir(fallback)
     spark.conf.set("spark.checkpoint.dir", fallback)
     return fallback.rstrip("/")
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A new, unique folder name under the shared folder for one job run."""
+    return f"{shared_dir(spark)}/cellarstar/{name}-{uuid.uuid4().hex[:12]}"
