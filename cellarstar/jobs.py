@@ -331,3 +331,56 @@ def approx_gross_quantiles_by_region(spark, staging_root):
 
 def approx_invoices_per_product(spark, staging_root):
     return approx.approx_invoices_per_product(_st(spark, staging_root).billing_lines)
+
+
+# ---------------------------------------------------------------- extraction into staging
+
+
+def _partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def stage_current_billing(spark, staging_root):
+    """Copy current-system headers and lines into staging in parallel key ranges; counts per table."""
+    from cellarstar.sources.files import write_staging
+    from cellarstar.sources.relational import extract_summary, split_by_key_ranges
+
+    st = _st(spark, staging_root)
+    target = work_dir(spark, "staging")
+    parts = []
+    for name in ("billing_headers", "billing_lines"):
+        staged = write_staging(split_by_key_ranges(st.table(name), "billing_id", _partitions(spark)), f"{target}/{name}")
+        parts.append(extract_summary(name, staged, "billing_id"))
+    return parts[0].unionByName(parts[1])
+
+
+def stage_billing_history(spark, staging_root):
+    """Copy old-system lines into staging in parallel key ranges; row, NULL-key and date-range summary."""
+    from cellarstar.sources.files import write_staging
+    from cellarstar.sources.relational import split_by_key_ranges
+
+    st = _st(spark, staging_root)
+    staged = write_staging(
+        split_by_key_ranges(st.billing_history, "billing_id", _partitions(spark)),
+        f"{work_dir(spark, 'staging')}/billing_history",
+    )
+    return staged.agg(
+        F.count(F.lit(1)).alias("staged_rows"),
+        F.count_if(F.col("billing_id").isNull()).alias("null_billing_ids"),
+        F.min("sold_at").alias("min_sold_at"),
+        F.max("sold_at").alias("max_sold_at"),
+    )
+
+
+def stage_price_and_discount_feeds(spark, staging_root):
+    """Copy the price and discount feeds into staging as raw text; row and distinct-row counts."""
+    from cellarstar.plans.audits import duplicate_counts
+    from cellarstar.sources.files import write_staging
+
+    st = _st(spark, staging_root)
+    target = work_dir(spark, "staging")
+    parts = []
+    for name in ("price_list", "discount_rules"):
+        staged = write_staging(st.table(name), f"{target}/{name}")
+        parts.append(duplicate_counts(name, staged).select("table_name", "total_rows", "distinct_rows"))
+    return parts[0].unionByName(parts[1]).withColumnRenamed("total_rows", "staged_rows")
