@@ -25,16 +25,19 @@ def assign_surrogate_keys(
 ) -> DataFrame:
     """Add ``key`` numbering rows ``first_key, first_key + 1, ...`` by ``order_by``.
 
-    ``order_by`` should be unique per row (the natural key); ties get distinct
-    keys in an unspecified order.
+    ``order_by`` must be unique per row (the natural key), which makes the
+    numbering deterministic.  Rows are range-partitioned and sorted within each
+    partition; a row's position in its partition comes from
+    ``monotonically_increasing_id`` (partition index in the upper bits, position
+    in the lower 33), so no second shuffle is needed.  Only one row per
+    partition (its size) is combined in a single task to compute the offsets.
     """
     n = partitions or _partitions(df)
-    ranged = df.repartitionByRange(n, *order_by).withColumn("_sk_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_sk_row", F.row_number().over(Window.partitionBy("_sk_part").orderBy(*order_by))
+    ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+    located = ordered.withColumn("_sk_part", F.spark_partition_id()).withColumn(
+        "_sk_row", F.monotonically_increasing_id() - F.shiftleft(F.col("_sk_part").cast("bigint"), 33) + 1
     )
-    sizes = local.groupBy("_sk_part").agg(F.count(F.lit(1)).alias("_sk_n"))
-    # One row per partition: a cumulative sum over a handful of rows.
+    sizes = located.groupBy("_sk_part").agg(F.max("_sk_row").alias("_sk_n"))
     offsets = sizes.withColumn(
         "_sk_offset",
         F.coalesce(
@@ -42,7 +45,7 @@ def assign_surrogate_keys(
             F.lit(0),
         ),
     ).select("_sk_part", "_sk_offset")
-    keyed = local.join(F.broadcast(offsets), "_sk_part")
+    keyed = located.join(F.broadcast(offsets), "_sk_part")
     keyed = keyed.withColumn(key, (F.lit(first_key - 1) + F.col("_sk_offset") + F.col("_sk_row")).cast("int"))
     return keyed.drop("_sk_part", "_sk_row", "_sk_offset")
 
