@@ -26,6 +26,21 @@ from cellarstar.functions.measures import MONEY, month_start
 from cellarstar.functions.parsing import strict_integer, strict_us_day
 
 DEFAULT_AS_OF = dt.date(2015, 6, 30)
+# Undated movements sort after every dated day, so they never count toward a dated balance.
+def day_order():
+    return F.col("stock_date").asc_nulls_last()
+
+
+KEY = ["product_id", "stock_date"]
+
+
+def null_safe_on(left: DataFrame, right: DataFrame, keys=KEY):
+    """Join condition equating ``keys`` with NULL equal to NULL."""
+    cond = None
+    for k in keys:
+        eq = left[k].eqNullSafe(right[k])
+        cond = eq if cond is None else cond & eq
+    return cond
 
 
 def parse_moves(moves: DataFrame) -> DataFrame:
@@ -70,7 +85,7 @@ def running_stock(moves: DataFrame) -> DataFrame:
     Rows tied on product, day and variation take successive sums.
     """
     parsed = parse_moves(moves)
-    before = Window.partitionBy("product_id").orderBy("stock_date").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("product_id").orderBy(day_order()).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         parsed.groupBy("product_id", "stock_date")
         .agg(F.sum("variation").alias("_day_net"))
@@ -83,7 +98,9 @@ def running_stock(moves: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     rows = parsed.withColumn("_within", F.sum("variation").over(within))
-    joined = rows.join(carried, ["product_id", "stock_date"], "inner")
+    joined = rows.join(carried, null_safe_on(rows, carried), "inner").select(
+        rows["product_id"], rows["stock_date"], "variation", "_within", "_carried"
+    )
     balance = F.when(
         F.col("_within").isNull() & F.col("_carried").isNull(), F.lit(None).cast(MONEY)
     ).otherwise((F.coalesce("_within", F.lit(0)) + F.coalesce("_carried", F.lit(0))).cast(MONEY))
@@ -140,19 +157,22 @@ def restate_daily_stock(old_daily: DataFrame, all_moves: DataFrame, late_moves:
     the new values with ``change`` = ``'new'`` or ``'changed'``.
     """
     touched = parse_moves(late_moves).select("product_id").distinct()
-    affected_moves = parse_moves(all_moves).join(touched, "product_id", "left_semi")
+    moves = parse_moves(all_moves)
+    affected_moves = moves.join(touched, null_safe_on(moves, touched, ["product_id"]), "left_semi")
     new = (
         daily_movements_parsed(affected_moves)
         .select("stock_date", "product_id", "max_variation", "closing_stock")
     )
-    old = old_daily.join(touched, "product_id", "left_semi").select(
+    old = old_daily.join(touched, null_safe_on(old_daily, touched, ["product_id"]), "left_semi").select(
         "stock_date",
         "product_id",
         F.col("max_variation").alias("_old_max"),
         F.col("closing_stock").alias("_old_close"),
         F.lit(True).alias("_present"),
     )
-    cmp = new.join(old, ["stock_date", "product_id"], "left")
+    cmp = new.join(old, null_safe_on(new, old), "left").select(
+        new["stock_date"], new["product_id"], "max_variation", "closing_stock", "_old_max", "_old_close", "_present"
+    )
     differs = ~F.col("max_variation").eqNullSafe(F.col("_old_max")) | ~F.col("closing_stock").eqNullSafe(
         F.col("_old_close")
     )
@@ -175,13 +195,13 @@ def daily_movements_parsed(parsed: DataFrame) -> DataFrame:
         F.sum(F.when(v < 0, v)).alias("issues"),
         F.count(v).alias("moves"),
     )
-    upto = Window.partitionBy("product_id").orderBy("stock_date").rowsBetween(Window.unboundedPreceding, 0)
+    upto = Window.partitionBy("product_id").orderBy(day_order()).rowsBetween(Window.unboundedPreceding, 0)
     return daily.withColumn("closing_stock", F.sum("day_net").over(upto).cast(MONEY))
 
 
 def merge_restated(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Stored daily stock with changed and new product-days replaced or added."""
-    keys = ["stock_date", "product_id"]
     cols = ["stock_date", "product_id", "max_variation", "closing_stock"]
-    kept = stored.join(changes.select(*keys), keys, "left_anti").select(*cols)
+    keys = changes.select(*KEY)
+    kept = stored.join(keys, null_safe_on(stored, keys), "left_anti").select(*cols)
     return kept.unionByName(changes.select(*cols))

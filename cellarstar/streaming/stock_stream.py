@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellarstar.functions.measures import MONEY
-from cellarstar.plans.stock import parse_moves
+from cellarstar.plans.stock import day_order, null_safe_on, parse_moves
 from cellarstar.sources.tables import STAGING_SCHEMAS
 from cellarstar.streaming.versioned import latest_before, write_version
 
@@ -37,14 +37,14 @@ def merge_moves_batch(previous: DataFrame | None, batch: DataFrame) -> DataFrame
         untouched = None
     else:
         prev = previous.select("product_id", "stock_date", "max_variation", "day_net")
-        affected_prev = prev.join(touched, "product_id", "left_semi")
+        affected_prev = prev.join(touched, null_safe_on(prev, touched, ["product_id"]), "left_semi")
         base = (
             affected_prev.unionByName(delta)
             .groupBy("product_id", "stock_date")
             .agg(F.max("max_variation").alias("max_variation"), F.sum("day_net").alias("day_net"))
         )
-        untouched = previous.join(touched, "product_id", "left_anti")
-    upto = Window.partitionBy("product_id").orderBy("stock_date").rowsBetween(Window.unboundedPreceding, 0)
+        untouched = previous.join(touched, null_safe_on(previous, touched, ["product_id"]), "left_anti")
+    upto = Window.partitionBy("product_id").orderBy(day_order()).rowsBetween(Window.unboundedPreceding, 0)
     recomputed = base.select(
         "product_id",
         "stock_date",
