@@ -1,11 +1,16 @@
 """Surrogate keys for dimensions.
 
-Keys are dense integers 1, 2, 3, ... in natural-key order, so a rerun over the
-same input gives the same key to the same member.  A global ``row_number`` would
-pull every row into one task; instead the rows are range-partitioned on the
-natural key, numbered inside each partition, and shifted by the row count of
-all earlier partitions.  Only one small row per partition is ever combined in a
-single task.
+Keys are dense integers 1, 2, 3, ..., and a rerun over the same input (with the
+same partition count) gives the same key to the same member.  A global
+``row_number`` would pull every row into one task; instead rows are
+hash-partitioned on the natural key, sorted by it inside each partition,
+numbered there, and shifted by the row count of all earlier partitions.  Only
+one small row per partition is ever combined in a single task.
+
+Hash partitioning matters: it places every row by its own key, so the two
+passes below (numbering and partition sizes) always agree.  Range partitioning
+would derive its bounds from a sample whose content can differ between the two
+passes when the input order is not fixed.
 """
 
 from __future__ import annotations
@@ -26,14 +31,15 @@ def assign_surrogate_keys(
     """Add ``key`` numbering rows ``first_key, first_key + 1, ...`` by ``order_by``.
 
     ``order_by`` must be unique per row (the natural key), which makes the
-    numbering deterministic.  Rows are range-partitioned and sorted within each
+    numbering deterministic.  Rows are hash-partitioned and sorted within each
     partition; a row's position in its partition comes from
     ``monotonically_increasing_id`` (partition index in the upper bits, position
     in the lower 33), so no second shuffle is needed.  Only one row per
     partition (its size) is combined in a single task to compute the offsets.
+    Keys follow natural-key order inside a partition, not across partitions.
     """
     n = partitions or _partitions(df)
-    ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+    ordered = df.repartition(n, *order_by).sortWithinPartitions(*order_by)
     located = ordered.withColumn("_sk_part", F.spark_partition_id()).withColumn(
         "_sk_row", F.monotonically_increasing_id() - F.shiftleft(F.col("_sk_part").cast("bigint"), 33) + 1
     )

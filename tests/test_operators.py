@@ -29,13 +29,16 @@ def test_asof_join_equals_brute_force(spark):
         assert got[i] == (max(cands)[1] if cands else None)
 
 
-def test_surrogate_keys_are_dense_and_ordered(spark):
+def test_surrogate_keys_are_dense_unique_and_stable(spark):
     ids = list(range(0, 3000, 3))
     random.Random(1).shuffle(ids)
     df = spark.createDataFrame([(i, f"n{i}") for i in ids], "nk int, name string")
-    rows = assign_surrogate_keys(df, ["nk"], "sk", partitions=7).collect()
-    by_nk = sorted((r.nk, r.sk) for r in rows)
-    assert [sk for _, sk in by_nk] == list(range(1, len(ids) + 1))
+    # Shuffled input order, as after an aggregation, must not change the keys.
+    shuffled = df.repartition(5).orderBy(F.rand(3))
+    first = {r.nk: r.sk for r in assign_surrogate_keys(shuffled, ["nk"], "sk", partitions=7).collect()}
+    second = {r.nk: r.sk for r in assign_surrogate_keys(df.repartition(3), ["nk"], "sk", partitions=7).collect()}
+    assert sorted(first.values()) == list(range(1, len(ids) + 1))
+    assert first == second
 
 
 def test_upsert_keeps_keys_and_numbers_new_after_max(spark):
