@@ -27,7 +27,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarstar.operators.checks import column_violations, orphans, primary_key_violations, sentinel_count
+from cellarstar.operators.checks import (
+    column_violations,
+    foreign_key_report,
+    primary_key_violations,
+    sentinel_count,
+)
 from cellarstar.plans import calendar, dimensions, facts, sales, stock
 from cellarstar.sources.tables import Staging
 
@@ -72,6 +77,7 @@ PRIMARY_KEYS = {
     "fact_sales": ["billing_id", "product_key"],
 }
 SENTINEL_DIMENSIONS = {"dim_employee": "employee_key", "dim_geography": "geography_key", "dim_branch": "branch_key"}
+MANIFEST_SCHEMA = "table_name string, path string, written_rows bigint, rejected_rows bigint, rejects_path string"
 
 
 class IntegrityError(RuntimeError):
@@ -137,16 +143,13 @@ class WarehouseLoad:
     def manifest(self, table: str) -> dict | None:
         """The published entry of ``table`` (path, rows, rejects), or None if unpublished."""
         try:
-            rows = self.spark.read.json(self._manifest_path(table)).collect()
+            rows = self.spark.read.schema(MANIFEST_SCHEMA).json(self._manifest_path(table)).collect()
         except AnalysisException:
             return None
         return rows[0].asDict() if rows else None
 
     def _publish(self, table: str, path: str, rows: int, rejects: int, rejects_path: str | None) -> None:
-        entry = self.spark.createDataFrame(
-            [(table, path, rows, rejects, rejects_path or "")],
-            "table_name string, path string, written_rows bigint, rejected_rows bigint, rejects_path string",
-        )
+        entry = self.spark.createDataFrame([(table, path, rows, rejects, rejects_path or "")], MANIFEST_SCHEMA)
         entry.coalesce(1).write.mode("overwrite").json(self._manifest_path(table))
 
     def table(self, name: str) -> DataFrame:
@@ -177,21 +180,29 @@ class WarehouseLoad:
             raise IntegrityError(f"{name}: primary key {PRIMARY_KEYS[name]} violated, e.g. {bad[0].asDict()}")
 
     def load_dimension(self, name: str) -> None:
-        df = self.builders[name]()
+        """Write a dimension to a fresh folder, check the written copy, then publish it.
+
+        Checking the written rows (not the plan) evaluates the dimension once.
+        """
+        path = self._fresh("tables", name)
+        self.builders[name]().write.mode("errorifexists").parquet(path)
+        written = self.spark.read.parquet(path)
         required, limits = DIMENSION_SPECS[name]
-        nulls = column_violations(name, df, required, limits).where(F.col("rule") == "null").collect()
+        nulls = column_violations(name, written, required, {}).collect()
         if nulls:
             raise IntegrityError(f"{name}: NULL in required columns {[r.column_name for r in nulls]}")
-        path = self._fresh("tables", name)
-        rows = self._write(df, path)
-        self._check_key(name, self.spark.read.parquet(path))
-        self._publish(name, path, rows, 0, None)
+        self._check_key(name, written)
+        self._publish(name, path, written.count(), 0, None)
 
     def check_sentinels(self) -> None:
-        for dim, key in SENTINEL_DIMENSIONS.items():
-            n = sentinel_count(dim, self.table(dim), key).first()["members"]
-            if n != 1:
-                raise IntegrityError(f"{dim}: {n} unknown members, expected exactly 1")
+        """Each dimension with an unknown member holds it exactly once (one job for all three)."""
+        parts = [sentinel_count(dim, self.table(dim), key) for dim, key in SENTINEL_DIMENSIONS.items()]
+        counts = parts[0]
+        for p in parts[1:]:
+            counts = counts.unionByName(p)
+        wrong = [(r.dimension, r.members) for r in counts.where("members != 1").collect()]
+        if wrong:
+            raise IntegrityError(f"unknown members not exactly once: {wrong}")
 
     def _load_fact(self, name: str, resolved: DataFrame, fact_rows, reject_rows, fks) -> None:
         work = self._fresh("_work", name)
@@ -199,9 +210,12 @@ class WarehouseLoad:
         materialised = self.spark.read.parquet(work)
         loadable = fact_rows(materialised)
         self._check_key(name, loadable)
-        for fk, dim, dim_key in fks:
-            if orphans(loadable, fk, self.table(dim), dim_key).limit(1).count():
-                raise IntegrityError(f"{name}.{fk}: orphan keys")
+        report = foreign_key_report(
+            self.spark, [(f"{name}.{fk}", loadable, fk, self.table(dim), dim_key) for fk, dim, dim_key in fks]
+        )
+        broken = [r.constraint_name for r in report.where("orphans > 0").collect()]
+        if broken:
+            raise IntegrityError(f"orphan keys in {broken}")
         rejects_path = self._fresh("rejects", name)
         rejected = self._write(reject_rows(materialised), rejects_path)
         path = self._fresh("tables", name)
@@ -260,7 +274,7 @@ class WarehouseLoad:
         parts = []
         for i, name in enumerate(TABLES):
             try:
-                m = self.spark.read.json(self._manifest_path(name))
+                m = self.spark.read.schema(MANIFEST_SCHEMA).json(self._manifest_path(name))
             except AnalysisException:
                 continue
             parts.append(
