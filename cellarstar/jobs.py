@@ -384,3 +384,10 @@ def stage_price_and_discount_feeds(spark, staging_root):
         staged = write_staging(st.table(name), f"{target}/{name}")
         parts.append(duplicate_counts(name, staged).select("table_name", "total_rows", "distinct_rows"))
     return parts[0].unionByName(parts[1]).withColumnRenamed("total_rows", "staged_rows")
+
+
+def report_dataset_refresh(spark, staging_root):
+    """Load the warehouse, then refresh every report dataset from it; one row per dataset."""
+    from cellarstar.plans.report_datasets import refresh_report_datasets
+
+    return refresh_report_datasets(_loaded(spark, staging_root))

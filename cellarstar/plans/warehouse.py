@@ -152,6 +152,10 @@ class WarehouseLoad:
         entry = self.spark.createDataFrame([(table, path, rows, rejects, rejects_path or "")], MANIFEST_SCHEMA)
         entry.coalesce(1).write.mode("overwrite").json(self._manifest_path(table))
 
+    def publish_report(self, name: str, path: str, rows: int) -> None:
+        """Publish a report dataset written at ``path`` under the same manifest protocol."""
+        self._publish(f"report_{name}", path, rows, 0, None)
+
     def table(self, name: str) -> DataFrame:
         """A published table."""
         m = self.manifest(name)
