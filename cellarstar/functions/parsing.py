@@ -19,22 +19,17 @@ INTEGER_PATTERN = r"^[0-9]+$"
 SIGNED_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
-_ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-_ISO_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-_ISO_T_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-_US_DATE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
-_US_DATETIME = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-_COMPACT_DATE = r"^([0-9]{4})([0-9]{2})([0-9]{2})$"
-
-# (pattern, group index of year, month, day, hour, minute, second); 0 means "none".
-_LAYOUTS = {
-    "iso_date": (_ISO_DATE, 1, 2, 3, 0, 0, 0),
-    "iso_datetime": (_ISO_DATETIME, 1, 2, 3, 4, 5, 6),
-    "iso_t_datetime": (_ISO_T_DATETIME, 1, 2, 3, 4, 5, 6),
-    "us_date": (_US_DATE, 3, 1, 2, 0, 0, 0),
-    "us_datetime": (_US_DATETIME, 3, 1, 2, 4, 5, 6),
-    "compact_date": (_COMPACT_DATE, 1, 2, 3, 0, 0, 0),
+# Accepted layouts by name, each as a full-match pattern.
+_LAYOUT_PATTERNS = {
+    "iso_date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "iso_datetime": r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
+    "iso_t_datetime": r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}",
+    "us_date": r"[0-9]{2}/[0-9]{2}/[0-9]{4}",
+    "us_datetime": r"[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}",
+    "compact_date": r"[0-9]{8}",
 }
+# Canonical form every accepted layout is rewritten to: yyyy-MM-dd with an optional " HH:mm:ss".
+_CANONICAL = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
 
 # Layouts of the price list and discount rules.
 FEED_TIMESTAMP_LAYOUTS = ("iso_date", "iso_datetime", "us_date", "us_datetime", "compact_date")
@@ -74,21 +69,21 @@ def try_timestamp(col: Column | str, layouts=FEED_TIMESTAMP_LAYOUTS) -> Column:
     """Trimmed text in one of ``layouts`` as ``timestamp_ntz``; otherwise NULL.
 
     Impossible dates (February 30, month 13) are NULL.  A date without a time
-    means midnight.
+    means midnight.  Text is first checked against the accepted layouts, then
+    rewritten to one canonical form whose fields are extracted once, which
+    keeps the expression small however many layouts are accepted.
     """
     c = F.trim(_as_col(col))
-    out = None
-    for name in layouts:
-        pattern, yi, mi, di, hi, ni, si = _LAYOUTS[name]
-
-        def part(i: int) -> Column:
-            if i == 0:
-                return F.lit(0)
-            return F.regexp_extract(c, pattern, i).cast("int")
-
-        value = F.try_make_timestamp_ntz(part(yi), part(mi), part(di), part(hi), part(ni), part(si))
-        out = F.when(c.rlike(pattern), value) if out is None else out.when(c.rlike(pattern), value)
-    return out
+    accepted = "^(" + "|".join(_LAYOUT_PATTERNS[name] for name in layouts) + ")$"
+    canon = F.regexp_replace(c, r"^([0-9]{2})/([0-9]{2})/([0-9]{4})", "$3-$1-$2")
+    canon = F.regexp_replace(canon, r"^([0-9]{4})([0-9]{2})([0-9]{2})$", "$1-$2-$3")
+    canon = F.regexp_replace(canon, r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T", "$1 ")
+
+    def part(i: int) -> Column:
+        return F.coalesce(F.regexp_extract(canon, _CANONICAL, i).try_cast("int"), F.lit(0))
+
+    value = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6))
+    return F.when(c.rlike(accepted), value)
 
 
 def try_date(col: Column | str, layouts=PERSON_DATE_LAYOUTS) -> Column:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from cellarstar.plans import calendar_sql, reports_sql, sales_sql, stock_sql
+from cellarstar.plans import calendar_sql, dimensions_sql, reports_sql, sales_sql, stock_sql
+from cellarstar.sources import relational_sql
 
 REFERENCE_SQL: dict[str, str] = {
     "processed_sales": sales_sql.PROCESSED_SALES_SQL,
@@ -40,4 +41,11 @@ REFERENCE_SQL: dict[str, str] = {
     "staging_duplicate_report": reports_sql.STAGING_DUPLICATE_REPORT_SQL,
     "unpriced_sales_lines": reports_sql.UNPRICED_SALES_LINES_SQL,
     "unmatched_sales_references": reports_sql.UNMATCHED_SALES_REFERENCES_SQL,
+    "basket_by_customer_type": reports_sql.BASKET_BY_CUSTOMER_TYPE_SQL,
+    "parse_price_list": sales_sql.PARSE_PRICE_LIST_SQL,
+    "parse_discount_rules": sales_sql.PARSE_DISCOUNT_RULES_SQL,
+    "customer_feed_conflicts": dimensions_sql.CUSTOMER_FEED_CONFLICTS_SQL,
+    "stage_current_billing": relational_sql.STAGE_CURRENT_BILLING_SQL,
+    "stage_billing_history": relational_sql.STAGE_BILLING_HISTORY_SQL,
+    "stage_price_and_discount_feeds": relational_sql.STAGE_PRICE_AND_DISCOUNT_FEEDS_SQL,
 }

@@ -36,7 +36,8 @@ def invoices(sales: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("line_count"),
         F.sum("quantity").alias("quantity"),
         F.min("branch_id").alias("branch_id"),
-        F.min("customer_id").alias("customer_id"),
+        # Lowest customer id as text; collecting the few ids of an invoice keeps the aggregate hash-based.
+        F.array_min(F.collect_set("customer_id")).alias("customer_id"),
         F.max("invoice_total").alias("invoice_total"),
         F.max("discount_pct").alias("discount_pct"),
         F.max("invoice_discount").alias("invoice_discount"),

@@ -211,3 +211,21 @@ SELECT 'employee', employee_id, count(*), sum(quantity)
 FROM lines WHERE employee_id IS NOT NULL AND employee_id NOT IN (SELECT id FROM ke WHERE id IS NOT NULL) GROUP BY 2"""
 )
 
+
+CUSTOMER_TYPES = """
+types AS (
+  SELECT id AS customer_id, CASE WHEN bool_or(feed = 'wholesale') THEN 'Wholesale' ELSE 'Retail' END AS customer_type
+  FROM (SELECT 'wholesale' AS feed, trim(customer_id) AS id FROM wholesale_customers
+        UNION ALL SELECT 'retail' AS feed, trim(customer_id) AS id FROM retail_customers) f
+  WHERE id <> ''
+  GROUP BY id
+)"""
+
+BASKET_BY_CUSTOMER_TYPE_SQL = over_sales(
+    """SELECT CAST(year(i.sale_date) AS INTEGER) AS year, coalesce(t.customer_type, 'Unknown') AS customer_type,
+       count(*) AS invoices, avg(CAST(i.line_count AS DOUBLE)) AS avg_lines,
+       avg(CAST(i.quantity AS DOUBLE)) AS avg_quantity, avg(CAST(i.invoice_total AS DOUBLE)) AS avg_total
+FROM invoices i LEFT JOIN types t ON i.customer_id = t.customer_id
+GROUP BY 1, 2""",
+    CUSTOMER_TYPES,
+)

@@ -329,23 +329,26 @@ def _usable_rules(rules: DataFrame) -> DataFrame:
 
 
 def _inline_rule_match(rows, date_col: str, total_col: str):
-    """``greatest`` over one ``when`` per rule: the best matching percentage or NULL."""
-    d, total = F.col(date_col), F.col(total_col)
+    """``greatest`` over one ``CASE`` per rule: the best matching percentage or NULL.
+
+    Built as one SQL expression from the parsed, typed rule values (timestamps
+    and decimals), so no raw feed text reaches the expression.
+    """
+    d, total = f"`{date_col}`", f"`{total_col}`"
     options = []
     for r in rows:
         if r["percentage"] is None:
             continue
-        cond = (d >= F.lit(str(r["valid_from"])).cast("timestamp_ntz")) & (
-            total >= F.lit(r["min_total"]).cast(MONEY)
-        )
+        cond = f"{d} >= TIMESTAMP_NTZ '{r['valid_from'].isoformat(sep=' ')}'"
+        cond += f" AND {total} >= CAST({r['min_total']} AS {MONEY})"
         if not r["open_ended"]:
-            cond = cond & (d <= F.lit(str(r["valid_until"])).cast("timestamp_ntz"))
-        options.append(F.when(cond, F.lit(r["percentage"]).cast(PERCENT)))
+            cond += f" AND {d} <= TIMESTAMP_NTZ '{r['valid_until'].isoformat(sep=' ')}'"
+        options.append(f"CASE WHEN {cond} THEN CAST({r['percentage']} AS {PERCENT}) END")
     if not options:
         return F.lit(None).cast(PERCENT)
     if len(options) == 1:
-        return options[0]
-    return F.greatest(*options)
+        return F.expr(options[0])
+    return F.expr("greatest(" + ", ".join(options) + ")")
 
 
 def best_discount(df: DataFrame, rules: DataFrame, key, date_col: str = "invoice_date",

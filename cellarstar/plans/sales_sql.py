@@ -227,3 +227,20 @@ FROM h JOIN c ON h.billing_id IS NOT DISTINCT FROM c.billing_id
   AND h.employee_id IS NOT DISTINCT FROM c.employee_id
   AND h.product_id IS NOT DISTINCT FROM c.product_id"""
 )
+
+PARSE_PRICE_LIST_SQL = f"""
+SELECT pid AS product_id, vf AS valid_from, pr AS price,
+       product_id AS raw_product_id, valid_from AS raw_valid_from, price AS raw_price,
+       CASE WHEN pid IS NULL THEN 'bad_product' WHEN vf IS NULL THEN 'bad_date' WHEN pr IS NULL THEN 'bad_price' END
+         AS reason
+FROM (SELECT *, {sql_int('product_id')} AS pid, {sql_ts('valid_from')} AS vf, {sql_dec('price')} AS pr
+      FROM price_list) p"""
+
+PARSE_DISCOUNT_RULES_SQL = f"""
+SELECT trim(discount_id) AS discount_id, vf AS valid_from, vu AS valid_until, valid_until IS NULL AS open_ended,
+       mt AS min_total, pc AS percentage,
+       CASE WHEN vf IS NULL OR mt IS NULL OR (valid_until IS NOT NULL AND vu IS NULL) THEN 'never'
+            WHEN pc IS NULL THEN 'no_percentage' ELSE 'ok' END AS state
+FROM (SELECT *, {sql_ts('valid_from')} AS vf, {sql_ts('valid_until')} AS vu, {sql_dec('min_total')} AS mt,
+             {sql_dec('percentage', 5, 2)} AS pc
+      FROM discount_rules) d"""

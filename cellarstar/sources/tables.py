@@ -100,13 +100,18 @@ class Staging:
         self.spark = spark
         self.root = root
         self._overrides = dict(overrides or {})
+        self._read: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        if name in self._overrides:
-            return conform(self._overrides[name], STAGING_SCHEMAS[name])
-        if self.root is None:
-            raise KeyError(f"no staging table {name!r}")
-        return read_staging(self.spark, self.root, name)
+        """The staging table ``name`` with its declared schema (read once per instance)."""
+        if name not in self._read:
+            if name in self._overrides:
+                self._read[name] = conform(self._overrides[name], STAGING_SCHEMAS[name])
+            elif self.root is None:
+                raise KeyError(f"no staging table {name!r}")
+            else:
+                self._read[name] = read_staging(self.spark, self.root, name)
+        return self._read[name]
 
     def with_table(self, name: str, df: DataFrame) -> "Staging":
         merged = dict(self._overrides)
