@@ -5,7 +5,7 @@ inside whole-stage code generation and never calls back into Python.  The
 lenient parsers follow one rule: trim the text, treat empty or unparsable text
 as NULL.  The strict parsers raise an error instead, which fails the job.
 
-Timestamps are built with ``try_make_timestamp_ntz`` from regex-extracted
+Timestamps are built with ``try_make_timestamp_ntz`` from fixed-position
 fields, so the result never depends on the session time zone.
 """
 
@@ -19,17 +19,18 @@ INTEGER_PATTERN = r"^[0-9]+$"
 SIGNED_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
-# Accepted layouts by name, each as a full-match pattern.
-_LAYOUT_PATTERNS = {
-    "iso_date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
-    "iso_datetime": r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
-    "iso_t_datetime": r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}",
-    "us_date": r"[0-9]{2}/[0-9]{2}/[0-9]{4}",
-    "us_datetime": r"[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}",
-    "compact_date": r"[0-9]{8}",
+# Accepted layouts: full-match pattern and the 1-based positions of year, month,
+# day, hour, minute and second (0 for a missing time part, meaning midnight).
+_LAYOUTS = {
+    "iso_date": (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", (1, 6, 9, 0, 0, 0)),
+    "iso_datetime": (r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$", (1, 6, 9, 12, 15, 18)),
+    "iso_t_datetime": (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$", (1, 6, 9, 12, 15, 18)),
+    "us_date": (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$", (7, 1, 4, 0, 0, 0)),
+    "us_datetime": (r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$", (7, 1, 4, 12, 15, 18)),
+    "compact_date": (r"^[0-9]{8}$", (1, 5, 7, 0, 0, 0)),
 }
-# Canonical form every accepted layout is rewritten to: yyyy-MM-dd with an optional " HH:mm:ss".
-_CANONICAL = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
+# Width of each field: year 4, the others 2.
+_WIDTHS = (4, 2, 2, 2, 2, 2)
 
 # Layouts of the price list and discount rules.
 FEED_TIMESTAMP_LAYOUTS = ("iso_date", "iso_datetime", "us_date", "us_datetime", "compact_date")
@@ -69,21 +70,26 @@ def try_timestamp(col: Column | str, layouts=FEED_TIMESTAMP_LAYOUTS) -> Column:
     """Trimmed text in one of ``layouts`` as ``timestamp_ntz``; otherwise NULL.
 
     Impossible dates (February 30, month 13) are NULL.  A date without a time
-    means midnight.  Text is first checked against the accepted layouts, then
-    rewritten to one canonical form whose fields are extracted once, which
-    keeps the expression small however many layouts are accepted.
+    means midnight.  The layout is recognised once; every layout has fixed
+    field positions, so the fields are plain substrings.  All six fields are
+    unconditional arguments of one ``try_make_timestamp_ntz`` call, which lets
+    Spark evaluate the shared layout test once per row.
     """
     c = F.trim(_as_col(col))
-    accepted = "^(" + "|".join(_LAYOUT_PATTERNS[name] for name in layouts) + ")$"
-    canon = F.regexp_replace(c, r"^([0-9]{2})/([0-9]{2})/([0-9]{4})", "$3-$1-$2")
-    canon = F.regexp_replace(canon, r"^([0-9]{4})([0-9]{2})([0-9]{2})$", "$1-$2-$3")
-    canon = F.regexp_replace(canon, r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T", "$1 ")
+    kind = None
+    for i, name in enumerate(layouts):
+        hit = c.rlike(_LAYOUTS[name][0])
+        kind = F.when(hit, F.lit(i)) if kind is None else kind.when(hit, F.lit(i))
 
-    def part(i: int) -> Column:
-        return F.coalesce(F.regexp_extract(canon, _CANONICAL, i).try_cast("int"), F.lit(0))
+    def field(f: int) -> Column:
+        out = None
+        for i, name in enumerate(layouts):
+            pos = _LAYOUTS[name][1][f]
+            value = F.substring(c, pos, _WIDTHS[f]).cast("int") if pos else F.lit(0)
+            out = F.when(kind == i, value) if out is None else out.when(kind == i, value)
+        return out
 
-    value = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6))
-    return F.when(c.rlike(accepted), value)
+    return F.try_make_timestamp_ntz(*[field(f) for f in range(6)])
 
 
 def try_date(col: Column | str, layouts=PERSON_DATE_LAYOUTS) -> Column:
@@ -94,11 +100,9 @@ def try_date(col: Column | str, layouts=PERSON_DATE_LAYOUTS) -> Column:
 def strict_integer(col: Column | str, what: str) -> Column:
     """Trimmed signed integer text as a bigint; other non-NULL text fails the job."""
     c = F.trim(_as_col(col))
-    return (
-        F.when(c.isNull(), F.lit(None).cast("bigint"))
-        .when(c.rlike(SIGNED_INTEGER_PATTERN) & c.try_cast("bigint").isNotNull(), c.try_cast("bigint"))
-        .otherwise(F.raise_error(F.concat(F.lit(f"unparsable {what}: "), c)).cast("bigint"))
-    )
+    value = F.when(c.rlike(SIGNED_INTEGER_PATTERN), c.try_cast("bigint"))
+    failed = value.isNull() & c.isNotNull()
+    return F.when(failed, F.raise_error(F.concat(F.lit(f"unparsable {what}: "), c)).cast("bigint")).otherwise(value)
 
 
 def strict_us_day(col: Column | str, what: str) -> Column:
@@ -109,10 +113,9 @@ def strict_us_day(col: Column | str, what: str) -> Column:
     """
     prefix = F.substring(F.trim(_as_col(col)), 1, 10)
     parsed = try_timestamp(prefix, ("us_date",)).cast("date")
-    return (
-        F.when(prefix.isNull(), F.lit(None).cast("date"))
-        .when(parsed.isNotNull(), parsed)
-        .otherwise(F.raise_error(F.concat(F.lit(f"unparsable {what}: "), prefix)).cast("date"))
+    failed = parsed.isNull() & prefix.isNotNull()
+    return F.when(failed, F.raise_error(F.concat(F.lit(f"unparsable {what}: "), prefix)).cast("date")).otherwise(
+        parsed
     )
 
 
