@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -134,6 +135,7 @@ class WarehouseLoad:
         self.target = target.rstrip("/")
         self.token = uuid.uuid4().hex[:12]
         self.builders = dimension_frames(spark, staging, calendar_start, calendar_end, as_of)
+        self._manifests: dict[str, dict] = {}
 
     # ------------------------------------------------------------ manifests
 
@@ -141,16 +143,26 @@ class WarehouseLoad:
         return f"{self.target}/_published/{table}"
 
     def manifest(self, table: str) -> dict | None:
-        """The published entry of ``table`` (path, rows, rejects), or None if unpublished."""
+        """The published entry of ``table`` (path, rows, rejects), or None if unpublished.
+
+        Entries found are remembered: a published manifest only changes when
+        this load republishes the table, which updates the memory too.
+        """
+        if table in self._manifests:
+            return self._manifests[table]
         try:
             rows = self.spark.read.schema(MANIFEST_SCHEMA).json(self._manifest_path(table)).collect()
         except AnalysisException:
             return None
-        return rows[0].asDict() if rows else None
+        if not rows:
+            return None
+        self._manifests[table] = rows[0].asDict()
+        return self._manifests[table]
 
     def _publish(self, table: str, path: str, rows: int, rejects: int, rejects_path: str | None) -> None:
         entry = self.spark.createDataFrame([(table, path, rows, rejects, rejects_path or "")], MANIFEST_SCHEMA)
         entry.coalesce(1).write.mode("overwrite").json(self._manifest_path(table))
+        self._manifests[table] = entry.first().asDict()
 
     def publish_report(self, name: str, path: str, rows: int) -> None:
         """Publish a report dataset written at ``path`` under the same manifest protocol."""
@@ -251,26 +263,26 @@ class WarehouseLoad:
     # ------------------------------------------------------------ driver
 
     def run(self, resume: bool = False, stop_after: int | None = None) -> DataFrame:
-        """Load every table in order and return ``table_name, written_rows, rejected_rows``.
+        """Load every table and return ``table_name, written_rows, rejected_rows``.
 
-        With ``resume`` tables already published are kept and skipped.
-        ``stop_after`` ends the run after that many tables (an interrupted load).
+        Dimensions are independent of each other, and so are the two facts once
+        every dimension is published, so each group is submitted as concurrent
+        Spark jobs.  With ``resume`` tables already published are kept and
+        skipped.  ``stop_after`` loads only the first that many tables in load
+        order (an interrupted load).
         """
-        done = 0
-        for name in TABLES:
-            if stop_after is not None and done >= stop_after:
-                return self.report()
-            done += 1
-            if resume and self.manifest(name) is not None:
-                continue
-            if name in DIMENSIONS:
-                self.load_dimension(name)
-            elif name == "fact_stock":
-                self.check_sentinels()
-                self.load_fact_stock()
-            else:
-                self.check_sentinels()
-                self.load_fact_sales()
+        wanted = TABLES if stop_after is None else TABLES[:stop_after]
+        todo = [t for t in wanted if not (resume and self.manifest(t) is not None)]
+        dims = [t for t in todo if t in DIMENSIONS]
+        if dims:
+            with ThreadPoolExecutor(max_workers=len(dims)) as pool:
+                list(pool.map(self.load_dimension, dims))
+        fact_tables = [t for t in todo if t in FACTS]
+        if fact_tables:
+            self.check_sentinels()
+            loaders = {"fact_stock": self.load_fact_stock, "fact_sales": self.load_fact_sales}
+            with ThreadPoolExecutor(max_workers=len(fact_tables)) as pool:
+                list(pool.map(lambda t: loaders[t](), fact_tables))
         return self.report()
 
     def report(self) -> DataFrame:
