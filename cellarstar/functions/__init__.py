@@ -16,7 +16,6 @@ from cellarstar.functions.measures import (
 from cellarstar.functions.parsing import (
     FEED_TIMESTAMP_LAYOUTS,
     PERSON_DATE_LAYOUTS,
-    clean_text,
     collation_key,
     min_collated,
     recode_region,
@@ -36,7 +35,6 @@ __all__ = [
     "PERCENT",
     "PERSON_DATE_LAYOUTS",
     "capacity_ml",
-    "clean_text",
     "collation_key",
     "invoice_discount",
     "invoice_net",

@@ -70,11 +70,6 @@ def month_start(day: Column) -> Column:
     return F.trunc(day, "month")
 
 
-def sunday_first_weekday(day: Column) -> Column:
-    """Weekday number with Sunday 1 through Saturday 7."""
-    return F.dayofweek(day)
-
-
 def is_weekend(day: Column) -> Column:
     """True on Saturday and Sunday."""
     return F.dayofweek(day).isin(1, 7)

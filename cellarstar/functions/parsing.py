@@ -38,11 +38,6 @@ FEED_TIMESTAMP_LAYOUTS = ("iso_date", "iso_datetime", "us_date", "us_datetime",
 PERSON_DATE_LAYOUTS = ("iso_date", "iso_datetime", "iso_t_datetime", "us_date", "compact_date")
 
 
-def clean_text(col: Column | str) -> Column:
-    """Trimmed text, with empty text as NULL."""
-    c = F.trim(F.col(col) if isinstance(col, str) else col)
-    return F.when(c == "", F.lit(None).cast("string")).otherwise(c)
-
 
 def _as_col(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarstar.operators.checks import column_violations, foreign_key_report, row_count_check, sentinel_count
+from cellarstar.operators.checks import foreign_key_report, row_count_check, sentinel_count
 from cellarstar.plans import approx, audits, calendar, dimensions, facts, reports, sales, stock, warehouse
 from cellarstar.session import work_dir
 from cellarstar.sources.tables import Staging
@@ -210,26 +210,14 @@ def check_fact_row_count(spark, staging_root):
 def check_required_columns(spark, staging_root):
     """NULL and over-long values in the dimension outputs before writing."""
     st = _st(spark, staging_root)
-    dims = {
-        "dim_product": dimensions.dim_product(st.product_file),
-        "dim_customer": dimensions.dim_customer(st.wholesale_customers, st.retail_customers, st.region_file),
-        "dim_employee": dimensions.dim_employee(st.staff),
-        "dim_geography": dimensions.dim_geography(st.region_file),
-    }
-    parts = [column_violations(n, df, *CHECKED_COLUMNS[n]) for n, df in dims.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-# Required columns and character limits checked on the dimension outputs.
-CHECKED_COLUMNS = {
-    "dim_product": warehouse.DIMENSION_SPECS["dim_product"],
-    "dim_customer": warehouse.DIMENSION_SPECS["dim_customer"],
-    "dim_employee": warehouse.DIMENSION_SPECS["dim_employee"],
-    "dim_geography": warehouse.DIMENSION_SPECS["dim_geography"],
-}
+    return warehouse.dimension_column_report(
+        {
+            "dim_product": dimensions.dim_product(st.product_file),
+            "dim_customer": dimensions.dim_customer(st.wholesale_customers, st.retail_customers, st.region_file),
+            "dim_employee": dimensions.dim_employee(st.staff),
+            "dim_geography": dimensions.dim_geography(st.region_file),
+        }
+    )
 
 
 def check_sentinels(spark, staging_root):

@@ -1,7 +1,7 @@
 """Dimensions of the star schema: product, customer, employee, geography and branch.
 
-Each dimension is one row per natural key with a dense surrogate key in
-natural-key order (see :mod:`cellarstar.operators.keys`).  When a natural key
+Each dimension is one row per natural key with a dense, deterministic
+surrogate key (see :mod:`cellarstar.operators.keys`).  When a natural key
 has several differing source rows, the winner is picked by one aggregation of
 a struct ordered the way the rule says (``min`` of a struct), so the choice is
 deterministic and needs no window over the whole feed.
@@ -351,10 +351,3 @@ def dim_branch(spark: SparkSession) -> DataFrame:
 
 
 # ---------------------------------------------------------------- incremental
-
-
-def upsert_customers(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge a fresh customer dimension into a stored one, keeping every stored key."""
-    from cellarstar.operators.keys import upsert_keep_keys
-
-    return upsert_keep_keys(existing, incoming, "customer_id", "customer_key")

@@ -35,7 +35,6 @@ SALES_FACT_COLUMNS = [
     "invoice_net",
 ]
 SALES_REJECT_COLUMNS = ["billing_id", "product_id", "customer_id", "employee_id", "sale_date", "quantity", "reason"]
-STOCK_FACT_COLUMNS = ["date_key", "product_key", "max_variation", "closing_stock"]
 STOCK_REJECT_COLUMNS = ["stock_date", "product_id", "max_variation", "closing_stock", "reason"]
 SALES_REQUIRED_MEASURES = ["quantity", "litres", "gross_amount", "invoice_total", "invoice_discount", "invoice_net"]
 

@@ -40,10 +40,6 @@ def sql_ts(x: str, t_sep: bool = False, us_time: bool = True) -> str:
     return f"(CASE {body} END)"
 
 
-def sql_person_date(x: str) -> str:
-    """Birth and hire dates: ISO, ISO with time or 'T', US or compact layouts."""
-    return f"CAST({sql_ts(x, t_sep=True, us_time=False)} AS DATE)"
-
 
 CAPACITY_CASE = (
     "CASE upper(trim(presentation)) WHEN '1 LITER' THEN 1000 WHEN '2 LITER' THEN 2000 "

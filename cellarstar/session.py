@@ -37,11 +37,6 @@ def local_session(app_name: str = "cellarstar", cores: int | str = "*", shuffle_
     return spark
 
 
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the recommended SQL settings on an existing session."""
-    for k, v in RECOMMENDED_CONF.items():
-        spark.conf.set(k, v)
-
 
 def shared_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """The cluster's shared folder for checkpoints and written intermediates.
