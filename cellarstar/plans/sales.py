@@ -5,17 +5,18 @@ litres, gross amount and the invoice's total, discount and net.  Every step is
 also exposed on its own (history and current lines, the merge, pricing, invoice
 totals and discounts) so reports and audits can reuse exactly the same rules.
 
-Plan shape (one job, three shuffles of the large inputs):
+Plan shape at scale (lines are shuffled once):
 
-1. Current headers join their lines on ``billing_id`` (both sides hash-partitioned
-   on it); history rows are hash-partitioned on ``billing_id`` too.
-2. Both are merged by one aggregation.  Summing and taking minima compose, so
-   the per-system sums of the old view are folded into this single aggregation
-   and Spark's partial aggregation still runs before the shuffle.
+1. Current headers join their lines on ``billing_id`` (a shuffle join when both
+   are large); history rows are hash-partitioned on ``billing_id`` too, so the
+   union of the two keeps that partitioning.
+2. Both are merged by one aggregation, in place.  Summing and taking minima
+   compose, so the per-system sums are folded into this single aggregation.
 3. Pricing is an as-of equi-join on ``product_id`` against the small interval
-   table (broadcast at run time by adaptive execution when it fits).
-4. Invoice totals, discounts and the join back to lines all reuse the
-   ``billing_id`` partitioning, so no further shuffle of lines is needed.
+   table and capacities a lookup of one row per product; adaptive execution
+   broadcasts both when they fit, keeping the ``billing_id`` partitioning.
+4. Invoice totals are windows over ``billing_id`` and discounts one expression
+   over the small rule table, so no further shuffle of lines is needed.
 """
 
 from __future__ import annotations
@@ -144,8 +145,7 @@ def merged_sales_lines(history: DataFrame, headers: DataFrame, lines: DataFrame)
     """Union of both systems' lines merged per invoice, customer, employee and product.
 
     The per-system sums are folded into the merge (sums and minima compose), so
-    the raw rows are aggregated once, partitioned by ``billing_id`` so that the
-    invoice-level steps downstream need no further shuffle of lines.
+    the raw rows are aggregated once.
     """
     current = _current_pairs(headers, lines).select(
         "billing_id",
@@ -157,7 +157,10 @@ def merged_sales_lines(history: DataFrame, headers: DataFrame, lines: DataFrame)
         "branch_id",
         recode_region("region").alias("region"),
     )
-    rows = _history_rows(history).unionByName(current).repartition("billing_id")
+    # History is hash-partitioned on billing_id like the header-line join output,
+    # so when that join is a shuffle join the union keeps the partitioning and
+    # the merge aggregates in place: each line is shuffled once.
+    rows = _history_rows(history).repartition("billing_id").unionByName(current)
     return merge_lines(rows).select(*MERGE_KEY, "sold_at", "quantity", "branch_id", "region")
 
 
@@ -439,24 +442,32 @@ PROCESSED_SALES_COLUMNS = [
 ]
 
 
+def capacities_by_product(products: DataFrame) -> DataFrame:
+    """One row per product id with the list of its capacities (one entry per product-file row)."""
+    return product_capacity(products).groupBy("product_id").agg(F.collect_list("capacity_ml").alias("_capacities"))
+
+
 def processed_lines(staging: Staging) -> DataFrame:
     """Processed sales lines with the pricing state kept (used by audits).
 
-    Invoice date and total are window aggregates over ``billing_id``; the merge
-    already partitioned the lines on it, so the totals need no extra shuffle and
-    no second pass over the merged lines.
+    Price and capacity lookups are both keyed on the product, so they share one
+    partitioning when they are shuffle joins; capacities arrive as one list per
+    product and are expanded only after the invoice totals, so a product listed
+    twice repeats its lines without inflating its invoice.  Invoice date and
+    total are window aggregates over ``billing_id``.
     """
     merged = merged_sales_lines(staging.billing_history, staging.billing_headers, staging.billing_lines)
     priced = price_lines(merged, price_intervals(staging.price_list))
+    priced = priced.join(capacities_by_product(staging.product_file), "product_id", "left")
     per_invoice = Window.partitionBy("billing_id")
     lines = (
         priced.where(F.col("billing_id").isNotNull())
         .withColumn("invoice_date", F.min("sold_at").over(per_invoice))
         .withColumn("invoice_total", F.sum("gross_amount").over(per_invoice).cast(MONEY))
+        .where(F.col("sold_at").isNotNull())
     )
     lines = with_invoice_amounts(best_discount(lines, staging.discount_rules, MERGE_KEY))
-    capacity = product_capacity(staging.product_file).select("product_id", "capacity_ml")
-    lines = lines.join(capacity, "product_id", "left").where(F.col("sold_at").isNotNull())
+    lines = lines.select("*", F.explode_outer("_capacities").alias("capacity_ml"))
     return lines.select(
         F.to_date("sold_at").alias("sale_date"),
         "billing_id",
