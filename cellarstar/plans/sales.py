@@ -51,6 +51,15 @@ MERGE_KEY = ["billing_id", "customer_id", "employee_id", "product_id"]
 # ---------------------------------------------------------------- raw line sources
 
 
+def _partitions(df: DataFrame) -> int:
+    """The session's shuffle partition count.
+
+    History and the merged rows are partitioned on ``billing_id`` into this same
+    count, the count a shuffle join of headers and lines uses too.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _history_rows(history: DataFrame) -> DataFrame:
     """History rows with a product, in the common line shape."""
     return history.where(F.col("product_id").isNotNull()).select(
@@ -77,7 +86,7 @@ def _current_pairs(headers: DataFrame, lines: DataFrame) -> DataFrame:
     ln = lines.where(F.col("billing_id").isNotNull() & F.col("product_id").isNotNull()).select(
         "billing_id", "product_id", F.col("quantity").cast("bigint").alias("quantity")
     )
-    return h.join(ln, "billing_id", "inner")
+    return ln.join(h, "billing_id", "inner")
 
 
 def history_lines(history: DataFrame) -> DataFrame:
@@ -157,10 +166,13 @@ def merged_sales_lines(history: DataFrame, headers: DataFrame, lines: DataFrame)
         "branch_id",
         recode_region("region").alias("region"),
     )
-    # History is hash-partitioned on billing_id like the header-line join output,
-    # so when that join is a shuffle join the union keeps the partitioning and
-    # the merge aggregates in place: each line is shuffled once.
-    rows = _history_rows(history).repartition("billing_id").unionByName(current)
+    # Lines must end up partitioned on billing_id for the merge and the invoice
+    # windows.  When the header-line join is a shuffle join its output already
+    # is, history is partitioned the same way, the union keeps it and Spark
+    # drops the final repartition as redundant; when the headers are broadcast,
+    # that repartition is the one shuffle of the lines.
+    n = _partitions(history)
+    rows = _history_rows(history).repartition(n, "billing_id").unionByName(current).repartition(n, "billing_id")
     return merge_lines(rows).select(*MERGE_KEY, "sold_at", "quantity", "branch_id", "region")
 
 
