@@ -260,7 +260,7 @@ class WarehouseLoad:
         ]
         self._load_fact("fact_sales", resolved, facts.sales_fact_rows, facts.sales_reject_rows, fks)
 
-    # ------------------------------------------------------------ driver
+    # ------------------------------------------------------------ run
 
     def run(self, resume: bool = False, stop_after: int | None = None) -> DataFrame:
         """Load every table and return ``table_name, written_rows, rejected_rows``.
