@@ -49,7 +49,7 @@ DIMENSION_SPECS: dict[str, tuple[list[str], dict[str, int]]] = {
     ),
     "dim_customer": (
         ["customer_key", "customer_id", "full_name", "customer_type"],
-        {"customer_id": 50, "full_name": 100, "customer_type": 20, "city": 100, "state": 100, "region": 100,
+        {"customer_id": 50, "full_name": 100, "customer_type": 100, "city": 100, "state": 100, "region": 100,
          "zipcode": 100},
     ),
     "dim_employee": (
