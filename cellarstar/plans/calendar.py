@@ -9,6 +9,7 @@ is broadcast.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,36 +44,55 @@ def holiday_dates(holidays: DataFrame) -> DataFrame:
     )
 
 
-def calendar(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
+def calendar(
+    spark: SparkSession,
+    start: dt.date = CALENDAR_START,
+    end: dt.date = CALENDAR_END,
+    month_names: Sequence[str] | None = None,
+    weekday_names: Sequence[str] | None = None,
+) -> DataFrame:
     """One row per day from ``start`` to ``end`` inclusive, with date parts and names.
 
     ``date_key`` is days since ``start`` plus one; weekday runs Sunday 1 to
-    Saturday 7; names are full English names.
+    Saturday 7.  Names are full English names unless ``month_names`` (January
+    first, 12 entries) or ``weekday_names`` (Sunday first, 7 entries) give
+    another language.
     """
     days = (end - start).days + 1
     d = F.date_add(F.lit(start), F.col("id").cast("int"))
     base = spark.range(days).select((F.col("id") + 1).cast("int").alias("date_key"), d.alias("date"))
+    month_name = F.date_format("date", "MMMM")
+    if month_names is not None:
+        month_name = F.element_at(F.array(*[F.lit(n) for n in month_names]), F.month("date"))
+    weekday_name = F.date_format("date", "EEEE")
+    if weekday_names is not None:
+        weekday_name = F.element_at(F.array(*[F.lit(n) for n in weekday_names]), F.dayofweek("date"))
     q = F.quarter("date")
     return base.select(
         "date_key",
         "date",
         F.dayofmonth("date").alias("day"),
         F.month("date").alias("month"),
-        F.date_format("date", "MMMM").alias("month_name"),
+        month_name.alias("month_name"),
         q.alias("quarter"),
         ((q + 1) / 2).cast("int").alias("semester"),
         F.year("date").alias("year"),
         F.dayofweek("date").alias("weekday"),
-        F.date_format("date", "EEEE").alias("weekday_name"),
+        weekday_name.alias("weekday_name"),
         F.dayofweek("date").isin(1, 7).alias("is_weekend"),
     )
 
 
 def dim_date(
-    spark: SparkSession, holidays: DataFrame, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END
+    spark: SparkSession,
+    holidays: DataFrame,
+    start: dt.date = CALENDAR_START,
+    end: dt.date = CALENDAR_END,
+    month_names: Sequence[str] | None = None,
+    weekday_names: Sequence[str] | None = None,
 ) -> DataFrame:
     """Calendar dimension with weekend and holiday flags; holidays do not repeat yearly."""
-    cal = calendar(spark, start, end)
+    cal = calendar(spark, start, end, month_names, weekday_names)
     h = holiday_dates(holidays).select(
         F.col("holiday_date").alias("date"), F.col("holiday_name").alias("_name"), F.lit(True).alias("_hit")
     )

@@ -134,3 +134,12 @@ def test_calendar_worked_example(spark):
         r = rows[k]
         assert (r.date.isoformat(), r.month_name, r.quarter, r.semester, r.weekday, r.weekday_name,
                 r.is_weekend, r.is_holiday, r.holiday_name) == e
+
+
+def test_calendar_names_in_another_language(spark):
+    months = ["enero", "febrero", "marzo", "abril", "mayo", "junio", "julio", "agosto", "septiembre", "octubre",
+              "noviembre", "diciembre"]
+    days = ["domingo", "lunes", "martes", "miercoles", "jueves", "viernes", "sabado"]
+    cal = calendar.calendar(spark, dt.date(2000, 1, 1), dt.date(2000, 1, 2), months, days)
+    assert [(r.month_name, r.weekday_name) for r in cal.orderBy("date").collect()] == [
+        ("enero", "sabado"), ("enero", "domingo")]
