@@ -63,3 +63,16 @@ def test_rerun_and_resume_give_identical_tables(spark, loaded, small_dir):
     resumed = warehouse.WarehouseLoad(spark, Staging(spark, small_dir), fresh)
     assert {r.table_name: (r.written_rows, r.rejected_rows) for r in resumed.run(resume=True).collect()} == report
     assert as_multiset(resumed.table("fact_sales").collect()) == as_multiset(load.table("fact_sales").collect())
+
+
+def test_report_datasets_add_up_to_the_facts(loaded):
+    from cellarstar.plans.report_datasets import refresh_report_datasets
+
+    load, _, _ = loaded
+    counts = {r.dataset_name: r.rows for r in refresh_report_datasets(load).collect()}
+    assert set(counts) == {"sales_by_month_region", "sales_by_category_month", "sales_by_customer_type",
+                           "sales_by_employee_year", "sales_by_day_type", "stock_month_end"}
+    gross = load.table("fact_sales").agg(F.sum("gross_amount")).first()[0]
+    for name in ("sales_by_month_region", "sales_by_category_month", "sales_by_day_type", "sales_by_employee_year"):
+        m = load.manifest(f"report_{name}")
+        assert load.spark.read.parquet(m["path"]).agg(F.sum("gross_amount")).first()[0] == gross
