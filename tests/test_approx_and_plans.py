@@ -54,3 +54,14 @@ def test_plans_stay_in_the_jvm(spark, sf_dir, name):
     plan = getattr(jobs, name)(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan
+
+
+def test_flagship_plan_shuffles_lines_once(spark, sf_dir):
+    """The merge and the invoice windows reuse the billing_id partitioning: no exchange on the
+    four merge keys, and billing_id exchanges only for history and the merged union."""
+    df = processed_sales(Staging(spark, sf_dir), view_name=None)
+    df.write.format("noop").mode("overwrite").save()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.split("\n") if "Exchange hashpartitioning(" in line]
+    assert not [e for e in exchanges if "customer_id" in e and "employee_id" in e]
+    assert len([e for e in exchanges if "hashpartitioning(billing_id" in e]) <= 2
