@@ -2,15 +2,16 @@
 
 Documents are cut into words by the tokenizer's split pattern, a chunk of
 documents at a time.  A chunk keeps the order of its words as numbers into a
-list of its distinct words.  Those lists meet in one shuffle by word, where each
-word is encoded once; a second shuffle brings the ids back to the chunk, which
-puts them in the order of its words.
+list of its distinct words.  These lists are dealt out by word, so that one task
+sees all occurrences of a word and encodes it once; a second shuffle brings the
+ids back to the chunk, which puts them in the order of its words.
 """
 
 from __future__ import annotations
 
 import base64
 import functools
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -22,11 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarstar.llm.arrow_text import gather_ranges, list_array, text_bytes, text_slices
-from cellarstar.llm.word_encoder import Codes, counts_of_parts, cut_texts, parts_of_pieces
+from cellarstar.llm.word_encoder import MEMORY, Codes, counts_of_parts, cut_texts, parts_of_pieces
 
 # How the rank files' tokenizers split a text into words.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CHUNK_BYTES = 48 << 20
+CHUNK_BYTES = 32 << 20
+PIECE = 1 << 19  # words put in order at once
+NUMBER = np.dtype("<i4")
 
 
 @functools.lru_cache(maxsize=2)
@@ -36,84 +39,124 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
-def number_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The distinct words of some texts, the texts as numbers of words, and the word count of each text."""
-    find, words = regex.compile(PATTERN).findall, Codes()
+def pack(numbers: np.ndarray) -> bytes:
+    """Numbers as compressed byte planes."""
+    return zstandard.compress(numbers.astype(NUMBER).view(np.uint8).reshape(-1, 4).T.tobytes(), 3)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T).view(NUMBER).ravel()
+
+
+def number_words(texts: pa.Array, words: Codes) -> tuple[np.ndarray, np.ndarray]:
+    """Texts as numbers of words, and the word count of each text; new words are added to ``words``."""
+    find = regex.compile(PATTERN).findall
 
     def split(joined: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [find(text) for text in joined]
         numbers = np.concatenate([np.fromiter(map(words.__getitem__, f), np.int32, len(f)) for f in found])
-        return numbers, np.fromiter(map(len, words), np.int64, len(words))[numbers]
+        return numbers, np.concatenate([np.fromiter(map(len, f), np.int32, len(f)) for f in found])
 
     pieces, numbers, counts = cut_texts(texts)
     flat, starts, lengths = parts_of_pieces(pieces, split, len)
-    return list(words), gather_ranges(flat, starts[numbers], lengths[numbers]), counts_of_parts(lengths[numbers], counts)
+    return gather_ranges(flat, starts[numbers], lengths[numbers]), counts_of_parts(lengths[numbers], counts)
 
 
-def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Chunks of documents, each with a number that follows from its ids and texts."""
-    for part in text_slices(batches, "text", CHUNK_BYTES):
-        data, offsets = text_bytes(part.column(1))
-        digest = xxhash.xxh3_64(repr(part.column(0).to_pylist()).encode())
-        digest.update(offsets)
-        digest.update(data)
-        yield digest.intdigest() - (1 << 63), part
+def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array, Codes, np.ndarray, np.ndarray]]:
+    """Chunks of documents: a number that follows from ids and texts, the ids, the words, their order, the word counts."""
+    for chunk in text_slices(batches, "text", CHUNK_BYTES):
+        digest, words, order, counts = xxhash.xxh3_64(repr(chunk.column(0).to_pylist()).encode()), Codes(), [], []
+        for part in text_slices([chunk], "text"):
+            data, offsets = text_bytes(part.column(1))
+            digest.update(np.diff(offsets))
+            digest.update(data)
+            numbers, of_text = number_words(part.column(1), words)
+            order.append(numbers)
+            counts.append(of_text)
+        yield digest.intdigest() - (1 << 63), chunk.column(0), words, np.concatenate(order), np.concatenate(counts)
 
 
 def ordered_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk, part in chunks(batches):
-        _, order, counts = number_words(part.column(1))
-        whole = np.array([0, part.num_rows], np.int32)
-        ids = pa.ListArray.from_arrays(pa.array(whole), part.column(0))
-        packed = zstandard.compress(order.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    for chunk, ids, _, order, counts in chunks(batches):
+        whole = np.array([0, len(ids)])
         yield pa.RecordBatch.from_arrays(
-            [pa.array([chunk]), ids, list_array(counts, whole), pa.array([packed], pa.binary())],
+            [
+                pa.array([chunk]),
+                pa.ListArray.from_arrays(pa.array(whole, pa.int32()), ids),
+                list_array(counts, whole),
+                pa.array([pack(order)], pa.binary()),
+            ],
             ["chunk", "doc_ids", "counts", "order"],
         )
 
 
-def distinct_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk, part in chunks(batches):
-        words = number_words(part.column(1))[0]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(words), chunk)), pa.array(np.arange(len(words), dtype=np.int32)), pa.array(words, pa.string())],
-            ["chunk", "number", "word"],
-        )
+def dealt_words(shares: int):
+    """The distinct words of every chunk in ``shares`` parts; a word is in the same part of every chunk."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, _, words, _, _ in chunks(batches):
+            text = [word.encode() for word in words]
+            share = np.fromiter(map(zlib.crc32, text), np.int64, len(text)) % shares
+            order = np.argsort(share, kind="stable")
+            for numbers in np.split(order, np.flatnonzero(np.diff(share[order])) + 1):
+                if len(numbers):
+                    mine = [text[i] for i in numbers.tolist()]
+                    row = {
+                        "share": [int(share[numbers[0]])],
+                        "chunk": [chunk],
+                        "numbers": [pack(numbers)],
+                        "lengths": [pack(np.fromiter(map(len, mine), NUMBER, len(mine)))],
+                        "words": [zstandard.compress(b"".join(mine), 3)],
+                    }
+                    yield pa.RecordBatch.from_pydict(row)
+
+    return run
 
 
 def encode_words(ranks_path: str):
-    """Ids of sorted words: equal ones stand together and are encoded once."""
+    """The ids of the words in all parts that a task gets; each distinct word is encoded once."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
 
         encode = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=read_ranks(ranks_path), special_tokens={}).encode_ordinary
+        known: dict[bytes, list[int]] = {}
         for batch in batches:
-            words = batch.column(2).dictionary_encode()
-            ids = pa.array([encode(w) for w in words.dictionary.to_pylist()], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), ids.take(words.indices)], ["chunk", "number", "ids"])
+            for chunk, numbers, lengths, words in zip(*(batch.column(i).to_pylist() for i in range(1, 5))):
+                if len(known) > MEMORY:
+                    known.clear()
+                text, ids = zstandard.decompress(words), []
+                ends = np.cumsum(unpack(lengths)).tolist()
+                for start, end in zip([0, *ends], ends):
+                    word = text[start:end]
+                    found = known.get(word)
+                    if found is None:
+                        found = known[word] = encode(word.decode())
+                    ids.append(found)
+                sizes = np.fromiter(map(len, ids), NUMBER, len(ids))
+                flat = np.fromiter((i for found in ids for i in found), NUMBER, int(sizes.sum()))
+                yield pa.RecordBatch.from_pydict({"chunk": [chunk], "numbers": [numbers], "sizes": [pack(sizes)], "ids": [pack(flat)]})
 
     return run
 
 
 def put_together(orders: pa.Table, words: pa.Table) -> pa.Table:
-    """The documents of a chunk from the order of its words and their ids."""
-    numbers, ids = words["number"].to_numpy(), words["ids"].combine_chunks()
-    ids = ids.chunk(0) if isinstance(ids, pa.ChunkedArray) else ids
-    size = int(numbers.max()) + 1 if len(numbers) else 0
-    starts, lengths = np.zeros(size, np.int64), np.full(size, -1, np.int64)
-    starts[numbers], lengths[numbers] = ids.offsets.to_numpy()[:-1], np.diff(ids.offsets.to_numpy())
-    values, done = ids.values.to_numpy(), []
+    """The documents of a chunk from the order of its words and the words' ids."""
+    numbers, sizes, ids = (
+        np.concatenate([np.zeros(0, NUMBER), *map(unpack, words[name].to_pylist())]) for name in ("numbers", "sizes", "ids")
+    )
+    count = int(numbers.max()) + 1 if len(numbers) else 0
+    starts, lengths = np.zeros(count, np.int64), np.full(count, -1, np.int64)
+    starts[numbers], lengths[numbers] = np.cumsum(sizes, dtype=np.int64) - sizes, sizes
+    done = []
     for row in range(orders.num_rows):
-        packed = np.frombuffer(zstandard.decompress(orders["order"][row].as_py()), np.uint8)
-        order = np.ascontiguousarray(packed.reshape(4, -1).T).view("<i4").ravel()
-        if len(order) and (order.max() >= size or (lengths[order] < 0).any()):
+        order = unpack(orders["order"][row].as_py())
+        if len(order) and (order.max() >= count or (lengths[order] < 0).any()):
             raise RuntimeError("the documents changed while they were encoded; encode a stored table")
-        ends = np.concatenate(([0], np.cumsum(lengths[order])))
-        counts = orders["counts"][row].values.to_numpy()
-        offsets = ends[np.concatenate(([0], np.cumsum(counts)))]
-        ids_of = list_array(gather_ranges(values, starts[order], lengths[order]), offsets)
-        done.append(pa.table({"doc_id": orders["doc_ids"][row].values, "ids": ids_of}))
+        parts = (order[at : at + PIECE] for at in range(0, len(order), PIECE))
+        flat = np.concatenate([np.zeros(0, NUMBER), *(gather_ranges(ids, starts[part], lengths[part]) for part in parts)])
+        of_text = counts_of_parts(lengths[order], orders["counts"][row].values.to_numpy())
+        done.append(pa.table({"doc_id": orders["doc_ids"][row].values, "ids": list_array(flat, np.append(0, np.cumsum(of_text)))}))
     return pa.concat_tables(done) if done else pa.table({"doc_id": pa.array([], pa.int64()), "ids": pa.array([], pa.list_(pa.int32()))})
 
 
@@ -125,14 +168,11 @@ def bpe_encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_co
     table does.  Null and empty texts have no ids.  Ids may be null or repeat, and
     other columns are ignored.
     """
+    shares = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     orders = rows.mapInArrow(ordered_words, "chunk long, doc_ids array<long>, counts array<long>, order binary")
-    words = rows.mapInArrow(distinct_words, "chunk long, number int, word string")
-    encoded = (
-        words.repartition("word")
-        .sortWithinPartitions("word")
-        .mapInArrow(encode_words(ranks_path), "chunk long, number int, ids array<int>")
-    )
+    words = rows.mapInArrow(dealt_words(shares), "share long, chunk long, numbers binary, lengths binary, words binary")
+    encoded = words.repartition("share").mapInArrow(encode_words(ranks_path), "chunk long, numbers binary, sizes binary, ids binary")
     return orders.groupBy("chunk").cogroup(encoded.groupBy("chunk")).applyInArrow(put_together, "doc_id long, ids array<int>")
 
 
