@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarstar.llm.arrow_text import list_array, text_bytes, text_slices
-from cellarstar.llm.word_encoder import tokenizer_file_encoder
+from cellarstar.llm.word_encoder import ENCODE_BYTES, tokenizer_file_encoder
 
 
 def count_section_tokens(
@@ -33,7 +33,7 @@ def count_section_tokens(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokenizer_file_encoder(tokenizer_path)
-        for part in text_slices(batches, "text"):
+        for part in text_slices(batches, "text", ENCODE_BYTES):
             data, offsets = text_bytes(part.column(1))
             ids, counts = encoder.encode(part.column(1))
             ends = np.cumsum(encoder.token_bytes[ids])

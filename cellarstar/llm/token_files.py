@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellarstar.llm.arrow_text import text_slices
-from cellarstar.llm.word_encoder import tokenizer_file_encoder
+from cellarstar.llm.word_encoder import ENCODE_BYTES, tokenizer_file_encoder
 
 BLOCK = 1 << 16
 MAGIC = b"IDPLANE1"
@@ -116,7 +116,7 @@ def write_token_files(
         store, root = fs.FileSystem.from_uri(folder)
         part, name = TaskContext.get().partitionId(), f"ids/{uuid.uuid4().hex}.ids"
         total, writer = 0, None
-        for rows in text_slices(batches, "text"):
+        for rows in text_slices(batches, "text", ENCODE_BYTES):
             if writer is None:
                 file = store.open_output_stream(f"{root}/{name}")
                 writer = PlaneWriter(file)

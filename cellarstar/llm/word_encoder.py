@@ -21,6 +21,7 @@ from cellarstar.llm.arrow_text import gather_ranges
 CUT = re.compile(r" (?=[!-~\w])")
 OTHER_SPACE = r" ([^!-~\pL\pN_]|$)"  # a space at which a text must not be cut
 FIRST = "\0"  # marks a text's first piece, which no space precedes; no later piece can begin with it
+ENCODE_BYTES = 12 << 20  # text encoded at once; the more, the fewer pieces are looked up again
 MEMORY = 1_000_000  # pieces remembered at most
 TOGETHER = 512  # new pieces handled in one call
 
