@@ -9,22 +9,25 @@ wherever they stand, except near their borders.
 A passage that repeats therefore shares all its interior symbols with its other
 copies.  One shuffle of symbol names finds those that occur once: no window
 around such a symbol can repeat, which settles most of the corpus.  The windows
-that are left are compared word for word by a 96-bit key in a second shuffle.
+that are left are compared word for word by an 80-bit key in a second shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cellarstar.llm.arrow_text import Words, covered, range_hashes, scramble, text_slices, words_of
 
 ROUNDS = 5
+REPEATED = -1  # in place of a window's check: it is known to start earlier, and its key is its own
 _LEFT = np.uint64(0x9E3779B97F4A7C15)
 _RIGHT = np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -71,13 +74,18 @@ def symbols_in_texts(words: Words) -> tuple[Symbols, np.ndarray, np.ndarray, np.
 
 
 def name_symbols(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each distinct symbol of each document: ``name``, ``doc_id`` and ``place`` (its number in the document)."""
+    """Each distinct symbol of each document: ``name``, ``doc_id`` and ``place`` (its number in the document).
+
+    Names are cut to 48 bits.  If two symbols share one by chance, more windows are compared than need be.
+    """
     for part in text_slices(batches, "text"):
+        part = part.filter(part.column(0).is_valid())
         symbols, first, _, _ = symbols_in_texts(words_of(part.column(1)))
+        first = np.sort(first)  # rows of one document side by side take less room
         text = symbols.text[first]
         place = first - np.searchsorted(symbols.text, np.arange(part.num_rows))[text]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(symbols.name[first].view(np.int64)), part.column(0).take(pa.array(text)), pa.array(place.astype(np.int32))],
+            [pa.array((symbols.name[first] >> np.uint64(16)).view(np.int64)), part.column(0).take(pa.array(text)), pa.array(place.astype(np.int32))],
             ["name", "doc_id", "place"],
         )
 
@@ -104,20 +112,22 @@ def window_rows(size: int):
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
-            part = part.filter(pa.array(~part.column(3).fill_null(False).to_numpy(zero_copy_only=False)))
+            part = part.filter(pc.and_not(part.column(0).is_valid(), part.column(3).fill_null(False)))
             if not part.num_rows:
                 continue
             words = words_of(part.column(1))
             at = open_windows(words, part.column(2), size)
-            second = scramble(words.hashes ^ _RIGHT)
             text = words.text[at]
+            doc_id, start = part.column(0).take(pa.array(text)), at - words.first[text]
+            key = range_hashes(words.hashes, at, at + size)
+            check = (range_hashes(scramble(words.hashes ^ _RIGHT), at, at + size) >> np.uint64(48)).astype(np.int32)
+            # Of equal windows in this slice only the earliest must be compared with the rest of the corpus.
+            order = np.lexsort((start, doc_id.to_numpy(), check, key))
+            later = order[1:][(key[order[1:]] == key[order[:-1]]) & (check[order[1:]] == check[order[:-1]])]
+            key[later] = scramble(doc_id.to_numpy()[later].astype(np.uint64) * _LEFT + start[later].astype(np.uint64))
+            check[later] = REPEATED
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(range_hashes(words.hashes, at, at + size).view(np.int64)),
-                    pa.array((range_hashes(second, at, at + size) >> np.uint64(33)).astype(np.int32)),
-                    part.column(0).take(pa.array(text)),
-                    pa.array((at - words.first[text]).astype(np.int32)),
-                ],
+                [pa.array(key.view(np.int64)), pa.array(check), doc_id, pa.array(start.astype(np.int32))],
                 ["key", "check", "doc_id", "start"],
             )
 
@@ -148,34 +158,39 @@ def cut_windows(size: int):
                 part.num_rows, pa.py_buffer(kept.astype(np.int32)), pa.py_buffer(words.data[stays])
             )
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), text, pa.array(counts), pa.array(np.diff(removed))],
-                ["doc_id", "text", "n_words", "n_removed"],
+                [part.column(0), text, pa.array(counts), pa.array(np.diff(removed)), part.column(4)],
+                ["doc_id", "text", "n_words", "n_removed", "rest"],
             )
 
     return run
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window: int = 20, id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] = ()
+) -> DataFrame:
     """Remove every word that lies in a passage of ``window`` words which also starts earlier.
 
     Earlier means in a document with a smaller id, or before it in the same
     document; passages are judged on the input texts.  Words are split at ASCII
     white space.  Returns one row for each input row: ``doc_id``, ``text`` (what is
-    left, its white space unchanged), ``n_words`` and ``n_removed``.
+    left, its white space unchanged), ``n_words``, ``n_removed`` and ``rest``, a struct
+    of the columns named in ``keep``.
 
     Null texts count as empty.  Rows without an id are returned whole and take no
     part.  Rows that repeat an id and text count as one document.  Other columns
     are ignored; an empty table gives an empty result.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    named = texts.filter("doc_id IS NOT NULL")
+    rest = F.struct(*[F.col(f"`{name}`") for name in keep] or [F.lit(True).alias("none")])
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), rest.alias("rest"))
 
     # The largest symbol is the whole text: copies of a document are settled by one small aggregation.
-    whole = named.select("doc_id", F.md5("text").alias("whole"))
+    whole = texts.filter("doc_id IS NOT NULL").select("doc_id", F.md5("text").alias("whole"))
     originals = whole.groupBy("whole").agg(F.min("doc_id").alias("original"))
     copies = whole.join(originals, "whole").filter("doc_id > original").select("doc_id", F.lit(True).alias("copy")).distinct()
 
-    symbols = named.mapInArrow(name_symbols, "name long, doc_id long, place int")
+    # All joins take ``texts`` unfiltered, so its one shuffle serves them all.
+    originals_only = texts.join(copies, "doc_id", "left_anti").select("doc_id", "text")
+    symbols = originals_only.mapInArrow(name_symbols, "name long, doc_id long, place int")
     shared = (
         symbols.withColumn("n", F.count("*").over(Window.partitionBy("name")))
         .filter("n > 1")
@@ -183,27 +198,24 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, id_col: str = "d
         .agg(F.collect_list("place").alias("places"))
     )
     marked = texts.join(shared.join(copies, "doc_id", "full"), "doc_id", "left").select("doc_id", "text", "places", "copy")
-    windows = marked.filter("doc_id IS NOT NULL").mapInArrow(
-        window_rows(window), "key long, check int, doc_id long, start int"
-    )
+    windows = marked.mapInArrow(window_rows(window), "key long, check int, doc_id long, start int")
     order = Window.partitionBy("key", "check").orderBy("doc_id", "start")
     repeats = (
         windows.withColumn("nth", F.row_number().over(order))
-        .filter("nth > 1")
+        .filter((F.col("nth") > 1) | (F.col("check") == REPEATED))
         .groupBy("doc_id")
         .agg(F.collect_list("start").alias("starts"))
     )
-    cuts = texts.join(repeats.join(copies, "doc_id", "full"), "doc_id", "left").select("doc_id", "text", "starts", "copy")
-    return cuts.mapInArrow(cut_windows(window), "doc_id long, text string, n_words long, n_removed long")
+    cuts = texts.join(repeats.join(copies, "doc_id", "full"), "doc_id", "left").select("doc_id", "text", "starts", "copy", "rest")
+    kind = texts.schema["rest"].dataType
+    return cuts.mapInArrow(cut_windows(window), StructType.fromDDL("doc_id long, text string, n_words long, n_removed long").add("rest", kind))
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``; documents of which nothing is left go.
 
-    Documents that were empty before stay as they are, and so do rows without an id.
+    Documents that were empty before stay, with an empty text if it was null, and
+    rows without an id stay as they are.
     """
-    cut = remove_repeated_passages(docs, window).filter("n_removed > 0").select(
-        "doc_id", F.col("text").alias("_text"), (F.col("n_removed") == F.col("n_words")).alias("_gone")
-    )
-    joined = docs.join(cut.dropDuplicates(["doc_id"]), "doc_id", "left").filter("NOT coalesce(_gone, false)")
-    return joined.withColumn("text", F.coalesce("_text", "text")).select(*docs.columns)
+    cut = remove_repeated_passages(docs, window, keep=[name for name in docs.columns if name != "text"])
+    return cut.filter("n_removed = 0 OR n_removed < n_words").select("text", "rest.*").select(*docs.columns)
