@@ -1,16 +1,12 @@
 """Surrogate keys for dimensions.
 
-Keys are dense integers 1, 2, 3, ..., and a rerun over the same input (with the
-same partition count) gives the same key to the same member.  A global
-``row_number`` would pull every row into one task; instead rows are
-hash-partitioned on the natural key, sorted by it inside each partition,
-numbered there, and shifted by the row count of all earlier partitions.  Only
-one small row per partition is ever combined in a single task.
+Keys are dense integers 1, 2, 3, ..., and a rerun over the same members gives the
+same key to the same member.  A global ``row_number`` would pull every row into
+one task; instead members are dealt into buckets by a hash of the natural key,
+numbered inside their bucket, and shifted by the sizes of all earlier buckets.
 
-Hash partitioning matters: it places every row by its own key, so the two
-passes below (numbering and partition sizes) always agree.  Range partitioning
-would derive its bounds from a sample whose content can differ between the two
-passes when the input order is not fixed.
+A member's bucket follows from its own key alone.  Where the rows physically lie
+plays no part, so numbering and bucket sizes agree however Spark partitions them.
 """
 
 from __future__ import annotations
@@ -20,40 +16,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+BUCKETS = 1024
 
 
 def assign_surrogate_keys(
-    df: DataFrame, order_by: Sequence[str], key: str, first_key: int = 1, partitions: int | None = None
+    df: DataFrame, order_by: Sequence[str], key: str, first_key: int = 1, buckets: int = BUCKETS
 ) -> DataFrame:
-    """Add ``key`` numbering rows ``first_key, first_key + 1, ...`` by ``order_by``.
+    """Add ``key`` numbering rows ``first_key, first_key + 1, ...`` without gaps.
 
     ``order_by`` must be unique per row (the natural key), which makes the
-    numbering deterministic.  Rows are hash-partitioned and sorted within each
-    partition; a row's position in its partition comes from
-    ``monotonically_increasing_id`` (partition index in the upper bits, position
-    in the lower 33), so no second shuffle is needed.  Only one row per
-    partition (its size) is combined in a single task to compute the offsets.
-    Keys follow natural-key order inside a partition, not across partitions.
+    numbering deterministic.  Keys follow natural-key order inside a bucket, not
+    across buckets.  Only one row per bucket (its size) is combined in a single
+    task to compute the offsets.
     """
-    n = partitions or _partitions(df)
-    ordered = df.repartition(n, *order_by).sortWithinPartitions(*order_by)
-    located = ordered.withColumn("_sk_part", F.spark_partition_id()).withColumn(
-        "_sk_row", F.monotonically_increasing_id() - F.shiftleft(F.col("_sk_part").cast("bigint"), 33) + 1
-    )
-    sizes = located.groupBy("_sk_part").agg(F.max("_sk_row").alias("_sk_n"))
-    offsets = sizes.withColumn(
-        "_sk_offset",
-        F.coalesce(
-            F.sum("_sk_n").over(Window.orderBy("_sk_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("_sk_part", "_sk_offset")
-    keyed = located.join(F.broadcast(offsets), "_sk_part")
+    placed = df.withColumn("_sk_bucket", F.pmod(F.xxhash64(*order_by), F.lit(buckets)))
+    sizes = placed.groupBy("_sk_bucket").agg(F.count(F.lit(1)).alias("_sk_n"))
+    earlier = Window.orderBy("_sk_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_sk_bucket", F.coalesce(F.sum("_sk_n").over(earlier), F.lit(0)).alias("_sk_offset"))
+    nth = F.row_number().over(Window.partitionBy("_sk_bucket").orderBy(*order_by))
+    keyed = placed.withColumn("_sk_row", nth).join(F.broadcast(offsets), "_sk_bucket")
     keyed = keyed.withColumn(key, (F.lit(first_key - 1) + F.col("_sk_offset") + F.col("_sk_row")).cast("int"))
-    return keyed.drop("_sk_part", "_sk_row", "_sk_offset")
+    return keyed.drop("_sk_bucket", "_sk_row", "_sk_offset")
 
 
 def upsert_keep_keys(
@@ -63,8 +46,7 @@ def upsert_keep_keys(
 
     * A member already in ``existing`` keeps its key and takes the incoming
       attributes.
-    * New members are numbered ``max(existing key) + 1`` onwards, in natural-key
-      order, without gaps.
+    * New members are numbered ``max(existing key) + 1`` onwards without gaps.
     * Members missing from ``incoming`` stay as they were, so a key is never
       reused.  Keys below 1 (unknown members) are kept as they are.
 

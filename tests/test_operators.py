@@ -35,8 +35,8 @@ def test_surrogate_keys_are_dense_unique_and_stable(spark):
     df = spark.createDataFrame([(i, f"n{i}") for i in ids], "nk int, name string")
     # Shuffled input order, as after an aggregation, must not change the keys.
     shuffled = df.repartition(5).orderBy(F.rand(3))
-    first = {r.nk: r.sk for r in assign_surrogate_keys(shuffled, ["nk"], "sk", partitions=7).collect()}
-    second = {r.nk: r.sk for r in assign_surrogate_keys(df.repartition(3), ["nk"], "sk", partitions=7).collect()}
+    first = {r.nk: r.sk for r in assign_surrogate_keys(shuffled, ["nk"], "sk", buckets=7).collect()}
+    second = {r.nk: r.sk for r in assign_surrogate_keys(df.repartition(3), ["nk"], "sk", buckets=7).collect()}
     assert sorted(first.values()) == list(range(1, len(ids) + 1))
     assert first == second
 
@@ -45,8 +45,21 @@ def test_upsert_keeps_keys_and_numbers_new_after_max(spark):
     existing = spark.createDataFrame([("a", 1, "x"), ("c", 2, "y"), ("z", 5, "old")], "nk string, sk int, attr string")
     incoming = spark.createDataFrame([("a", "x2"), ("b", "n"), ("c", "y"), ("d", "n")], "nk string, attr string")
     got = {r.nk: (r.sk, r.attr, r.first_load) for r in upsert_keep_keys(existing, incoming, "nk", "sk").collect()}
-    assert got == {"a": (1, "x2", True), "c": (2, "y", True), "z": (5, "old", True),
-                   "b": (6, "n", False), "d": (7, "n", False)}
+    assert {got["b"], got["d"]} == {(6, "n", False), (7, "n", False)}
+    assert {k: got[k] for k in "acz"} == {"a": (1, "x2", True), "c": (2, "y", True), "z": (5, "old", True)}
+
+
+def test_no_member_is_lost_in_a_large_dimension(spark):
+    """Aggregated on the same key, with the partitions that adaptive execution picks."""
+    n = 300_000
+    members = spark.range(2 * n).select((F.col("id") % n).alias("nk")).groupBy("nk").agg(F.count("*").alias("seen"))
+
+    def summary(df):
+        return df.agg(F.count("*"), F.min("sk"), F.max("sk"), F.countDistinct("sk"), F.countDistinct("nk")).first()
+
+    assert tuple(summary(assign_surrogate_keys(members, ["nk"], "sk"))) == (n, 1, n, n, n)
+    stored = spark.createDataFrame([(5, 1, 1)], "nk bigint, sk int, seen bigint")
+    assert tuple(summary(upsert_keep_keys(stored, members, "nk", "sk"))) == (n, 1, n, n, n)
 
 
 def test_checks(spark):
