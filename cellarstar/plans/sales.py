@@ -335,71 +335,39 @@ def parse_discount_rules(rules: DataFrame) -> DataFrame:
     )
 
 
-# Largest rule table applied as an in-expression lookup; larger ones are joined.
-MAX_INLINE_RULES = 1000
+# Rules and rows meet by year; years outside these count as the nearest of them.
+FIRST_RULE_YEAR, LAST_RULE_YEAR = 1999, 2101
 
 
-def _usable_rules(rules: DataFrame) -> DataFrame:
-    return parse_discount_rules(rules).where(F.col("state") != "never")
+def _rule_year(date):
+    return F.greatest(F.lit(FIRST_RULE_YEAR), F.least(F.lit(LAST_RULE_YEAR), F.year(date)))
 
 
-def _inline_rule_match(rows, date_col: str, total_col: str):
-    """``greatest`` over one ``CASE`` per rule: the best matching percentage or NULL.
-
-    Built as one SQL expression from the parsed, typed rule values (timestamps
-    and decimals), so no raw feed text reaches the expression.
-    """
-    d, total = f"`{date_col}`", f"`{total_col}`"
-    options = []
-    for r in rows:
-        if r["percentage"] is None:
-            continue
-        cond = f"{d} >= TIMESTAMP_NTZ '{r['valid_from'].isoformat(sep=' ')}'"
-        cond += f" AND {total} >= CAST({r['min_total']} AS {MONEY})"
-        if not r["open_ended"]:
-            cond += f" AND {d} <= TIMESTAMP_NTZ '{r['valid_until'].isoformat(sep=' ')}'"
-        options.append(f"CASE WHEN {cond} THEN CAST({r['percentage']} AS {PERCENT}) END")
-    if not options:
-        return F.lit(None).cast(PERCENT)
-    if len(options) == 1:
-        return F.expr(options[0])
-    return F.expr("greatest(" + ", ".join(options) + ")")
-
-
-def best_discount(df: DataFrame, rules: DataFrame, key, date_col: str = "invoice_date",
-                  total_col: str = "invoice_total") -> DataFrame:
+def best_discount(df: DataFrame, rules: DataFrame, date_col: str = "invoice_date", total_col: str = "invoice_total") -> DataFrame:
     """Add ``discount_pct``: the highest percentage among the rules a row meets, else 0.
 
     A rule matches when its start is at or before the date, its end (if any) at
     or after it, and the total reaches its minimum; discounts never stack.
 
-    The rule table is a small parameter table.  Up to ``MAX_INLINE_RULES`` usable
-    rules are read once and applied as a single expression, so the rows are not
-    joined or re-shuffled at all.  Beyond that bound the rules are joined with an
-    interval-and-threshold condition and the best one is kept per ``key``
-    (the columns that identify a row of ``df``).
+    Each year gets the list of rules in force at some time in it, and each row is
+    joined to its year's list, where the exact bounds decide.  The row count never
+    changes, whatever the number of rules, and no rule is read on the driver.
     """
-    usable = _usable_rules(rules)
-    picked = usable.select("valid_from", "valid_until", "open_ended", "min_total", "percentage").limit(
-        MAX_INLINE_RULES + 1
-    ).collect()
-    if len(picked) <= MAX_INLINE_RULES:
-        best = _inline_rule_match(picked, date_col, total_col)
-        return df.withColumn("discount_pct", F.coalesce(best, F.lit(0).cast(PERCENT)).cast(PERCENT))
-    keys = [key] if isinstance(key, str) else list(key)
-    r = usable.select(
-        F.col("valid_from").alias("_from"),
-        F.col("valid_until").alias("_until"),
-        F.col("open_ended").alias("_open"),
-        F.col("min_total").alias("_min_total"),
-        F.col("percentage").alias("_pct"),
+    usable = parse_discount_rules(rules).where("state <> 'never' AND percentage IS NOT NULL")
+    last = F.when(F.col("open_ended"), F.lit(LAST_RULE_YEAR)).otherwise(_rule_year(F.col("valid_until")))
+    by_year = (
+        usable.withColumn("_year", F.explode(F.sequence(_rule_year(F.col("valid_from")), last)))
+        .groupBy("_year")
+        .agg(F.collect_set(F.struct("valid_from", "valid_until", "open_ended", "min_total", "percentage")).alias("_rules"))
     )
-    d = F.col(date_col)
-    cond = (d >= F.col("_from")) & (F.col("_open") | (d <= F.col("_until"))) & (F.col(total_col) >= F.col("_min_total"))
-    best = df.select(*keys, date_col, total_col).join(r, cond, "left").groupBy(*keys).agg(
-        F.coalesce(F.max("_pct"), F.lit(0).cast(PERCENT)).cast(PERCENT).alias("discount_pct")
+    date, total = F.col(date_col), F.col(total_col)
+    met = F.filter(
+        "_rules",
+        lambda r: (date >= r["valid_from"]) & (r["open_ended"] | (date <= r["valid_until"])) & (total >= r["min_total"]),
     )
-    return df.join(best, keys, "left")
+    best = F.array_max(F.transform(met, lambda r: r["percentage"]))
+    joined = df.withColumn("_year", _rule_year(date)).join(by_year, "_year", "left")
+    return joined.withColumn("discount_pct", F.coalesce(best, F.lit(0)).cast(PERCENT)).drop("_year", "_rules")
 
 
 def with_invoice_amounts(df: DataFrame) -> DataFrame:
@@ -411,7 +379,7 @@ def with_invoice_amounts(df: DataFrame) -> DataFrame:
 
 def invoice_discounts(totals: DataFrame, rules: DataFrame) -> DataFrame:
     """Invoice totals with the best discount and the discount and net amounts."""
-    out = with_invoice_amounts(best_discount(totals, rules, "billing_id"))
+    out = with_invoice_amounts(best_discount(totals, rules))
     return out.select(
         "billing_id", "invoice_date", "invoice_total", "discount_pct", "invoice_discount", "invoice_net"
     )
@@ -478,7 +446,7 @@ def processed_lines(staging: Staging) -> DataFrame:
         .withColumn("invoice_total", F.sum("gross_amount").over(per_invoice).cast(MONEY))
         .where(F.col("sold_at").isNotNull())
     )
-    lines = with_invoice_amounts(best_discount(lines, staging.discount_rules, MERGE_KEY))
+    lines = with_invoice_amounts(best_discount(lines, staging.discount_rules))
     lines = lines.select("*", F.explode_outer("_capacities").alias("capacity_ml"))
     return lines.select(
         F.to_date("sold_at").alias("sale_date"),

@@ -81,11 +81,16 @@ def test_processed_sales_worked_example(staging):
     assert got == EXPECTED_SALES
 
 
-def test_inline_and_joined_discounts_agree(staging, monkeypatch):
-    inline = {tuple(r) for r in sales.processed_sales(staging, view_name=None).collect()}
-    monkeypatch.setattr(sales, "MAX_INLINE_RULES", 0)
-    joined = {tuple(r) for r in sales.processed_sales(staging, view_name=None).collect()}
-    assert inline == joined
+def test_any_number_of_discount_rules(spark):
+    """Rules that cannot match change nothing, whatever their number or dates; NULL ids do not matter."""
+    when = dt.datetime(2009, 5, 1, 12)
+    rows = [(1, None, when, D("100.00")), (2, 7, when, D("9.99")), (3, None, when, None), (4, 1, None, D("100.00"))]
+    invoices = spark.createDataFrame(rows, "billing_id int, customer_id int, invoice_date timestamp_ntz, invoice_total decimal(18,2)")
+    rule = [("1", "2009-01-01", "2009-12-31", "10", "10"), ("2", "2009-05-01", None, "10", "5")]
+    idle = [("0", "0000-01-01", "0001-01-01", "0", "90"), *((str(i), "2009-05-02", None, "0", "50") for i in range(3, 1003))]
+    for rules in (rule, rule + idle):
+        got = sales.best_discount(invoices, frame(spark, "discount_rules", rules))
+        assert {r.billing_id: r.discount_pct for r in got.collect()} == {1: 10, 2: 0, 3: 0, 4: 0}
 
 
 def test_daily_stock_worked_example(spark):
