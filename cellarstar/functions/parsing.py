@@ -56,15 +56,14 @@ def try_decimal(col: Column | str, precision: int = 18, scale: int = 2) -> Colum
     not fit ``decimal(precision, scale)``, is NULL.
     """
     c = F.trim(_as_col(col))
-    wide = c.try_cast("decimal(38,10)")
-    rounded = F.round(wide, scale).try_cast(f"decimal({precision},{scale})")
-    return F.when(c.rlike(DECIMAL_PATTERN), rounded)
+    # One cast, hence one rounding: 1.00499 is 1.00, not 1.01 by way of 1.005.
+    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast(f"decimal({precision},{scale})"))
 
 
 def try_timestamp(col: Column | str, layouts=FEED_TIMESTAMP_LAYOUTS) -> Column:
     """Trimmed text in one of ``layouts`` as ``timestamp_ntz``; otherwise NULL.
 
-    Impossible dates (February 30, month 13) are NULL.  A date without a time
+    Impossible dates and times (February 30, month 13, second 60) are NULL.  A date without a time
     means midnight.  The layout is recognised once; every layout has fixed
     field positions, so the fields are plain substrings.  All six fields are
     unconditional arguments of one ``try_make_timestamp_ntz`` call, which lets
@@ -84,7 +83,8 @@ def try_timestamp(col: Column | str, layouts=FEED_TIMESTAMP_LAYOUTS) -> Column:
             out = F.when(kind == i, value) if out is None else out.when(kind == i, value)
         return out
 
-    return F.try_make_timestamp_ntz(*[field(f) for f in range(6)])
+    second = field(5)
+    return F.try_make_timestamp_ntz(*[field(f) for f in range(5)], F.when(second < 60, second))
 
 
 def try_date(col: Column | str, layouts=PERSON_DATE_LAYOUTS) -> Column:

@@ -90,3 +90,9 @@ def test_region_name_and_recode(spark):
     assert names == ["East", "East", "N/A", "N/A", "North", "North"]
     recoded = [r[0] for r in df.select(P.recode_region("r")).collect()]
     assert recoded == ["EAST ", "east", "", None, "north ", "Central"]
+
+
+def test_seconds_and_cents_are_read_once(spark):
+    df = spark.createDataFrame([("2009-01-07 10:00:60", "1.00499999999999"), ("2009-01-07 10:00:59", "-1.005")], "t string, d string")
+    got = df.select(P.try_timestamp("t").alias("t"), P.try_decimal("d").cast("string").alias("d")).collect()
+    assert [(r["t"], r["d"]) for r in got] == [(None, "1.00"), (dt.datetime(2009, 1, 7, 10, 0, 59), "-1.01")]
