@@ -78,7 +78,7 @@ PRIMARY_KEYS = {
     "fact_sales": ["billing_id", "product_key"],
 }
 SENTINEL_DIMENSIONS = {"dim_employee": "employee_key", "dim_geography": "geography_key", "dim_branch": "branch_key"}
-MANIFEST_SCHEMA = "table_name string, path string, written_rows bigint, rejected_rows bigint, rejects_path string"
+MANIFEST_SCHEMA = "table_name string, path string, written_rows bigint, rejected_rows bigint, rejects_path string, load_id string"
 
 
 class IntegrityError(RuntimeError):
@@ -134,6 +134,7 @@ class WarehouseLoad:
         self.staging = staging
         self.target = target.rstrip("/")
         self.token = uuid.uuid4().hex[:12]
+        self.load_id = self.token
         self.builders = dimension_frames(spark, staging, calendar_start, calendar_end, as_of)
         self._manifests: dict[str, dict] = {}
 
@@ -160,7 +161,7 @@ class WarehouseLoad:
         return self._manifests[table]
 
     def _publish(self, table: str, path: str, rows: int, rejects: int, rejects_path: str | None) -> None:
-        entry = self.spark.createDataFrame([(table, path, rows, rejects, rejects_path or "")], MANIFEST_SCHEMA)
+        entry = self.spark.createDataFrame([(table, path, rows, rejects, rejects_path or "", self.load_id)], MANIFEST_SCHEMA)
         entry.coalesce(1).write.mode("overwrite").json(self._manifest_path(table))
         self._manifests[table] = entry.first().asDict()
 
@@ -262,17 +263,34 @@ class WarehouseLoad:
 
     # ------------------------------------------------------------ run
 
+    def _begin(self, resume: bool) -> None:
+        """Note a new load under the target, or take up the one noted there."""
+        path = f"{self.target}/_published/_load"
+        if resume:
+            try:
+                self.load_id = self.spark.read.schema("load_id string").json(path).first()["load_id"]
+                return
+            except (AnalysisException, TypeError):  # no load was ever begun here
+                pass
+        self.load_id = self.token
+        self.spark.createDataFrame([(self.load_id,)], "load_id string").coalesce(1).write.mode("overwrite").json(path)
+
+    def _loaded(self, table: str) -> bool:
+        entry = self.manifest(table)
+        return entry is not None and entry["load_id"] == self.load_id
+
     def run(self, resume: bool = False, stop_after: int | None = None) -> DataFrame:
         """Load every table and return ``table_name, written_rows, rejected_rows``.
 
         Dimensions are independent of each other, and so are the two facts once
         every dimension is published, so each group is submitted as concurrent
-        Spark jobs.  With ``resume`` tables already published are kept and
-        skipped.  ``stop_after`` loads only the first that many tables in load
+        Spark jobs.  With ``resume`` the last load goes on: tables that it has
+        published are kept, those of earlier loads are loaded again.  ``stop_after`` loads only the first that many tables in load
         order (an interrupted load).
         """
+        self._begin(resume)
         wanted = TABLES if stop_after is None else TABLES[:stop_after]
-        todo = [t for t in wanted if not (resume and self.manifest(t) is not None)]
+        todo = [t for t in wanted if not (resume and self._loaded(t))]
         dims = [t for t in todo if t in DIMENSIONS]
         if dims:
             with ThreadPoolExecutor(max_workers=len(dims)) as pool:

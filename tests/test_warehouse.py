@@ -76,3 +76,17 @@ def test_report_datasets_add_up_to_the_facts(loaded):
     for name in ("sales_by_month_region", "sales_by_category_month", "sales_by_day_type", "sales_by_employee_year"):
         m = load.manifest(f"report_{name}")
         assert load.spark.read.parquet(m["path"]).agg(F.sum("gross_amount")).first()[0] == gross
+
+
+def test_resuming_a_second_load_reloads_every_table(spark, small_dir, scratch):
+    """Tables of an earlier load do not pass for those of the stopped one."""
+    first = Staging(spark, small_dir)
+    changed = first.with_table("billing_headers", first.billing_headers.where("billing_id % 3 <> 0"))
+    warehouse.WarehouseLoad(spark, first, f"{scratch}/stopped").run()
+    warehouse.WarehouseLoad(spark, changed, f"{scratch}/stopped").run(stop_after=3)
+    resumed = warehouse.WarehouseLoad(spark, changed, f"{scratch}/stopped")
+    resumed.run(resume=True)
+    whole = warehouse.WarehouseLoad(spark, changed, f"{scratch}/whole")
+    whole.run()
+    for name in warehouse.TABLES:
+        assert as_multiset(resumed.table(name).collect()) == as_multiset(whole.table(name).collect()), name
