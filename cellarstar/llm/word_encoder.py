@@ -21,7 +21,7 @@ from cellarstar.llm.arrow_text import gather_ranges
 CUT = re.compile(r" (?=[!-~\w])")
 OTHER_SPACE = r" ([^!-~\pL\pN_]|$)"  # a space at which a text must not be cut
 FIRST = "\0"  # marks a text's first piece, which no space precedes; no later piece can begin with it
-ENCODE_BYTES = 12 << 20  # text encoded at once; the more, the fewer pieces are looked up again
+ENCODE_BYTES = 4 << 20  # text encoded at once; tables of larger slices fall out of the processor cache
 MEMORY = 1_000_000  # pieces remembered at most
 TOGETHER = 512  # new pieces handled in one call
 
@@ -41,6 +41,10 @@ def cut_texts(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     """
     marked = pc.binary_join_element_wise(pa.scalar(FIRST, texts.type), texts, pa.scalar("", texts.type))
     odd = pc.match_substring_regex(texts, OTHER_SPACE)
+    if not pc.any(odd).as_py():
+        lists = pc.split_pattern(marked, " ")
+        pieces = lists.flatten().dictionary_encode()
+        return pieces.dictionary.to_pylist(), pieces.indices.to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
     plain = pc.split_pattern(marked.filter(pc.invert(odd)), " ")
     rest = pa.array([CUT.split(t) for t in marked.filter(odd).to_pylist()], plain.type)
     lists = pa.concat_arrays([plain, rest])
