@@ -134,11 +134,11 @@ def min_collated(col: Column | str) -> Column:
 def region_name(col: Column | str) -> Column:
     """Unified region spelling for reports: trimmed, lower case, first letter upper.
 
-    NULL or empty gives ``'N/A'``.
+    NULL, empty text and ``n/a`` in any case give ``'N/A'``.
     """
     c = F.lower(F.trim(_as_col(col)))
     named = F.concat(F.upper(F.substring(c, 1, 1)), F.substring(c, 2, 1 << 30))
-    return F.when(c.isNull() | (c == ""), F.lit("N/A")).otherwise(named)
+    return F.when(c.isNull() | c.isin("", "n/a"), F.lit("N/A")).otherwise(named)
 
 
 def recode_region(col: Column | str) -> Column:

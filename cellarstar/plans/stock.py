@@ -26,12 +26,12 @@ from cellarstar.functions.measures import MONEY, month_start
 from cellarstar.functions.parsing import strict_integer, strict_us_day
 
 DEFAULT_AS_OF = dt.date(2015, 6, 30)
-# Undated movements sort after every dated day, so they never count toward a dated balance.
-def day_order():
-    return F.col("stock_date").asc_nulls_last()
+KEY = ["product_id", "stock_date"]
 
 
-KEY = ["product_id", "stock_date"]
+def day_order():
+    """Undated movements come before every day, so all balances of their product include them."""
+    return F.col("stock_date").asc_nulls_first()
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, keys=KEY):

@@ -23,7 +23,7 @@ dm AS (
 ),
 ds AS (
   SELECT product_id, stock_date, CAST(mx AS DECIMAL(18,2)) AS max_variation, rec, iss, moves,
-         CAST(sum(net) OVER (PARTITION BY product_id ORDER BY stock_date
+         CAST(sum(net) OVER (PARTITION BY product_id ORDER BY stock_date NULLS FIRST
                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(18,2)) AS closing_stock
   FROM dm
 )"""
@@ -37,7 +37,7 @@ DAILY_STOCK_SQL = with_stock("SELECT stock_date, product_id, max_variation, clos
 
 RUNNING_STOCK_SQL = with_stock(
     """SELECT product_id, stock_date, variation,
-       CAST(sum(variation) OVER (PARTITION BY product_id ORDER BY stock_date, variation NULLS FIRST
+       CAST(sum(variation) OVER (PARTITION BY product_id ORDER BY stock_date NULLS FIRST, variation NULLS FIRST
                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(18,2)) AS running_balance
 FROM mv"""
 )

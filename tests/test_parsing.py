@@ -85,11 +85,11 @@ def test_min_collated_ignores_case_and_trailing_blanks(spark):
 
 
 def test_region_name_and_recode(spark):
-    df = spark.createDataFrame([("EAST ",), ("east",), ("",), (None,), ("north ",), ("NoRtH",)], "r string")
+    df = spark.createDataFrame([("EAST ",), ("east",), ("",), (None,), ("n/A ",), ("north ",), ("NoRtH",)], "r string")
     names = [r[0] for r in df.select(P.region_name("r")).collect()]
-    assert names == ["East", "East", "N/A", "N/A", "North", "North"]
+    assert names == ["East", "East", "N/A", "N/A", "N/A", "North", "North"]
     recoded = [r[0] for r in df.select(P.recode_region("r")).collect()]
-    assert recoded == ["EAST ", "east", "", None, "north ", "Central"]
+    assert recoded == ["EAST ", "east", "", None, "n/A ", "north ", "Central"]
 
 
 def test_seconds_and_cents_are_read_once(spark):

@@ -148,3 +148,8 @@ def test_calendar_names_in_another_language(spark):
     cal = calendar.calendar(spark, dt.date(2000, 1, 1), dt.date(2000, 1, 2), months, days)
     assert [(r.month_name, r.weekday_name) for r in cal.orderBy("date").collect()] == [
         ("enero", "sabado"), ("enero", "domingo")]
+
+
+def test_undated_movements_count_in_every_balance(spark):
+    moves = frame(spark, "stock_moves", [("1", "01/05/2009 08:00:00", D("10.00")), ("1", None, D("3.00"))])
+    assert {r.stock_date and r.stock_date.day: r.closing_stock for r in stock.daily_stock(moves).collect()} == {None: D("3.00"), 5: D("13.00")}
