@@ -139,7 +139,11 @@ def dim_geography(spark, staging_root):
 
 
 def dim_branch(spark, staging_root):
-    return dimensions.dim_branch(spark)
+    """Write the branch dimension; its members with the feed rows that belong to each."""
+    path = f"{work_dir(spark, 'dim-branch')}/dim_branch"
+    dimensions.dim_branch(spark).write.parquet(path)
+    st = _st(spark, staging_root)
+    return audits.branch_usage(spark.read.parquet(path), st.billing_headers, st.billing_history)
 
 
 def customer_feed_conflicts(spark, staging_root):
@@ -168,7 +172,7 @@ def fact_sales(spark, staging_root):
 
 def fact_sales_rejects(spark, staging_root):
     """The quarantined sales lines of a full warehouse load, with reasons."""
-    return _loaded(spark, staging_root).rejects("fact_sales")
+    return _loaded(spark, staging_root).rejects("fact_sales").select(*facts.SALES_REJECT_COLUMNS)
 
 
 def fact_stock(spark, staging_root):
@@ -234,9 +238,40 @@ def check_sales_fact_key(spark, staging_root):
     return audits.sales_fact_key_violations(_sales(spark, staging_root))
 
 
+def sales_load_control_totals(spark, staging_root):
+    """Control totals of a sales load, from the raw feeds to the written fact and its quarantine."""
+    st, load = _st(spark, staging_root), _loaded(spark, staging_root)
+    # Merged lines are written once, so that counting and pricing them do not merge twice.
+    path = f"{work_dir(spark, 'control-totals')}/merged_sales_lines"
+    sales.merged_sales_lines(st.billing_history, st.billing_headers, st.billing_lines).write.parquet(path)
+    merged = spark.read.parquet(path)
+    return audits.sales_load_control_totals(
+        [
+            ("billing_history", st.billing_history),
+            ("billing_lines", st.billing_lines),
+            ("history_lines", sales.history_lines(st.billing_history)),
+            ("current_lines", sales.current_lines(st.billing_headers, st.billing_lines)),
+            ("merged_sales_lines", merged),
+            ("priced_lines", sales.price_lines(merged, sales.price_intervals(st.price_list))),
+            ("processed_sales", sales.processed_sales(st, view_name=None)),
+            ("fact_sales_rejects", load.rejects("fact_sales")),
+            ("fact_sales", load.table("fact_sales")),
+        ]
+    )
+
+
 # ---------------------------------------------------------------- reports
 
 
+def sales_by_category_month(spark, staging_root):
+    load = _loaded(spark, staging_root)
+    return reports.sales_by_category_month(*[load.table(t) for t in ("fact_sales", "dim_date", "dim_product")])
+
+
+def products_bought_together(spark, staging_root):
+    return reports.products_bought_together(merged_sales_lines(spark, staging_root))
+
+
 def monthly_sales_by_region(spark, staging_root):
     return reports.monthly_sales_by_region(_sales(spark, staging_root))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cellarstar.functions.parsing import collation_key
 from cellarstar.plans.dimensions import UNKNOWN_KEY
+from cellarstar.plans.sales import PROCESSED_SALES_COLUMNS
 
 SALES_FACT_COLUMNS = [
     "date_key",
@@ -112,8 +113,8 @@ def sales_fact_rows(resolved: DataFrame) -> DataFrame:
 
 
 def sales_reject_rows(resolved: DataFrame) -> DataFrame:
-    """Rejected rows of :func:`resolve_sales` with their reason."""
-    return resolved.where(F.col("reason").isNotNull()).select(*SALES_REJECT_COLUMNS)
+    """Rejected rows of :func:`resolve_sales`: the whole sales line and its reason."""
+    return resolved.where(F.col("reason").isNotNull()).select(*PROCESSED_SALES_COLUMNS, "reason")
 
 
 def resolve_stock(daily: DataFrame, dim_date: DataFrame, dim_product: DataFrame) -> DataFrame:

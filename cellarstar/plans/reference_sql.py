@@ -42,6 +42,8 @@ REFERENCE_SQL: dict[str, str] = {
     "unpriced_sales_lines": reports_sql.UNPRICED_SALES_LINES_SQL,
     "unmatched_sales_references": reports_sql.UNMATCHED_SALES_REFERENCES_SQL,
     "basket_by_customer_type": reports_sql.BASKET_BY_CUSTOMER_TYPE_SQL,
+    "products_bought_together": reports_sql.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "dim_branch": reports_sql.DIM_BRANCH_SQL,
     "parse_price_list": sales_sql.PARSE_PRICE_LIST_SQL,
     "parse_discount_rules": sales_sql.PARSE_DISCOUNT_RULES_SQL,
     "customer_feed_conflicts": dimensions_sql.CUSTOMER_FEED_CONFLICTS_SQL,

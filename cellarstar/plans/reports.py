@@ -10,7 +10,7 @@ rank the small aggregated rows with a window per year, never the raw lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarstar.functions.measures import MONEY, is_weekend, month_start
@@ -19,6 +19,9 @@ from cellarstar.plans.stock import parse_moves
 
 BRANCH_NAMES = {-1: "N/A", 1: "Retail", 2: "Wholesale"}
 WIDE_MONEY = "decimal(28,2)"
+SALES_MEASURES = ("quantity", "litres", "gross_amount")
+# Product categories of the sales reports, in order of precedence.
+PRODUCT_LINES = ("Cola", "Soda", "Juice", "Water", "Tonic", "Drink", "Lager", "Ale", "Stout", "Cider", "Tea")
 
 
 def _branch_type(col):
@@ -229,3 +232,66 @@ def stock_sales_reconciliation(sales: DataFrame, moves: DataFrame) -> DataFrame:
     return joined.select(
         "product_id", "month_start", s.alias("sold"), i.alias("issued"), (i - s).cast(WIDE_MONEY).alias("gap")
     )
+
+
+def product_line(description: Column) -> Column:
+    """The first of ``PRODUCT_LINES`` that occurs anywhere in a description, in any case, else ``N/A``."""
+    text = F.lower(description)
+    return F.coalesce(*[F.when(text.contains(line.lower()), F.lit(line)) for line in PRODUCT_LINES], F.lit("N/A"))
+
+
+def package(presentation: Column, capacity: Column) -> Column:
+    """``Can`` or ``Bottle`` as the presentation's last word says; a known capacity otherwise means a bottle."""
+    text = F.lower(presentation)
+    bottle = text.endswith("bottle") | (capacity > 0)
+    return F.when(text.endswith("can"), F.lit("Can")).when(bottle, F.lit("Bottle")).otherwise(F.lit("N/A"))
+
+
+def sales_by_category_month(fact_sales: DataFrame, dim_date: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Monthly units, litres and gross sales per product category and container.
+
+    The fact is added up by its keys first, so the joins see one row per product and day.
+    """
+    daily = fact_sales.groupBy("date_key", "product_key").agg(*[F.sum(c).alias(c) for c in SALES_MEASURES])
+    days = dim_date.select("date_key", month_start(F.col("date")).alias("month_start"))
+    products = dim_product.select(
+        "product_key",
+        product_line(F.col("description")).alias("category"),
+        package(F.col("presentation"), F.col("capacity_ml")).alias("container"),
+    )
+    return (
+        daily.join(days, "date_key")
+        .join(products, "product_key")
+        .groupBy("month_start", "category", "container")
+        .agg(
+            F.sum("quantity").alias("quantity"),
+            F.sum("litres").cast(WIDE_MONEY).alias("litres"),
+            F.sum("gross_amount").cast(WIDE_MONEY).alias("gross_amount"),
+        )
+    )
+
+
+def products_bought_together(merged: DataFrame) -> DataFrame:
+    """Every pair of products that an invoice holds together, with how much more often than by chance.
+
+    ``merged`` are the merged sales lines; undated ones and those without an invoice
+    do not count.  Both sides of the pair join are partitioned by invoice, so a best
+    seller is spread over all tasks, and pairs are counted before they are shuffled.
+    """
+    held = merged.where(F.col("billing_id").isNotNull() & F.col("sold_at").isNotNull())
+    held = held.select("billing_id", "product_id").distinct()
+    known = held.where(F.col("product_id").isNotNull())
+    a, b = (known.select("billing_id", F.col("product_id").alias(name)) for name in ("product_a", "product_b"))
+    pairs = a.join(b, "billing_id").where("product_a < product_b").groupBy("product_a", "product_b").count()
+    sold = known.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    invoices = held.agg(F.count_distinct("billing_id")).scalar()
+    counted = pairs.join(sold.toDF("product_a", "n_a"), "product_a").join(sold.toDF("product_b", "n_b"), "product_b")
+    share_of_a = F.col("count") / F.col("n_a")
+    return counted.select(
+        "product_a",
+        "product_b",
+        F.col("count").alias("invoices"),
+        share_of_a.alias("share_of_a"),
+        (F.col("count") / F.col("n_b")).alias("share_of_b"),
+        (share_of_a / (F.col("n_b") / invoices)).alias("lift"),
+    )

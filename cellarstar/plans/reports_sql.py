@@ -10,7 +10,7 @@ from cellarstar.plans.sales_sql import SALES_CTES, sql_int
 from cellarstar.plans.stock_sql import MOVES
 
 REGION_NAME = (
-    "(CASE WHEN region IS NULL OR trim(region) = '' THEN 'N/A' "
+    "(CASE WHEN region IS NULL OR lower(trim(region)) IN ('', 'n/a') THEN 'N/A' "
     "ELSE upper(substr(lower(trim(region)), 1, 1)) || substr(lower(trim(region)), 2) END)"
 )
 
@@ -229,3 +229,21 @@ FROM invoices i LEFT JOIN types t ON i.customer_id = t.customer_id
 GROUP BY 1, 2""",
     CUSTOMER_TYPES,
 )
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = over_sales(
+    """SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS invoices,
+       count(*) / any_value(na.n) AS share_of_a, count(*) / any_value(nb.n) AS share_of_b,
+       (count(*) / any_value(na.n)) / (any_value(nb.n) / (SELECT count(DISTINCT billing_id) FROM held)) AS lift
+FROM held a JOIN held b ON a.billing_id = b.billing_id AND a.product_id < b.product_id
+JOIN sold na ON na.product_id = a.product_id JOIN sold nb ON nb.product_id = b.product_id
+GROUP BY 1, 2""",
+    "held AS (SELECT DISTINCT billing_id, product_id FROM merged WHERE billing_id IS NOT NULL AND sold_at IS NOT NULL)",
+    "sold AS (SELECT product_id, count(*) AS n FROM held GROUP BY product_id)",
+)
+
+DIM_BRANCH_SQL = """
+WITH members AS (SELECT * FROM (VALUES (-1, -1, 'N/A'), (1, 1, 'Retail'), (2, 2, 'Wholesale')) v(branch_key, branch_id, branch_type)),
+feed AS (SELECT branch_id FROM billing_headers UNION ALL SELECT NULL FROM billing_history)
+SELECT *, (SELECT count(*) FROM feed WHERE CASE WHEN feed.branch_id IN (1, 2) THEN feed.branch_id ELSE -1 END = m.branch_id) AS sales_rows,
+       CASE WHEN branch_id = -1 THEN (SELECT count(DISTINCT branch_id) FROM feed WHERE branch_id NOT IN (-1, 1, 2)) ELSE 0 END AS unmatched_ids
+FROM members m"""

@@ -8,9 +8,11 @@ Publishing protocol (safe to stop at any point and run again):
 * Only after the write succeeds is a one-row manifest written to
   ``{target}/_published/{table}``; it records the folder, the written row count
   and the rejected row count.  Readers resolve tables through the manifests.
-* A resumed load skips every table that already has a manifest and redoes the
-  rest.  Surrogate keys derive from natural keys, so a redone dimension gets the
-  same keys and facts built on either copy agree.
+* A resumed load skips the tables that the stopped load published and redoes the
+  rest.
+* Members of a dimension that an earlier load published keep their surrogate
+  keys; new ones are numbered after the highest.  Both depend on the published
+  table and the natural keys alone, so a redone dimension gets the same keys.
 
 Facts are built from the *published* dimensions, after the sentinel check, and
 their resolved rows are written once to a work folder so that the fact and its
@@ -34,6 +36,8 @@ from cellarstar.operators.checks import (
     primary_key_violations,
     sentinel_count,
 )
+from cellarstar.functions.parsing import collation_key
+from cellarstar.operators.keys import upsert_keep_keys
 from cellarstar.plans import calendar, dimensions, facts, sales, stock
 from cellarstar.sources.tables import Staging
 
@@ -78,7 +82,20 @@ PRIMARY_KEYS = {
     "fact_sales": ["billing_id", "product_key"],
 }
 SENTINEL_DIMENSIONS = {"dim_employee": "employee_key", "dim_geography": "geography_key", "dim_branch": "branch_key"}
-MANIFEST_SCHEMA = "table_name string, path string, written_rows bigint, rejected_rows bigint, rejects_path string, load_id string"
+# What identifies a member of each dimension across loads.  Keys of days and branches follow from a rule.
+MEMBER_COLUMNS = {
+    "dim_date": ["date"],
+    "dim_product": ["product_id"],
+    "dim_customer": ["customer_id"],
+    "dim_employee": ["employee_id"],
+    "dim_geography": ["region", "state", "city", "zipcode"],
+    "dim_branch": ["branch_id"],
+}
+KEYS_BY_RULE = ("dim_date", "dim_branch")
+MANIFEST_SCHEMA = (
+    "table_name string, path string, written_rows bigint, rejected_rows bigint, rejects_path string, load_id string, "
+    "kept_keys bigint, new_keys bigint"
+)
 
 
 class IntegrityError(RuntimeError):
@@ -105,6 +122,13 @@ def dimension_frames(
     }
 
 
+def with_member(name: str, dim: DataFrame) -> DataFrame:
+    """``dim`` with ``_member``, one text per member: its natural key, ignoring case and trailing blanks for places."""
+    place = name == "dim_geography"
+    parts = [collation_key(c) if place else F.col(c).cast("string") for c in MEMBER_COLUMNS[name]]
+    return dim.withColumn("_member", F.to_json(F.array(*parts)))
+
+
 def dimension_column_report(dims: dict[str, DataFrame]) -> DataFrame:
     """NULL and over-long violations of every dimension given, as one DataFrame."""
     parts = [column_violations(name, df, *DIMENSION_SPECS[name]) for name, df in dims.items()]
@@ -160,8 +184,12 @@ class WarehouseLoad:
         self._manifests[table] = rows[0].asDict()
         return self._manifests[table]
 
-    def _publish(self, table: str, path: str, rows: int, rejects: int, rejects_path: str | None) -> None:
-        entry = self.spark.createDataFrame([(table, path, rows, rejects, rejects_path or "", self.load_id)], MANIFEST_SCHEMA)
+    def _publish(
+        self, table: str, path: str, rows: int, rejects: int, rejects_path: str | None, kept_keys: int | None = None
+    ) -> None:
+        new_keys = None if kept_keys is None else rows - kept_keys
+        row = (table, path, rows, rejects, rejects_path or "", self.load_id, kept_keys, new_keys)
+        entry = self.spark.createDataFrame([row], MANIFEST_SCHEMA)
         entry.coalesce(1).write.mode("overwrite").json(self._manifest_path(table))
         self._manifests[table] = entry.first().asDict()
 
@@ -199,17 +227,30 @@ class WarehouseLoad:
     def load_dimension(self, name: str) -> None:
         """Write a dimension to a fresh folder, check the written copy, then publish it.
 
-        Checking the written rows (not the plan) evaluates the dimension once.
+        Members that are already published keep their keys.  Checking the written
+        rows (not the plan) evaluates the dimension once.
         """
-        path = self._fresh("tables", name)
-        self.builders[name]().write.mode("errorifexists").parquet(path)
+        path, key = self._fresh("tables", name), PRIMARY_KEYS[name][0]
+        stored = with_member(name, self.table(name)) if self.manifest(name) else None
+        dim = self.builders[name]()
+        if stored is not None and name not in KEYS_BY_RULE:
+            work, columns = self._fresh("_work", name), dim.columns
+            dim.write.mode("errorifexists").parquet(work)
+            incoming = with_member(name, self.spark.read.parquet(work))
+            dim = upsert_keep_keys(stored, incoming, "_member", key).select(columns)
+        dim.write.mode("errorifexists").parquet(path)
         written = self.spark.read.parquet(path)
         required, limits = DIMENSION_SPECS[name]
         nulls = column_violations(name, written, required, {}).collect()
         if nulls:
             raise IntegrityError(f"{name}: NULL in required columns {[r.column_name for r in nulls]}")
         self._check_key(name, written)
-        self._publish(name, path, written.count(), 0, None)
+        kept = 0
+        if stored is not None:
+            kept = with_member(name, written).join(stored.select("_member", key), ["_member", key], "left_semi").count()
+            if name not in KEYS_BY_RULE and kept != stored.count():
+                raise IntegrityError(f"{name}: members lost their surrogate keys")
+        self._publish(name, path, written.count(), 0, None, kept)
 
     def check_sentinels(self) -> None:
         """Each dimension with an unknown member holds it exactly once (one job for all three)."""
@@ -285,8 +326,8 @@ class WarehouseLoad:
         Dimensions are independent of each other, and so are the two facts once
         every dimension is published, so each group is submitted as concurrent
         Spark jobs.  With ``resume`` the last load goes on: tables that it has
-        published are kept, those of earlier loads are loaded again.  ``stop_after`` loads only the first that many tables in load
-        order (an interrupted load).
+        published are kept, those of earlier loads are loaded again.  ``stop_after``
+        loads only the first that many tables in load order (an interrupted load).
         """
         self._begin(resume)
         wanted = TABLES if stop_after is None else TABLES[:stop_after]
@@ -303,8 +344,13 @@ class WarehouseLoad:
                 list(pool.map(lambda t: loaders[t](), fact_tables))
         return self.report()
 
-    def report(self) -> DataFrame:
-        """Row and reject counts of every published table, in load order."""
+    def report(self, with_keys: bool = False) -> DataFrame:
+        """Row and reject counts of every published table, in load order.
+
+        ``with_keys`` adds how many members kept their key of the load before
+        (``kept_keys``) and how many are new (``new_keys``); both are NULL for facts.
+        """
+        counts = ["written_rows", "rejected_rows", *(["kept_keys", "new_keys"] if with_keys else [])]
         parts = []
         for i, name in enumerate(TABLES):
             try:
@@ -312,15 +358,10 @@ class WarehouseLoad:
             except AnalysisException:
                 continue
             parts.append(
-                m.select(
-                    F.lit(i).alias("_order"),
-                    "table_name",
-                    F.col("written_rows").cast("bigint"),
-                    F.col("rejected_rows").cast("bigint"),
-                )
+                m.select(F.lit(i).alias("_order"), "table_name", *counts)
             )
         if not parts:
-            return self.spark.createDataFrame([], "table_name string, written_rows bigint, rejected_rows bigint")
+            return self.spark.createDataFrame([], ", ".join(["table_name string", *(f"{c} bigint" for c in counts)]))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)

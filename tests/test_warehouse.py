@@ -7,7 +7,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cellarstar import jobs
 from cellarstar.plans import warehouse
+from cellarstar.plans.reports import package, product_line, sales_by_category_month
 from cellarstar.plans.sales import processed_sales
 from cellarstar.sources.tables import Staging
 from compare import as_multiset
@@ -90,3 +92,63 @@ def test_resuming_a_second_load_reloads_every_table(spark, small_dir, scratch):
     whole.run()
     for name in warehouse.TABLES:
         assert as_multiset(resumed.table(name).collect()) == as_multiset(whole.table(name).collect()), name
+
+
+def test_a_later_load_keeps_the_keys_of_known_members(spark, loaded, small_dir, scratch):
+    """Facts over kept and new keys stand for the same products and customers as those of a fresh load."""
+    fresh, report, _ = loaded
+    every = Staging(spark, small_dir)
+    first = every
+    for name, key in [("product_file", "product_code"), ("retail_customers", "customer_id"), ("region_file", "zipcode")]:
+        first = first.with_table(name, every.table(name).where(f"coalesce(trim({key}), '') NOT LIKE '%7'"))
+    early = warehouse.WarehouseLoad(spark, first, scratch)
+    early.run()
+    before = {t: warehouse.with_member(t, early.table(t)) for t in warehouse.DIMENSIONS}
+    later = warehouse.WarehouseLoad(spark, every, scratch)
+    assert {r.table_name: (r.written_rows, r.rejected_rows) for r in later.run().collect()} == report
+    counts = {r.table_name: r for r in later.report(with_keys=True).collect()}
+    for name in warehouse.DIMENSIONS:
+        key = warehouse.PRIMARY_KEYS[name][0]
+        now = {r._member: r[key] for r in warehouse.with_member(name, later.table(name)).collect()}
+        old = {r._member: r[key] for r in before[name].collect()}
+        assert old == {m: now[m] for m in old}, name
+        new = [k for m, k in now.items() if m not in old]
+        assert min(new, default=1 << 31) > max(old.values())
+        assert (counts[name].kept_keys, counts[name].new_keys) == (len(old), len(new))
+        plain = [c for c in fresh.table(name).columns if c != key]
+        assert as_multiset(later.table(name).select(plain).collect()) == as_multiset(fresh.table(name).select(plain).collect())
+    assert counts["dim_product"].new_keys > 0 and counts["fact_sales"].kept_keys is None
+
+    def meaning(load):
+        fact = load.table("fact_sales")
+        for dim, key, column in [("dim_product", "product_key", "product_id"), ("dim_customer", "customer_key", "customer_id"),
+                                 ("dim_geography", "geography_key", "region")]:
+            fact = fact.join(load.table(dim).select(key, column), key).drop(key)
+        return as_multiset(fact.drop("employee_key").collect())
+
+    assert meaning(later) == meaning(fresh)
+
+
+def test_category_report_adds_up_to_the_fact(spark, loaded):
+    load, _, _ = loaded
+    report = sales_by_category_month(*[load.table(t) for t in ("fact_sales", "dim_date", "dim_product")])
+    sums = [F.sum(c) for c in ("quantity", "litres", "gross_amount")]
+    assert report.agg(*sums).first() == load.table("fact_sales").agg(*sums).first()
+    assert report.groupBy("month_start", "category", "container").count().where("count > 1").isEmpty()
+
+
+def test_categories_and_containers(spark):
+    rows = [("Diet COLA water", "500 cm3 CAN", 500), ("Pale Ale", "1 Liter", 1000), ("Steak", "crate", 0), ("Milk", "Old Bottle", 0)]
+    df = spark.createDataFrame(rows, "d string, p string, ml int")
+    got = df.select(product_line(F.col("d")), package(F.col("p"), F.col("ml"))).collect()
+    assert [tuple(r) for r in got] == [("Cola", "Can"), ("Ale", "Bottle"), ("Tea", "N/A"), ("N/A", "Bottle")]
+
+
+def test_control_totals_add_up(spark, odd_dir):
+    steps = {r.step: r for r in jobs.sales_load_control_totals(spark, odd_dir).collect()}
+    assert [steps[i].stage for i in (1, 7, 9)] == ["billing_history", "processed_sales", "fact_sales"]
+    assert steps[3].quantity + steps[4].quantity == steps[5].quantity
+    assert steps[5][2:5] == steps[6][2:5]
+    for column in ("rows", "quantity", "gross_amount"):
+        assert steps[8][column] + steps[9][column] == steps[7][column]
+    assert steps[5].gross_amount is None and steps[9].rows > 0
