@@ -154,9 +154,9 @@ def customer_feed_conflicts(spark, staging_root):
 # ---------------------------------------------------------------- warehouse
 
 
-def _loaded(spark, staging_root) -> warehouse.WarehouseLoad:
+def _loaded(spark, staging_root, tables=warehouse.TABLES) -> warehouse.WarehouseLoad:
     load = warehouse.WarehouseLoad(spark, _st(spark, staging_root), work_dir(spark, "warehouse"))
-    load.run()
+    load.run(tables=tables)
     return load
 
 
@@ -166,18 +166,18 @@ def load_warehouse(spark, staging_root):
 
 
 def fact_sales(spark, staging_root):
-    """The written sales fact of a full warehouse load."""
-    return _loaded(spark, staging_root).table("fact_sales")
+    """The sales fact, written with the dimensions it needs."""
+    return _loaded(spark, staging_root, warehouse.SALES_TABLES).table("fact_sales")
 
 
 def fact_sales_rejects(spark, staging_root):
-    """The quarantined sales lines of a full warehouse load, with reasons."""
-    return _loaded(spark, staging_root).rejects("fact_sales").select(*facts.SALES_REJECT_COLUMNS)
+    """The quarantined lines of a sales load, with reasons."""
+    return _loaded(spark, staging_root, warehouse.SALES_TABLES).rejects("fact_sales").select(*facts.SALES_REJECT_COLUMNS)
 
 
 def fact_stock(spark, staging_root):
-    """The written stock fact of a full warehouse load."""
-    return _loaded(spark, staging_root).table("fact_stock")
+    """The stock fact, written with the dimensions it needs; reads no sales."""
+    return _loaded(spark, staging_root, warehouse.STOCK_TABLES).table("fact_stock")
 
 
 def check_foreign_keys(spark, staging_root):
@@ -202,7 +202,7 @@ def check_foreign_keys(spark, staging_root):
 
 def check_fact_row_count(spark, staging_root):
     """Rows in the written sales fact against processed sales minus rejects."""
-    load = _loaded(spark, staging_root)
+    load = _loaded(spark, staging_root, warehouse.SALES_TABLES)
     processed = _sales(spark, staging_root).agg(F.count(F.lit(1)).alias("n"))
     rejected = load.rejects("fact_sales").agg(F.count(F.lit(1)).alias("r"))
     expected = processed.unionByName(rejected, allowMissingColumns=True).agg(
@@ -240,7 +240,7 @@ def check_sales_fact_key(spark, staging_root):
 
 def sales_load_control_totals(spark, staging_root):
     """Control totals of a sales load, from the raw feeds to the written fact and its quarantine."""
-    st, load = _st(spark, staging_root), _loaded(spark, staging_root)
+    st, load = _st(spark, staging_root), _loaded(spark, staging_root, warehouse.SALES_TABLES)
     # Merged lines are written once, so that counting and pricing them do not merge twice.
     path = f"{work_dir(spark, 'control-totals')}/merged_sales_lines"
     sales.merged_sales_lines(st.billing_history, st.billing_headers, st.billing_lines).write.parquet(path)
@@ -264,7 +264,7 @@ def sales_load_control_totals(spark, staging_root):
 
 
 def sales_by_category_month(spark, staging_root):
-    load = _loaded(spark, staging_root)
+    load = _loaded(spark, staging_root, warehouse.SALES_TABLES)
     return reports.sales_by_category_month(*[load.table(t) for t in ("fact_sales", "dim_date", "dim_product")])
 
 

@@ -143,22 +143,24 @@ def discount_cost_by_month(sales: DataFrame) -> DataFrame:
 
 def customer_purchase_summary(sales: DataFrame) -> DataFrame:
     """Per customer: first and last sale, invoices, quantity, gross and the net of their invoices."""
-    lines = sales.where(F.col("customer_id").isNotNull())
-    per_line = lines.groupBy("customer_id").agg(
-        F.min("sale_date").alias("first_sale"),
-        F.max("sale_date").alias("last_sale"),
-        F.count_distinct("billing_id").alias("invoices"),
-        F.sum("quantity").alias("quantity"),
-        F.sum("gross_amount").cast(WIDE_MONEY).alias("gross_amount"),
-    )
     per_invoice = (
-        lines.groupBy("customer_id", "billing_id")
-        .agg(F.max("invoice_net").alias("invoice_net"))
-        .groupBy("customer_id")
-        .agg(F.sum("invoice_net").cast(WIDE_MONEY).alias("invoice_net"))
+        sales.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "billing_id")
+        .agg(
+            F.min("sale_date").alias("first_sale"),
+            F.max("sale_date").alias("last_sale"),
+            F.sum("quantity").alias("quantity"),
+            F.sum("gross_amount").alias("gross_amount"),
+            F.max("invoice_net").alias("invoice_net"),
+        )
     )
-    return per_line.join(per_invoice, "customer_id", "inner").select(
-        "customer_id", "first_sale", "last_sale", "invoices", "quantity", "gross_amount", "invoice_net"
+    return per_invoice.groupBy("customer_id").agg(
+        F.min("first_sale").alias("first_sale"),
+        F.max("last_sale").alias("last_sale"),
+        F.count("billing_id").alias("invoices"),
+        F.sum("quantity").alias("quantity"),
+        F.sum("gross_amount").cast(WIDE_MONEY).alias("gross_amount"),
+        F.sum("invoice_net").cast(WIDE_MONEY).alias("invoice_net"),
     )
 
 
@@ -179,10 +181,8 @@ def region_year_over_year(sales: DataFrame) -> DataFrame:
     per = sales.groupBy(region_name("region").alias("region_name"), F.year("sale_date").alias("year")).agg(
         F.sum("gross_amount").cast(WIDE_MONEY).alias("gross_amount")
     )
-    prev = per.select(
-        "region_name", (F.col("year") + 1).alias("year"), F.col("gross_amount").alias("previous_gross")
-    )
-    out = per.join(prev, ["region_name", "year"], "left")
+    year_before = Window.partitionBy("region_name").orderBy("year").rangeBetween(-1, -1)
+    out = per.withColumn("previous_gross", F.first("gross_amount").over(year_before))
     growth = F.when(
         F.col("previous_gross").isNull() | (F.col("previous_gross") == 0), F.lit(None).cast("double")
     ).otherwise(F.col("gross_amount").cast("double") / F.col("previous_gross").cast("double") - 1)

@@ -24,7 +24,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +44,8 @@ from cellarstar.sources.tables import Staging
 DIMENSIONS = ("dim_date", "dim_product", "dim_customer", "dim_employee", "dim_geography", "dim_branch")
 FACTS = ("fact_stock", "fact_sales")
 TABLES = DIMENSIONS + FACTS
+SALES_TABLES = (*DIMENSIONS, "fact_sales")
+STOCK_TABLES = ("dim_date", "dim_product", "fact_stock")
 
 # Declared string limits (characters) and required columns of the dimensions.
 DIMENSION_SPECS: dict[str, tuple[list[str], dict[str, int]]] = {
@@ -320,8 +322,8 @@ class WarehouseLoad:
         entry = self.manifest(table)
         return entry is not None and entry["load_id"] == self.load_id
 
-    def run(self, resume: bool = False, stop_after: int | None = None) -> DataFrame:
-        """Load every table and return ``table_name, written_rows, rejected_rows``.
+    def run(self, resume: bool = False, stop_after: int | None = None, tables: Sequence[str] = TABLES) -> DataFrame:
+        """Load ``tables``, every one by default, and return ``table_name, written_rows, rejected_rows``.
 
         Dimensions are independent of each other, and so are the two facts once
         every dimension is published, so each group is submitted as concurrent
@@ -330,15 +332,15 @@ class WarehouseLoad:
         loads only the first that many tables in load order (an interrupted load).
         """
         self._begin(resume)
-        wanted = TABLES if stop_after is None else TABLES[:stop_after]
-        todo = [t for t in wanted if not (resume and self._loaded(t))]
+        todo = [t for t in tables[:stop_after] if not (resume and self._loaded(t))]
         dims = [t for t in todo if t in DIMENSIONS]
         if dims:
             with ThreadPoolExecutor(max_workers=len(dims)) as pool:
                 list(pool.map(self.load_dimension, dims))
         fact_tables = [t for t in todo if t in FACTS]
         if fact_tables:
-            self.check_sentinels()
+            if "fact_sales" in fact_tables:
+                self.check_sentinels()
             loaders = {"fact_stock": self.load_fact_stock, "fact_sales": self.load_fact_sales}
             with ThreadPoolExecutor(max_workers=len(fact_tables)) as pool:
                 list(pool.map(lambda t: loaders[t](), fact_tables))
