@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarstar.operators.checks import foreign_key_report, row_count_check, sentinel_count
-from cellarstar.plans import approx, audits, calendar, dimensions, facts, reports, sales, stock, warehouse
-from cellarstar.session import work_dir
+from cellarstar.plans import approx, audits, calendar, dimensions, facts, feeds, reports, sales, stock, warehouse
+from cellarstar.session import shared_dir, work_dir
+from cellarstar.sources.registry import StagingArea
+from cellarstar.sources.relational import extract_summary
 from cellarstar.sources.tables import Staging
 
 
@@ -79,7 +81,10 @@ def price_intervals(spark, staging_root):
 
 
 def parse_price_list(spark, staging_root):
-    return sales.parse_price_list(_st(spark, staging_root).price_list)
+    """The typed price list; rows with a reason also go to the quarantine table of the staging area."""
+    prices = _st(spark, staging_root).price_list
+    feeds.quarantine_prices(_area(spark), prices)
+    return sales.parse_price_list(prices)
 
 
 def parse_discount_rules(spark, staging_root):
@@ -359,34 +364,23 @@ def approx_invoices_per_product(spark, staging_root):
 # ---------------------------------------------------------------- extraction into staging
 
 
-def _partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _area(spark: SparkSession) -> StagingArea:
+    return StagingArea(spark, f"{shared_dir(spark)}/cellarstar/staging")
 
 
 def stage_current_billing(spark, staging_root):
     """Copy current-system headers and lines into staging in parallel key ranges; counts per table."""
-    from cellarstar.sources.files import write_staging
-    from cellarstar.sources.relational import extract_summary, split_by_key_ranges
-
-    st = _st(spark, staging_root)
-    target = work_dir(spark, "staging")
-    parts = []
-    for name in ("billing_headers", "billing_lines"):
-        staged = write_staging(split_by_key_ranges(st.table(name), "billing_id", _partitions(spark)), f"{target}/{name}")
-        parts.append(extract_summary(name, staged, "billing_id"))
-    return parts[0].unionByName(parts[1])
+    st, area = _st(spark, staging_root), _area(spark)
+    headers, lines = [
+        extract_summary(name, feeds.stage_feed(area, name, st.table(name)), "billing_id")
+        for name in ("billing_headers", "billing_lines")
+    ]
+    return headers.unionByName(lines)
 
 
 def stage_billing_history(spark, staging_root):
     """Copy old-system lines into staging in parallel key ranges; row, NULL-key and date-range summary."""
-    from cellarstar.sources.files import write_staging
-    from cellarstar.sources.relational import split_by_key_ranges
-
-    st = _st(spark, staging_root)
-    staged = write_staging(
-        split_by_key_ranges(st.billing_history, "billing_id", _partitions(spark)),
-        f"{work_dir(spark, 'staging')}/billing_history",
-    )
+    staged = feeds.stage_feed(_area(spark), "billing_history", _st(spark, staging_root).billing_history)
     return staged.agg(
         F.count(F.lit(1)).alias("staged_rows"),
         F.count_if(F.col("billing_id").isNull()).alias("null_billing_ids"),
@@ -397,16 +391,11 @@ def stage_billing_history(spark, staging_root):
 
 def stage_price_and_discount_feeds(spark, staging_root):
     """Copy the price and discount feeds into staging as raw text; row and distinct-row counts."""
-    from cellarstar.plans.audits import duplicate_counts
-    from cellarstar.sources.files import write_staging
-
-    st = _st(spark, staging_root)
-    target = work_dir(spark, "staging")
-    parts = []
-    for name in ("price_list", "discount_rules"):
-        staged = write_staging(st.table(name), f"{target}/{name}")
-        parts.append(duplicate_counts(name, staged).select("table_name", "total_rows", "distinct_rows"))
-    return parts[0].unionByName(parts[1]).withColumnRenamed("total_rows", "staged_rows")
+    st, area = _st(spark, staging_root), _area(spark)
+    prices, rules = [
+        audits.duplicate_counts(name, feeds.stage_feed(area, name, st.table(name))) for name in ("price_list", "discount_rules")
+    ]
+    return prices.unionByName(rules).select("table_name", F.col("total_rows").alias("staged_rows"), "distinct_rows")
 
 
 def report_dataset_refresh(spark, staging_root):

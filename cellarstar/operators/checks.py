@@ -43,6 +43,19 @@ def foreign_key_report(spark: SparkSession, constraints: Iterable[tuple[str, Dat
     return out
 
 
+def count_orphans(fact: DataFrame, references: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
+    """One row with the ``rows`` of ``fact`` and, for each ``(fk, dim, dim_key)``, its orphans in column ``fk``.
+
+    Reads the fact once for all its foreign keys; NULL keys pass.
+    """
+    orphan = []
+    for fk, dim, dim_key in references:
+        known = dim.select(F.col(dim_key).alias(fk)).distinct().withColumn(f"_known_{fk}", F.lit(True))
+        fact = fact.join(known, fk, "left")
+        orphan.append(F.count_if(F.col(fk).isNotNull() & F.col(f"_known_{fk}").isNull()).alias(fk))
+    return fact.agg(F.count(F.lit(1)).alias("rows"), *orphan)
+
+
 def column_violations(table_name: str, df: DataFrame, required: Sequence[str], limits: dict[str, int]) -> DataFrame:
     """NULLs in ``required`` columns and strings longer than ``limits``, in one pass.
 

@@ -96,7 +96,7 @@ def dim_date(
     h = holiday_dates(holidays).select(
         F.col("holiday_date").alias("date"), F.col("holiday_name").alias("_name"), F.lit(True).alias("_hit")
     )
-    joined = cal.join(F.broadcast(h), "date", "left")
+    joined = cal.join(h, "date", "left")
     return joined.select(
         "date_key",
         "date",

@@ -202,8 +202,8 @@ def dim_customer(wholesale: DataFrame, retail: DataFrame, regions: DataFrame) ->
         shaped.withColumn("_state", collation_key(F.col("state")))
         .withColumn("_city", collation_key(F.col("city")))
         .withColumn("_zip", F.regexp_replace(F.col("zipcode"), "^0+", ""))
-        .join(F.broadcast(by_place), ["_state", "_city"], "left")
-        .join(F.broadcast(by_zip), ["_zip"], "left")
+        .join(by_place, ["_state", "_city"], "left")
+        .join(by_zip, ["_zip"], "left")
         .withColumn("region", F.coalesce("_region_place", "_region_zip"))
     )
     keyed = assign_surrogate_keys(located, ["customer_id"], "customer_key")

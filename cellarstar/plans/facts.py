@@ -1,10 +1,9 @@
 """Fact tables: surrogate-key lookups, reject reasons and the grain check.
 
-Lookups are left joins against the dimensions.  The calendar, branch and the
-per-region geography table have a fixed, small size and are broadcast; product,
-customer and employee dimensions grow with the business, so their join strategy
-is left to adaptive execution (broadcast at run time when they fit, otherwise a
-shuffle join that splits the hot product or customer on the fact side).
+Lookups are left joins against the dimensions.  The calendar and the branches
+have a fixed, small size and are broadcast; the other dimensions grow with the
+business, so their join strategy is left to adaptive execution, which broadcasts
+those whose size allows it.
 
 Every sales row ends up either in the fact or in the rejects with the first
 reason that applies, so loaded plus rejected rows always equal the input.
@@ -80,7 +79,8 @@ def resolve_sales(
         .join(c, "customer_id", "left")
         .join(e, "employee_id", "left")
         .withColumn("_region_key", collation_key("region"))
-        .join(F.broadcast(g), "_region_key", "left")
+        .join(g, "_region_key", "left")
+        .drop("_region_key")
         .join(F.broadcast(b), "branch_id", "left")
         .withColumn("employee_key", F.coalesce("employee_key", unknown))
         .withColumn("geography_key", F.coalesce("geography_key", unknown))

@@ -5,9 +5,9 @@ Publishing protocol (safe to stop at any point and run again):
 * Every table is written to a fresh folder ``{target}/tables/{table}/run={token}``
   that no reader knows about yet, so a table is never overwritten while it is
   being read and a half-written folder is never visible.
-* Only after the write succeeds is a one-row manifest written to
+* Only after the write succeeds is a one-row manifest added to
   ``{target}/_published/{table}``; it records the folder, the written row count
-  and the rejected row count.  Readers resolve tables through the manifests.
+  and the rejected row count.  Readers resolve tables through the latest manifest.
 * A resumed load skips the tables that the stopped load published and redoes the
   rest.
 * Members of a dimension that an earlier load published keep their surrogate
@@ -15,30 +15,32 @@ Publishing protocol (safe to stop at any point and run again):
   table and the natural keys alone, so a redone dimension gets the same keys.
 
 Facts are built from the *published* dimensions, after the sentinel check, and
-their resolved rows are written once to a work folder so that the fact and its
-quarantine come from the same materialised rows instead of two evaluations.
+their resolved rows are written once, loaded and rejected ones in folders of their
+own below the table's, so that the fact and its quarantine always add up.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellarstar.operators.checks import (
     column_violations,
-    foreign_key_report,
+    count_orphans,
     primary_key_violations,
     sentinel_count,
 )
 from cellarstar.functions.parsing import collation_key
 from cellarstar.operators.keys import upsert_keep_keys
 from cellarstar.plans import calendar, dimensions, facts, sales, stock
+from cellarstar.sources.registry import add_entry, latest_entry
 from cellarstar.sources.tables import Staging
 
 DIMENSIONS = ("dim_date", "dim_product", "dim_customer", "dim_employee", "dim_geography", "dim_branch")
@@ -95,9 +97,14 @@ MEMBER_COLUMNS = {
 }
 KEYS_BY_RULE = ("dim_date", "dim_branch")
 MANIFEST_SCHEMA = (
-    "table_name string, path string, written_rows bigint, rejected_rows bigint, rejects_path string, load_id string, "
-    "kept_keys bigint, new_keys bigint"
+    "table_name string, path string, written_rows bigint, rejected_rows bigint, row_schema string, load_id string, "
+    "kept_keys bigint, new_keys bigint, too_long map<string, bigint>"
 )
+# What readers see of the written rows of a fact: those loaded and those rejected.
+FACT_ROWS = {
+    "fact_stock": (facts.stock_fact_rows, facts.stock_reject_rows),
+    "fact_sales": (facts.sales_fact_rows, facts.sales_reject_rows),
+}
 
 
 class IntegrityError(RuntimeError):
@@ -177,50 +184,53 @@ class WarehouseLoad:
         """
         if table in self._manifests:
             return self._manifests[table]
-        try:
-            rows = self.spark.read.schema(MANIFEST_SCHEMA).json(self._manifest_path(table)).collect()
-        except AnalysisException:
-            return None
-        if not rows:
-            return None
-        self._manifests[table] = rows[0].asDict()
-        return self._manifests[table]
+        entry = latest_entry(self.spark, self._manifest_path(table), MANIFEST_SCHEMA)
+        if entry is not None:
+            self._manifests[table] = entry
+        return entry
 
     def _publish(
-        self, table: str, path: str, rows: int, rejects: int, rejects_path: str | None, kept_keys: int | None = None
+        self,
+        table: str,
+        path: str,
+        rows: int,
+        rejects: int = 0,
+        row_schema: str | None = None,
+        kept_keys: int | None = None,
+        too_long: dict[str, int] | None = None,
     ) -> None:
         new_keys = None if kept_keys is None else rows - kept_keys
-        row = (table, path, rows, rejects, rejects_path or "", self.load_id, kept_keys, new_keys)
-        entry = self.spark.createDataFrame([row], MANIFEST_SCHEMA)
-        entry.coalesce(1).write.mode("overwrite").json(self._manifest_path(table))
-        self._manifests[table] = entry.first().asDict()
+        row = (table, path, rows, rejects, row_schema, self.load_id, kept_keys, new_keys, too_long)
+        self._manifests[table] = add_entry(self.spark, self._manifest_path(table), MANIFEST_SCHEMA, row)
 
     def publish_report(self, name: str, path: str, rows: int) -> None:
         """Publish a report dataset written at ``path`` under the same manifest protocol."""
-        self._publish(f"report_{name}", path, rows, 0, None)
+        self._publish(f"report_{name}", path, rows)
 
     def table(self, name: str) -> DataFrame:
         """A published table."""
         m = self.manifest(name)
         if m is None:
             raise KeyError(f"{name} is not published under {self.target}")
+        if name in FACT_ROWS:
+            return FACT_ROWS[name][0](self._fact_rows(m["path"], m["row_schema"]).where("NOT rejected"))
         return self.spark.read.parquet(m["path"])
 
     def rejects(self, name: str) -> DataFrame:
+        """The rejected rows of a published fact, with their reasons."""
         m = self.manifest(name)
-        if m is None or not m.get("rejects_path"):
+        if m is None or name not in FACT_ROWS:
             raise KeyError(f"{name} has no published rejects under {self.target}")
-        return self.spark.read.parquet(m["rejects_path"])
+        return FACT_ROWS[name][1](self._fact_rows(m["path"], m["row_schema"]).where("rejected"))
+
+    def _fact_rows(self, path: str, row_schema: str) -> DataFrame:
+        return self.spark.read.schema(T.StructType.fromJson(json.loads(row_schema))).parquet(path)
 
     def _fresh(self, kind: str, table: str) -> str:
         return f"{self.target}/{kind}/{table}/run={self.token}"
 
     # ------------------------------------------------------------ steps
 
-    def _write(self, df: DataFrame, path: str) -> int:
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path).count()
-
     def _check_key(self, name: str, df: DataFrame) -> None:
         bad = primary_key_violations(df, PRIMARY_KEYS[name]).limit(1).collect()
         if bad:
@@ -243,16 +253,18 @@ class WarehouseLoad:
         dim.write.mode("errorifexists").parquet(path)
         written = self.spark.read.parquet(path)
         required, limits = DIMENSION_SPECS[name]
-        nulls = column_violations(name, written, required, {}).collect()
+        found = column_violations(name, written, required, limits).collect()
+        nulls = [r.column_name for r in found if r.rule == "null"]
         if nulls:
-            raise IntegrityError(f"{name}: NULL in required columns {[r.column_name for r in nulls]}")
+            raise IntegrityError(f"{name}: NULL in required columns {nulls}")
+        too_long = {r.column_name: r.violations for r in found}
         self._check_key(name, written)
         kept = 0
         if stored is not None:
             kept = with_member(name, written).join(stored.select("_member", key), ["_member", key], "left_semi").count()
             if name not in KEYS_BY_RULE and kept != stored.count():
                 raise IntegrityError(f"{name}: members lost their surrogate keys")
-        self._publish(name, path, written.count(), 0, None, kept)
+        self._publish(name, path, written.count(), kept_keys=kept, too_long=too_long)
 
     def check_sentinels(self) -> None:
         """Each dimension with an unknown member holds it exactly once (one job for all three)."""
@@ -264,59 +276,43 @@ class WarehouseLoad:
         if wrong:
             raise IntegrityError(f"unknown members not exactly once: {wrong}")
 
-    def _load_fact(self, name: str, resolved: DataFrame, fact_rows, reject_rows, fks) -> None:
-        work = self._fresh("_work", name)
-        resolved.write.mode("errorifexists").parquet(work)
-        materialised = self.spark.read.parquet(work)
-        loadable = fact_rows(materialised)
-        self._check_key(name, loadable)
-        report = foreign_key_report(
-            self.spark, [(f"{name}.{fk}", loadable, fk, self.table(dim), dim_key) for fk, dim, dim_key in fks]
-        )
-        broken = [r.constraint_name for r in report.where("orphans > 0").collect()]
-        if broken:
-            raise IntegrityError(f"orphan keys in {broken}")
-        rejects_path = self._fresh("rejects", name)
-        rejected = self._write(reject_rows(materialised), rejects_path)
+    def _load_fact(self, name: str, resolved: DataFrame, keys: dict[str, str]) -> None:
+        """Write a fact once, check the written copy, then publish it; ``keys`` has the dimension of each key column."""
         path = self._fresh("tables", name)
-        rows = self._write(loadable, path)
-        self._publish(name, path, rows, rejected, rejects_path)
+        resolved = resolved.withColumn("rejected", F.col("reason").isNotNull())
+        resolved.write.mode("errorifexists").partitionBy("rejected").parquet(path)
+        row_schema = resolved.schema.json()
+        written = self._fact_rows(path, row_schema)
+        loadable = FACT_ROWS[name][0](written.where("NOT rejected"))
+        self._check_key(name, loadable)
+        counts = count_orphans(loadable, [(key, self.table(dim), key) for key, dim in keys.items()]).first().asDict()
+        rows = counts.pop("rows")
+        if any(counts.values()):
+            raise IntegrityError(f"{name}: orphan keys in {[key for key, n in counts.items() if n]}")
+        self._publish(name, path, rows, written.where("rejected").count(), row_schema)
 
     def load_fact_stock(self) -> None:
         resolved = facts.resolve_stock(
             stock.daily_stock(self.staging.stock_moves), self.table("dim_date"), self.table("dim_product")
         )
-        fks = [("date_key", "dim_date", "date_key"), ("product_key", "dim_product", "product_key")]
-        self._load_fact("fact_stock", resolved, facts.stock_fact_rows, facts.stock_reject_rows, fks)
+        self._load_fact("fact_stock", resolved, {"date_key": "dim_date", "product_key": "dim_product"})
 
     def load_fact_sales(self) -> None:
         resolved = facts.resolve_sales(
             sales.processed_sales(self.staging, view_name=None),
             *[self.table(d) for d in DIMENSIONS],
         )
-        fks = [
-            ("date_key", "dim_date", "date_key"),
-            ("product_key", "dim_product", "product_key"),
-            ("customer_key", "dim_customer", "customer_key"),
-            ("employee_key", "dim_employee", "employee_key"),
-            ("geography_key", "dim_geography", "geography_key"),
-            ("branch_key", "dim_branch", "branch_key"),
-        ]
-        self._load_fact("fact_sales", resolved, facts.sales_fact_rows, facts.sales_reject_rows, fks)
+        self._load_fact("fact_sales", resolved, {PRIMARY_KEYS[dim][0]: dim for dim in DIMENSIONS})
 
     # ------------------------------------------------------------ run
 
     def _begin(self, resume: bool) -> None:
         """Note a new load under the target, or take up the one noted there."""
         path = f"{self.target}/_published/_load"
-        if resume:
-            try:
-                self.load_id = self.spark.read.schema("load_id string").json(path).first()["load_id"]
-                return
-            except (AnalysisException, TypeError):  # no load was ever begun here
-                pass
-        self.load_id = self.token
-        self.spark.createDataFrame([(self.load_id,)], "load_id string").coalesce(1).write.mode("overwrite").json(path)
+        begun = latest_entry(self.spark, path, "load_id string") if resume else None
+        self.load_id = begun["load_id"] if begun else self.token
+        if not begun:
+            add_entry(self.spark, path, "load_id string", (self.load_id,))
 
     def _loaded(self, table: str) -> bool:
         entry = self.manifest(table)
@@ -353,21 +349,15 @@ class WarehouseLoad:
         (``kept_keys``) and how many are new (``new_keys``); both are NULL for facts.
         """
         counts = ["written_rows", "rejected_rows", *(["kept_keys", "new_keys"] if with_keys else [])]
-        parts = []
-        for i, name in enumerate(TABLES):
-            try:
-                m = self.spark.read.schema(MANIFEST_SCHEMA).json(self._manifest_path(name))
-            except AnalysisException:
-                continue
-            parts.append(
-                m.select(F.lit(i).alias("_order"), "table_name", *counts)
-            )
-        if not parts:
-            return self.spark.createDataFrame([], ", ".join(["table_name string", *(f"{c} bigint" for c in counts)]))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.orderBy("_order").drop("_order")
+        published = [m for m in map(self.manifest, TABLES) if m]
+        rows = [(m["table_name"], *[m[c] for c in counts]) for m in published]
+        return self.spark.createDataFrame(rows, ", ".join(["table_name string", *(f"{c} bigint" for c in counts)])).coalesce(1)
+
+    def too_long_values(self) -> DataFrame:
+        """Values over the declared length in the published dimensions: ``table_name, column_name, violations``."""
+        published = [m for m in map(self.manifest, DIMENSIONS) if m]
+        rows = [(m["table_name"], column, n) for m in published for column, n in (m["too_long"] or {}).items()]
+        return self.spark.createDataFrame(rows, "table_name string, column_name string, violations bigint")
 
 
 def load_warehouse(spark: SparkSession, staging: Staging, target: str, **options) -> DataFrame:

@@ -9,12 +9,16 @@ Nothing is lost or read twice, whatever the key distribution.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellarstar.sources.tables import conform
 
+READS = 8  # ranges that a source table is read in
+
 
 def key_range_predicates(column: str, lower: int, upper: int, parts: int) -> list[str]:
     """SQL predicates splitting ``column`` into ``parts`` ranges that cover every row once."""
@@ -47,12 +51,16 @@ def read_jdbc_ranges(
     return conform(df, schema)
 
 
-def split_by_key_ranges(df: DataFrame, key: str, parts: int) -> DataFrame:
-    """Spread a source over ``parts`` tasks by ranges of ``key`` (NULL keys in the first).
+def read_key_ranges(source: DataFrame, key: str, parts: int = READS) -> DataFrame:
+    """``source`` as one filtered read for each range of ``key``, without a shuffle.
 
-    The equivalent of a ranged extract for sources Spark reads directly.
+    The filters reach the source, which serves the ranges side by side; rows with a
+    NULL key come with the first range.
     """
-    return df.repartitionByRange(parts, F.col(key).asc_nulls_first())
+    lower, upper = source.agg(F.min(key), F.max(key)).first()
+    if lower is None:
+        return source
+    return reduce(DataFrame.union, [source.where(p) for p in key_range_predicates(key, lower, upper, parts)])
 
 
 def extract_summary(name: str, staged: DataFrame, key: str) -> DataFrame:
