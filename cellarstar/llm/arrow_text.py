@@ -6,6 +6,7 @@ task handles text at numpy speed and never holds more than a slice.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -25,6 +26,17 @@ _powers = np.ones(1, np.uint64)
 _inverse_powers = np.ones(1, np.uint64)
 
 
+def return_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Python workers outlive their tasks, and what they keep adds up over the stages of a job.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = SLICE_BYTES, max_rows: int = 1 << 20
 ) -> Iterator[pa.RecordBatch]:
@@ -44,6 +56,8 @@ def text_slices(
             stop = min(max(int(np.searchsorted(ends, done + max_bytes, "right")), row + 1), row + max_rows)
             yield batch.slice(row, stop - row)
             row, done = stop, int(ends[stop - 1])
+        del batch, text, ends
+    return_memory()
 
 
 def text_bytes(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarstar.llm.arrow_text import gather_ranges, list_array, text_bytes, text_slices
+from cellarstar.llm.arrow_text import gather_ranges, list_array, return_memory, text_bytes, text_slices
 from cellarstar.llm.word_encoder import MEMORY, Codes, counts_of_parts, cut_texts, parts_of_pieces
 
 # How the rank files' tokenizers split a text into words.
@@ -136,6 +136,8 @@ def encode_words(ranks_path: str):
                 sizes = np.fromiter(map(len, ids), NUMBER, len(ids))
                 flat = np.fromiter((i for found in ids for i in found), NUMBER, int(sizes.sum()))
                 yield pa.RecordBatch.from_pydict({"chunk": [chunk], "numbers": [numbers], "sizes": [pack(sizes)], "ids": [pack(flat)]})
+        known.clear()
+        return_memory()
 
     return run
 
