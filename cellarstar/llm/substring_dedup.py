@@ -74,19 +74,20 @@ def symbols_in_texts(words: Words) -> tuple[Symbols, np.ndarray, np.ndarray, np.
 
 
 def name_symbols(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each distinct symbol of each document: ``name``, ``doc_id`` and ``place`` (its number in the document).
+    """Each distinct symbol of each document: ``name``, ``doc_id``, ``version`` and ``place`` (its number in the document).
 
     Names are cut to 48 bits.  If two symbols share one by chance, more windows are compared than need be.
     """
     for part in text_slices(batches, "text"):
         part = part.filter(part.column(0).is_valid())
-        symbols, first, _, _ = symbols_in_texts(words_of(part.column(1)))
+        symbols, first, _, _ = symbols_in_texts(words_of(part.column(2)))
         first = np.sort(first)  # rows of one document side by side take less room
         text = symbols.text[first]
         place = first - np.searchsorted(symbols.text, np.arange(part.num_rows))[text]
+        name, doc_id, version = symbols.name[first] >> np.uint64(16), *(part.column(c).take(pa.array(text)) for c in (0, 1))
         yield pa.RecordBatch.from_arrays(
-            [pa.array((symbols.name[first] >> np.uint64(16)).view(np.int64)), part.column(0).take(pa.array(text)), pa.array(place.astype(np.int32))],
-            ["name", "doc_id", "place"],
+            [pa.array(name.view(np.int64)), doc_id, version, pa.array(place.astype(np.int32))],
+            ["name", "doc_id", "version", "place"],
         )
 
 
@@ -112,23 +113,24 @@ def window_rows(size: int):
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
-            part = part.filter(pc.and_not(part.column(0).is_valid(), part.column(3).fill_null(False)))
+            part = part.filter(pc.and_not(part.column(0).is_valid(), part.column(4).fill_null(False)))
             if not part.num_rows:
                 continue
-            words = words_of(part.column(1))
-            at = open_windows(words, part.column(2), size)
+            words = words_of(part.column(2))
+            at = open_windows(words, part.column(3), size)
             text = words.text[at]
-            doc_id, start = part.column(0).take(pa.array(text)), at - words.first[text]
+            doc_id, version = (part.column(c).take(pa.array(text)) for c in (0, 1))
+            start = at - words.first[text]
             key = range_hashes(words.hashes, at, at + size)
             check = (range_hashes(scramble(words.hashes ^ _RIGHT), at, at + size) >> np.uint64(48)).astype(np.int32)
             # Of equal windows in this slice only the earliest must be compared with the rest of the corpus.
-            order = np.lexsort((start, doc_id.to_numpy(), check, key))
+            order = np.lexsort((start, version.to_numpy(), doc_id.to_numpy(), check, key))
             later = order[1:][(key[order[1:]] == key[order[:-1]]) & (check[order[1:]] == check[order[:-1]])]
             key[later] = scramble(doc_id.to_numpy()[later].astype(np.uint64) * _LEFT + start[later].astype(np.uint64))
             check[later] = REPEATED
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), pa.array(check), doc_id, pa.array(start.astype(np.int32))],
-                ["key", "check", "doc_id", "start"],
+                [pa.array(key.view(np.int64)), pa.array(check), doc_id, version, pa.array(start.astype(np.int32))],
+                ["key", "check", "doc_id", "version", "start"],
             )
 
     return run
@@ -177,36 +179,44 @@ def remove_repeated_passages(
     of the columns named in ``keep``.
 
     Null texts count as empty.  Rows without an id are returned whole and take no
-    part.  Rows that repeat an id and text count as one document.  Other columns
-    are ignored; an empty table gives an empty result.
+    part.  Rows that repeat an id and text count as one document and all keep the
+    same words.  Different texts of one id are documents of their own, in an order
+    that depends on the texts alone.  Other columns are ignored; an empty table gives
+    an empty result.
     """
     rest = F.struct(*[F.col(f"`{name}`") for name in keep] or [F.lit(True).alias("none")])
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), rest.alias("rest"))
 
+    # Where ids repeat, a hash of the text tells an id's texts apart; else the id is enough.
+    unique = texts.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").isEmpty()
+    texts = texts.withColumn("version", F.lit(0).cast("long") if unique else F.xxhash64("text"))
+    document = ["doc_id"] if unique else ["doc_id", "version"]
+    once = texts if unique else texts.select(*document, "text").dropDuplicates(document)
+
     # The largest symbol is the whole text: copies of a document are settled by one small aggregation.
-    whole = texts.filter("doc_id IS NOT NULL").select("doc_id", F.md5("text").alias("whole"))
+    whole = texts.filter("doc_id IS NOT NULL").select(*document, F.md5("text").alias("whole"))
     originals = whole.groupBy("whole").agg(F.min("doc_id").alias("original"))
-    copies = whole.join(originals, "whole").filter("doc_id > original").select("doc_id", F.lit(True).alias("copy")).distinct()
+    copies = whole.join(originals, "whole").filter("doc_id > original").select(*document, F.lit(True).alias("copy")).distinct()
 
-    # All joins take ``texts`` unfiltered, so its one shuffle serves them all.
-    originals_only = texts.join(copies, "doc_id", "left_anti").select("doc_id", "text")
-    symbols = originals_only.mapInArrow(name_symbols, "name long, doc_id long, place int")
+    # All joins take ``texts`` unfiltered, so its one shuffle serves them all if ids are unique.
+    originals_only = once.join(copies, document, "left_anti").select("doc_id", "version", "text")
+    symbols = originals_only.mapInArrow(name_symbols, "name long, doc_id long, version long, place int")
     shared = (
         symbols.withColumn("n", F.count("*").over(Window.partitionBy("name")))
         .filter("n > 1")
-        .groupBy("doc_id")
+        .groupBy(document)
         .agg(F.collect_list("place").alias("places"))
     )
-    marked = texts.join(shared.join(copies, "doc_id", "full"), "doc_id", "left").select("doc_id", "text", "places", "copy")
-    windows = marked.mapInArrow(window_rows(window), "key long, check int, doc_id long, start int")
-    order = Window.partitionBy("key", "check").orderBy("doc_id", "start")
+    marked = once.join(shared.join(copies, document, "full"), document, "left").select("doc_id", "version", "text", "places", "copy")
+    windows = marked.mapInArrow(window_rows(window), "key long, check int, doc_id long, version long, start int")
+    order = Window.partitionBy("key", "check").orderBy(*document, "start")
     repeats = (
         windows.withColumn("nth", F.row_number().over(order))
         .filter((F.col("nth") > 1) | (F.col("check") == REPEATED))
-        .groupBy("doc_id")
+        .groupBy(document)
         .agg(F.collect_list("start").alias("starts"))
     )
-    cuts = texts.join(repeats.join(copies, "doc_id", "full"), "doc_id", "left").select("doc_id", "text", "starts", "copy", "rest")
+    cuts = texts.join(repeats.join(copies, document, "full"), document, "left").select("doc_id", "text", "starts", "copy", "rest")
     kind = texts.schema["rest"].dataType
     return cuts.mapInArrow(cut_windows(window), StructType.fromDDL("doc_id long, text string, n_words long, n_removed long").add("rest", kind))
 

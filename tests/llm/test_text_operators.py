@@ -87,6 +87,15 @@ def test_documents_of_copies_only_go(docs, no_docs, odd_ids):
     assert drop_repeated_passages(odd_ids).count() == 4
 
 
+def test_repeated_ids_keep_one_copy_and_their_own_words(spark):
+    """Texts are made up.  A repeated row stays whole; a cut in one text of an id leaves its other text alone."""
+    one, two, three, four = (" ".join(f"{name}{i}" for i in range(30)) for name in "abcd")
+    rows = [(1, one), (1, one), (2, two), (2, f"{three} {one}"), (3, four), (3, two), (4, four), (None, one), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = sorted((r["doc_id"] or 0, r["n_words"], r["text"].strip()) for r in remove_repeated_passages(docs).collect())
+    assert found == sorted([(0, 30, one)] * 2 + [(1, 30, one)] * 2 + [(2, 30, two), (2, 60, three), (3, 30, four), (3, 30, ""), (4, 30, "")])
+
+
 def test_contamination_matches_a_scan(spark, docs, texts, no_docs):
     words = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     low = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
