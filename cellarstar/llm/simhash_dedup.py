@@ -173,11 +173,16 @@ def simhash_components(
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
     """Keep one document of each SimHash group: the one with the smallest ``doc_id``.
 
-    Rows that repeat a ``doc_id`` count as copies of that document.  Rows without
-    an id cannot be told apart and are left out unless no row of their group has one;
-    then one of them stays.
+    Rows without an id come last, and a hash of the text decides between texts of the
+    same id.  Rows that repeat an id and text count as one document.
     """
-    groups = simhash_components(docs, shingle, radius)
-    keep = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    kept = docs.join(keep.withColumnRenamed("doc_id", "_keep"), F.col("doc_id").eqNullSafe(F.col("_keep")), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    text = F.xxhash64("text")
+    # A text belongs to one group whatever its ids, so groups are made and named by text hashes.
+    groups = simhash_components(docs.select(text.alias("doc_id"), "text"), shingle, radius)
+    names = groups.select(F.col("doc_id").alias("_text"), F.col("component_id").alias("_group")).distinct()
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("_id"), F.col("_text")))
+    firsts = docs.select("doc_id", text.alias("_text")).groupBy("_text").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id"))["doc_id"].alias("doc_id"))
+    keep = firsts.join(names, "_text").groupBy("_group").agg(smallest.alias("first")).select("first._id", F.col("first._text").alias("_keep"))
+    rows = docs.withColumn("_text", text)
+    kept = rows.join(keep, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_keep")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "_text"]).drop("_text")

@@ -54,6 +54,14 @@ def test_one_near_duplicate_stays(docs, no_docs, odd_ids):
     assert drop_near_duplicates(odd_ids).filter("doc_id = 7").count() == 1
 
 
+def test_every_near_duplicate_group_keeps_one(spark):
+    """Texts are made up: five unlike ones, whose ids are null or shared, and a copy."""
+    a, b, c, d, e = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcde")
+    rows = [(None, a), (None, b), (None, b), (1, c), (1, d), (1, d), (2, d), (None, d), (3, c), (None, e), (4, e)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r["text"], r["doc_id"]) for r in kept.collect()) == [(a, None), (b, None), (c, 1), (d, 1), (e, 4)]
+
+
 def earlier_windows(texts: list[str | None], size: int) -> list[tuple[list[bytes], np.ndarray]]:
     seen, result = set(), []
     for text in texts:
