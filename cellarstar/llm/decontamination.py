@@ -101,7 +101,7 @@ def find_contamination(
 
     Null and empty texts have no words and no hits.  Ids may be null or repeat:
     each row is judged by itself.  Items of the same text are all reported; items
-    without words never occur.  Other columns are ignored, and an empty table on
+    without words never occur; one without an id gives hits but is not listed.  Other columns are ignored, and an empty table on
     either side gives no hits.
     """
     windows = benchmark_windows(items.select(F.col("item_id").cast("string").alias("item_id"), "text"), window)
@@ -113,9 +113,9 @@ def find_contamination(
     found = [possible_windows(F.col("words"), F.col("n_words"), size, seed_bits(windows, size)) for size in sizes]
     possible = rows.select("row", "doc_id", "n_words", F.concat(nothing, *found).alias("found"))
     each = possible.select("row", "doc_id", "n_words", F.explode_outer("found").alias("w")).select("row", "doc_id", "n_words", "w.*")
-    places = F.when(F.col("item_id").isNotNull(), F.sequence("start", F.col("start") + F.col("size") - 1))
+    places = F.when(F.col("known"), F.sequence("start", F.col("start") + F.col("size") - 1))
     return (
-        each.join(windows, ["size", "gram"], "left")
+        each.join(windows.withColumn("known", F.lit(True)), ["size", "gram"], "left")
         .groupBy("row")
         .agg(
             F.first("doc_id").alias("doc_id"),

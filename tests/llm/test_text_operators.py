@@ -138,6 +138,14 @@ def test_decontamination_removes_documents_or_words(spark):
     assert sorted(map(str, left)) == ["-> Before, After.", "None", "clean text"]
 
 
+def test_items_without_an_id_count(spark):
+    text = "one two three four five six seven eight nine ten"
+    docs, items = spark.createDataFrame([(1, text)], "doc_id long, text string"), spark.createDataFrame([(None, text)], "item_id long, text string")
+    found = find_contamination(docs, items).first()
+    assert (found["hits"], found["items"]) == (list(range(10)), [])
+    assert decontaminate(docs, items).count() == 0
+
+
 def test_longest_url_rule_wins(spark):
     rules = [
         UrlRule("allow", "com", "/"),
