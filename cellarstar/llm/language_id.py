@@ -128,9 +128,9 @@ def identify_language(
             if len(languages):
                 cosine = unit_vectors(counts, weights) @ centroids.T
                 best, score = cosine.argmax(axis=1), np.clip(cosine.max(axis=1), 0, 1)
-            # Few texts are this poor in trigrams; only they can lack letters.
-            for i in np.flatnonzero(score < 0.05):
-                if not any(map(str.isalpha, part.column(1)[int(i)].as_py())):
+            # Other characters than letters form trigrams too, so the cosine does not tell; the first letter ends the search.
+            for i, text in enumerate(part.column(1).to_pylist()):
+                if not any(map(str.isalpha, text)):
                     best[i], score[i] = len(languages), 0
             best[score < min_similarity] = len(languages)
             yield pa.RecordBatch.from_arrays(
