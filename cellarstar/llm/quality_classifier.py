@@ -20,7 +20,6 @@ from cellarstar.llm.arrow_text import sums_by_text, text_slices, words_of
 from cellarstar.llm.sampling import labelled_sample
 
 PASSAGE = 50  # words
-FIT_PASSAGES = 60  # passages of one document that are used to learn, at most
 HIDDEN, GATE = 24, 12
 
 # Kinds of characters; pairs of neighbouring kinds show a text's form whatever its language.
@@ -131,16 +130,14 @@ def learn(x: np.ndarray, counts: np.ndarray, label: np.ndarray, epochs: int = 25
 def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", sample: int = 6000) -> QualityModel:
     """Learn from about ``sample`` labelled documents (``labels``: ``doc_id`` and ``label``, 0 or 1).
 
-    Of a long document, at most ``FIT_PASSAGES`` evenly spread passages are used.
-    Without labels, every document scores one half.
+    All their passages are used, since any of them may have earned the label.  Without labels,
+    every document scores one half.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
             x, counts = passage_features(part.column(1))
-            ends, rows = np.cumsum(counts), []
-            for end, n in zip(ends.tolist(), counts.tolist()):
-                rows.append(x[end - n + np.unique(np.linspace(0, n - 1, min(n, FIT_PASSAGES)).astype(np.int64))].tobytes())
+            rows = [passages.tobytes() for passages in np.split(x, np.cumsum(counts)[:-1])]
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(rows, pa.binary())], ["doc_id", "label", "passages"])
 
     drawn = labelled_sample(docs, labels, label, sample).select(F.col("doc_id").cast("long"), "text", F.col("label").cast("double"))
