@@ -9,7 +9,7 @@ wherever they stand, except near their borders.
 A passage that repeats therefore shares all its interior symbols with its other
 copies.  One shuffle of symbol names finds those that occur once: no window
 around such a symbol can repeat, which settles most of the corpus.  The windows
-that are left are compared word for word by an 80-bit key in a second shuffle.
+that are left are compared by an 80-bit hash of their words in a second shuffle.
 """
 
 from __future__ import annotations
