@@ -17,6 +17,7 @@ from cellarstar.llm.language_id import fit_languages, identify_language
 from cellarstar.llm.quality_classifier import fit_quality, score_quality
 from cellarstar.llm.quality_rules import STATISTICS, apply_quality_rules, fit_quality_rules
 from cellarstar.llm.simhash_dedup import simhash_components
+from cellarstar.llm.source_mix import mix_sources
 from cellarstar.llm.substring_dedup import remove_repeated_passages
 from cellarstar.llm.token_counts import count_section_tokens
 from cellarstar.llm.token_files import read_token_files, write_token_files
@@ -121,3 +122,10 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document a mix takes in which the sources weigh 5, 2 and 1 in turn."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    mix = mix_sources(docs, F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), weights=(5, 2, 1))
+    return mix.select("doc_id", "size", "source_size", "target", "taken")
