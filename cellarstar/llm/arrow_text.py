@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 # Words are separated by the ASCII white space characters 0x20 and 0x09 to 0x0D.
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -42,7 +42,8 @@ def text_slices(
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches so that ``column`` holds at most ``max_bytes`` per slice (one row at least).
 
-    Null texts become empty texts.
+    Null texts become empty texts.  Helpers that look at every byte need up to 70 times the
+    size of a slice, so a text of 50 MB takes a worker some 3 GB.
     """
     for batch in batches:
         if not batch.num_rows:
@@ -88,14 +89,16 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of an odd base and of its inverse, modulo 2**64."""
     global _powers, _inverse_powers
-    if len(_powers) < n:
-        size = max(n, SLICE_BYTES + 1)
-        factors = np.full(size, _BASE & (2**64 - 1), np.uint64)
-        factors[0] = 1
-        _powers = np.multiply.accumulate(factors)
-        factors[1:] = pow(_BASE, -1, 2**64)
-        _inverse_powers = np.multiply.accumulate(factors)
-    return _powers[:n], _inverse_powers[:n]
+    if len(_powers) >= n:
+        return _powers[:n], _inverse_powers[:n]
+    factors = np.full(max(n, SLICE_BYTES + 1), _BASE & (2**64 - 1), np.uint64)
+    factors[0] = 1
+    up = np.multiply.accumulate(factors)
+    factors[1:] = pow(_BASE, -1, 2**64)
+    down = np.multiply.accumulate(factors)
+    if n <= SLICE_BYTES + 1:  # a worker keeps no table for a text longer than a slice
+        _powers, _inverse_powers = up, down
+    return up[:n], down[:n]
 
 
 def scramble(x: np.ndarray) -> np.ndarray:

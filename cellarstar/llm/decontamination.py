@@ -131,16 +131,20 @@ def decontaminate(docs: DataFrame, items: DataFrame, window: int = 10, remove: s
     """``docs`` without the documents (``remove="documents"``) or words (``"spans"``) that evaluation items share.
 
     A cut word takes the punctuation and white space after it along.  The verdict
-    depends on the text alone, so rows with null or repeated ids are treated right.
+    depends on the text alone, so rows with null or repeated ids are treated right.  Other
+    columns are kept, whatever their names.
     """
     key = F.md5("text")
     hit = find_contamination(docs.select(key.alias("doc_id"), "text"), items, window).filter("size(hits) > 0")
     hit = hit.groupBy(F.col("doc_id").alias("_key")).agg(F.first("hits").alias("_hits"))
+    rows = docs.select(key.alias("_text_key"), F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"))
     if remove == "documents":
-        return docs.withColumn("_text_key", key).join(hit, F.col("_text_key") == F.col("_key"), "left_anti").drop("_text_key")
+        return rows.join(hit, F.col("_text_key") == F.col("_key"), "left_anti").select("row.*")
     inside = SEPARATORS[1:-2]
-    pieces = F.split("text", f"(?<=[{inside}])(?=[^{inside}])")
-    lead = F.col("text").rlike(f"^[{inside}]").cast("int")
+    text = F.col("row.text")
+    pieces = F.split(text, f"(?<=[{inside}])(?=[^{inside}])")
+    lead = text.rlike(f"^[{inside}]").cast("int")
     kept = F.array_join(F.filter(pieces, lambda _, i: ~F.array_contains("_hits", i - lead)), "")
-    joined = docs.withColumn("_text_key", key).join(hit, F.col("_text_key") == F.col("_key"), "left")
-    return joined.withColumn("text", F.when(F.col("_hits").isNull(), F.col("text")).otherwise(kept)).select(*docs.columns)
+    joined = rows.join(hit, F.col("_text_key") == F.col("_key"), "left")
+    cut = F.when(F.col("_hits").isNull(), text).otherwise(kept)
+    return joined.select(*[cut.alias(name) if name == "text" else F.col(f"row.`{name}`") for name in docs.columns])

@@ -174,7 +174,8 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) ->
     """Keep one document of each SimHash group: the one with the smallest ``doc_id``.
 
     Rows without an id come last, and a hash of the text decides between texts of the
-    same id.  Rows that repeat an id and text count as one document.
+    same id.  Rows that repeat an id and text count as one document.  Other columns are
+    kept, whatever their names.
     """
     text = F.xxhash64("text")
     # A text belongs to one group whatever its ids, so groups are made and named by text hashes.
@@ -183,6 +184,6 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) ->
     smallest = F.min(F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("_id"), F.col("_text")))
     firsts = docs.select("doc_id", text.alias("_text")).groupBy("_text").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id"))["doc_id"].alias("doc_id"))
     keep = firsts.join(names, "_text").groupBy("_group").agg(smallest.alias("first")).select("first._id", F.col("first._text").alias("_keep"))
-    rows = docs.withColumn("_text", text)
+    rows = docs.select("doc_id", text.alias("_text"), F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"))
     kept = rows.join(keep, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_keep")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "_text"]).drop("_text")
+    return kept.dropDuplicates(["doc_id", "_text"]).select("row.*")

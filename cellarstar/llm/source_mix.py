@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellarstar.session import work_dir
+
 MOST_COPIES = 3
 EXACT_WORDS = 1 << 16  # the last stretch of a budget, which is filled exactly if it can be
 RANKED_ROWS = 50_000  # documents of one source and length that are put in order together
@@ -129,6 +131,9 @@ def mix_sources(
     rows = docs.select(
         F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), F.coalesce(size, F.lit(0)).cast("long").alias("size"), order.alias("order")
     )
+    path = work_dir(docs.sparkSession, "source-mix")
+    rows.write.parquet(path)  # a few bytes for each document, so that its text is read once
+    rows = docs.sparkSession.read.parquet(path)
     lengths = rows.groupBy("source", "size").agg(F.count("*").alias("n"))
     targets = source_targets(lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size")), weights)
     targets = targets.withColumn("passes", F.floor(F.try_divide("target", "source_size")).cast("long")).fillna(0, ["passes"])

@@ -9,7 +9,8 @@ wherever they stand, except near their borders.
 A passage that repeats therefore shares all its interior symbols with its other
 copies.  One shuffle of symbol names finds those that occur once: no window
 around such a symbol can repeat, which settles most of the corpus.  The windows
-that are left are compared by an 80-bit hash of their words in a second shuffle.
+that are left are compared by an 80-bit hash of their words in a second shuffle.  Symbols
+that very many documents have are known to repeat and need not meet in one task.
 """
 
 from __future__ import annotations
@@ -27,7 +28,10 @@ from pyspark.sql.types import StructType
 from cellarstar.llm.arrow_text import Words, covered, range_hashes, scramble, text_slices, words_of
 
 ROUNDS = 5
+COMPARED_BYTES = 4 << 20  # text whose equal windows are reduced to the earliest before the shuffle
+SAMPLED_DOCUMENTS, COMMON_SHARE = 4000, 100
 REPEATED = -1  # in place of a window's check: it is known to start earlier, and its key is its own
+SYMBOLS = "name long, doc_id long, version long, place int"
 _LEFT = np.uint64(0x9E3779B97F4A7C15)
 _RIGHT = np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -73,22 +77,37 @@ def symbols_in_texts(words: Words) -> tuple[Symbols, np.ndarray, np.ndarray, np.
     return symbols, *np.unique(key, return_index=True, return_inverse=True, return_counts=True)[1:]
 
 
-def name_symbols(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def name_symbols(common: Sequence[int] = ()):
     """Each distinct symbol of each document: ``name``, ``doc_id``, ``version`` and ``place`` (its number in the document).
 
     Names are cut to 48 bits.  If two symbols share one by chance, more windows are compared than need be.
+    Symbols in ``common`` get negative names that follow from the document, so their rows spread over all tasks.
     """
-    for part in text_slices(batches, "text"):
-        part = part.filter(part.column(0).is_valid())
-        symbols, first, _, _ = symbols_in_texts(words_of(part.column(2)))
-        first = np.sort(first)  # rows of one document side by side take less room
-        text = symbols.text[first]
-        place = first - np.searchsorted(symbols.text, np.arange(part.num_rows))[text]
-        name, doc_id, version = symbols.name[first] >> np.uint64(16), *(part.column(c).take(pa.array(text)) for c in (0, 1))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(name.view(np.int64)), doc_id, version, pa.array(place.astype(np.int32))],
-            ["name", "doc_id", "version", "place"],
-        )
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "text"):
+            part = part.filter(part.column(0).is_valid())
+            symbols, first, _, _ = symbols_in_texts(words_of(part.column(2)))
+            first = np.sort(first)  # rows of one document side by side take less room
+            text = symbols.text[first]
+            place = first - np.searchsorted(symbols.text, np.arange(part.num_rows))[text]
+            name, doc_id, version = symbols.name[first] >> np.uint64(16), *(part.column(c).take(pa.array(text)) for c in (0, 1))
+            name = name.view(np.int64)
+            name = np.where(np.isin(name, common), -1 - (doc_id.to_numpy() & 0xFFFF), name)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(name), doc_id, version, pa.array(place.astype(np.int32))], ["name", "doc_id", "version", "place"]
+            )
+
+    return run
+
+
+def common_symbols(texts: DataFrame) -> list[int]:
+    """Symbols that a hundredth or more of some 4,000 documents have, and two at least."""
+    total = texts.count()
+    drawn = texts.select("doc_id", "version", "text").sample(min(1.0, SAMPLED_DOCUMENTS / max(total, 1)), seed=1)
+    names = drawn.mapInArrow(name_symbols(), SYMBOLS).groupBy("name").agg(F.count_distinct("doc_id", "version").alias("n"))
+    least = max(2, min(total, SAMPLED_DOCUMENTS) // COMMON_SHARE)
+    return sorted(row["name"] for row in names.filter(F.col("n") >= least).collect())  # a few thousand at most
 
 
 def open_windows(words: Words, places: pa.ListArray, size: int) -> np.ndarray:
@@ -108,10 +127,22 @@ def open_windows(words: Words, places: pa.ListArray, size: int) -> np.ndarray:
     return np.flatnonzero(whole & ~settled)
 
 
+def earliest_windows(rows: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    """Windows as rows; of equal ones only the earliest must be compared with the rest of the corpus."""
+    key, check, doc_id, version, start = (np.concatenate(column) for column in zip(*rows))
+    order = np.lexsort((start, version, doc_id, check, key))
+    later = order[1:][(key[order[1:]] == key[order[:-1]]) & (check[order[1:]] == check[order[:-1]])]
+    key[later] = scramble(doc_id[later].astype(np.uint64) * _LEFT + start[later].astype(np.uint64))
+    check[later] = REPEATED
+    columns = [key.view(np.int64), check, doc_id, version, start.astype(np.int32)]
+    return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["key", "check", "doc_id", "version", "start"])
+
+
 def window_rows(size: int):
     """Keys and places of the windows that may repeat, from documents with the places of their shared symbols."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, held = [], 0
         for part in text_slices(batches, "text"):
             part = part.filter(pc.and_not(part.column(0).is_valid(), part.column(4).fill_null(False)))
             if not part.num_rows:
@@ -119,19 +150,15 @@ def window_rows(size: int):
             words = words_of(part.column(2))
             at = open_windows(words, part.column(3), size)
             text = words.text[at]
-            doc_id, version = (part.column(c).take(pa.array(text)) for c in (0, 1))
-            start = at - words.first[text]
-            key = range_hashes(words.hashes, at, at + size)
+            doc_id, version = (part.column(c).to_numpy()[text] for c in (0, 1))
             check = (range_hashes(scramble(words.hashes ^ _RIGHT), at, at + size) >> np.uint64(48)).astype(np.int32)
-            # Of equal windows in this slice only the earliest must be compared with the rest of the corpus.
-            order = np.lexsort((start, version.to_numpy(), doc_id.to_numpy(), check, key))
-            later = order[1:][(key[order[1:]] == key[order[:-1]]) & (check[order[1:]] == check[order[:-1]])]
-            key[later] = scramble(doc_id.to_numpy()[later].astype(np.uint64) * _LEFT + start[later].astype(np.uint64))
-            check[later] = REPEATED
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), pa.array(check), doc_id, version, pa.array(start.astype(np.int32))],
-                ["key", "check", "doc_id", "version", "start"],
-            )
+            rows.append((range_hashes(words.hashes, at, at + size), check, doc_id, version, at - words.first[text]))
+            held += len(words.data)
+            if held >= COMPARED_BYTES:
+                yield earliest_windows(rows)
+                rows, held = [], 0
+        if rows:
+            yield earliest_windows(rows)
 
     return run
 
@@ -200,10 +227,10 @@ def remove_repeated_passages(
 
     # All joins take ``texts`` unfiltered, so its one shuffle serves them all if ids are unique.
     originals_only = once.join(copies, document, "left_anti").select("doc_id", "version", "text")
-    symbols = originals_only.mapInArrow(name_symbols, "name long, doc_id long, version long, place int")
+    symbols = originals_only.mapInArrow(name_symbols(common_symbols(once)), SYMBOLS)
     shared = (
         symbols.withColumn("n", F.count("*").over(Window.partitionBy("name")))
-        .filter("n > 1")
+        .filter("n > 1 OR name < 0")
         .groupBy(document)
         .agg(F.collect_list("place").alias("places"))
     )
@@ -228,4 +255,4 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     rows without an id stay as they are.
     """
     cut = remove_repeated_passages(docs, window, keep=[name for name in docs.columns if name != "text"])
-    return cut.filter("n_removed = 0 OR n_removed < n_words").select("text", "rest.*").select(*docs.columns)
+    return cut.filter("n_removed = 0 OR n_removed < n_words").select("text", "rest.*").select(*[f"`{name}`" for name in docs.columns])

@@ -163,4 +163,6 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     # One row for each file, so a single ordered window is cheap.
     before = F.sum("n_ids").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     placed = files.select("file", F.coalesce(before, F.lit(0)).alias("start"))
-    return placed.repartition(F.col("file")).mapInArrow(run, "doc_id long, start long, ids binary")
+    # Files are few and long: adaptive execution would put them all into one task.  With more
+    # partitions than files, few of them share one.
+    return placed.repartition(2 * files.count() + 1, "file").mapInArrow(run, "doc_id long, start long, ids binary")

@@ -27,7 +27,7 @@ from cellarstar.llm.word_encoder import MEMORY, Codes, counts_of_parts, cut_text
 
 # How the rank files' tokenizers split a text into words.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CHUNK_BYTES = 32 << 20
+CHUNK_BYTES = 16 << 20
 PIECE = 1 << 19  # words put in order at once
 NUMBER = np.dtype("<i4")
 
