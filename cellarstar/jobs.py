@@ -118,8 +118,15 @@ def monthly_stock_flow(spark, staging_root):
 # ---------------------------------------------------------------- calendar and dimensions
 
 
+def load_dimension(spark, staging, name):
+    """Write one dimension with its declared columns, report over-long values, and return it as published."""
+    load = warehouse.WarehouseLoad(spark, staging, work_dir(spark, name))
+    load.load_dimension(name)
+    return load.table(name)
+
+
 def dim_date(spark, staging_root):
-    return calendar.dim_date(spark, _st(spark, staging_root).holiday_sheet)
+    return load_dimension(spark, _st(spark, staging_root), "dim_date")
 
 
 def holiday_dates(spark, staging_root):
@@ -127,16 +134,15 @@ def holiday_dates(spark, staging_root):
 
 
 def dim_product(spark, staging_root):
-    return dimensions.dim_product(_st(spark, staging_root).product_file)
+    return load_dimension(spark, _st(spark, staging_root), "dim_product")
 
 
 def dim_customer(spark, staging_root):
-    st = _st(spark, staging_root)
-    return dimensions.dim_customer(st.wholesale_customers, st.retail_customers, st.region_file)
+    return load_dimension(spark, _st(spark, staging_root), "dim_customer")
 
 
 def dim_employee(spark, staging_root):
-    return dimensions.dim_employee(_st(spark, staging_root).staff)
+    return load_dimension(spark, _st(spark, staging_root), "dim_employee")
 
 
 def dim_geography(spark, staging_root):

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cellarstar.functions.parsing import collation_key
 from cellarstar.plans.dimensions import UNKNOWN_KEY
 from cellarstar.plans.sales import PROCESSED_SALES_COLUMNS
+from cellarstar.sources.buckets import BUCKET, bucket_of
 
 SALES_FACT_COLUMNS = [
     "date_key",
@@ -58,13 +59,16 @@ def resolve_sales(
     dim_employee: DataFrame,
     dim_geography: DataFrame,
     dim_branch: DataFrame,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Processed sales lines with all six keys and ``reason`` (NULL for loadable rows).
 
     Date, product and customer misses are rejected; employee, geography and
     branch misses (or NULLs) take the unknown member -1.  Rows with a NULL
     required measure are rejected, and so is every row of a (billing_id,
-    product_key) pair that occurs more than once among the remaining rows.
+    product_key) pair that occurs more than once among the remaining rows.  With ``buckets``
+    the rows come partitioned for a bucketed table, in a column ``bucket``.  Other columns of
+    ``sales`` are kept.
     """
     d = dim_date.select(F.col("date").alias("sale_date"), "date_key")
     p = dim_product.select("product_id", "product_key")
@@ -98,6 +102,10 @@ def resolve_sales(
     )
     staged = looked.withColumn("reason", reason)
     grain = Window.partitionBy("billing_id", "product_key")
+    if buckets:
+        # An invoice lies in one bucket, so one shuffle serves this window and the write.
+        staged = staged.withColumn(BUCKET, bucket_of("billing_id", buckets)).repartition(buckets, BUCKET)
+        grain = Window.partitionBy(BUCKET, "billing_id", "product_key")
     repeats = F.count_if(F.col("reason").isNull()).over(grain)
     return staged.withColumn(
         "reason",

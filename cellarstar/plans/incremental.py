@@ -1,10 +1,9 @@
 """Incremental maintenance of stored results when late rows arrive.
 
-Parquet has no in-place ``MERGE``, so a merge writes a new version of the
-stored table: the unchanged rows (an anti-join on the changed keys) plus the
-changed and new rows.  Only the keys touched by the late batch are recomputed,
-from all their rows, so the work grows with the late batch and the touched
-keys, not with the whole history.
+Only the keys touched by the late batch are recomputed, from all their rows, so
+the work grows with the late batch and the touched keys, not with the whole
+history.  ``sources.buckets.replace_rows`` merges the changes into a stored table
+and rewrites only the buckets they fall into.
 """
 
 from __future__ import annotations
@@ -71,9 +70,3 @@ def invoice_changes(
     action = F.when(F.col("_stored").isNull(), F.lit("insert")).otherwise(F.lit("update"))
     changed = cmp.where(F.col("_stored").isNull() | differs).withColumn("action", action)
     return changed.select(*SUMMARY_COLUMNS, "action")
-
-
-def apply_changes(stored: DataFrame, changes: DataFrame, key: list[str], columns: list[str]) -> DataFrame:
-    """The stored table with changed rows replaced and new rows added (the merged version)."""
-    kept = stored.join(changes.select(*key), key, "left_anti").select(*columns)
-    return kept.unionByName(changes.select(*columns))

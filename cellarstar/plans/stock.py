@@ -28,6 +28,8 @@ from cellarstar.functions.parsing import strict_integer, strict_us_day
 DEFAULT_AS_OF = dt.date(2015, 6, 30)
 KEY = ["product_id", "stock_date"]
 
+UNDATED = "0001-01-01"  # undated movements come before every day
+
 
 def day_order():
     """Undated movements come before every day, so all balances of their product include them."""
@@ -134,7 +136,8 @@ def monthly_stock_flow(moves: DataFrame) -> DataFrame:
         F.sum("receipts").alias("_r"),
         F.sum("issues").alias("_i"),
         F.sum("moves").alias("moves"),
-        F.max_by("closing_stock", "stock_date").alias("month_end_stock"),
+        # Undated movements form a month of their own, with one balance.
+        F.max_by("closing_stock", F.coalesce("stock_date", F.to_date(F.lit(UNDATED)))).alias("month_end_stock"),
     )
     receipts = F.coalesce(F.col("_r"), zero).cast(MONEY)
     issues = F.coalesce(F.col("_i"), zero).cast(MONEY)
@@ -197,11 +200,3 @@ def daily_movements_parsed(parsed: DataFrame) -> DataFrame:
     )
     upto = Window.partitionBy("product_id").orderBy(day_order()).rowsBetween(Window.unboundedPreceding, 0)
     return daily.withColumn("closing_stock", F.sum("day_net").over(upto).cast(MONEY))
-
-
-def merge_restated(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Stored daily stock with changed and new product-days replaced or added."""
-    cols = ["stock_date", "product_id", "max_variation", "closing_stock"]
-    keys = changes.select(*KEY)
-    kept = stored.join(keys, null_safe_on(stored, keys), "left_anti").select(*cols)
-    return kept.unionByName(changes.select(*cols))

@@ -59,6 +59,6 @@ MONTHLY_STOCK_FLOW_SQL = with_stock(
        CAST(coalesce(sum(iss), 0) AS DECIMAL(18,2)) AS issues,
        CAST(coalesce(sum(rec), 0) + coalesce(sum(iss), 0) AS DECIMAL(18,2)) AS net_change,
        sum(moves) AS moves,
-       arg_max(closing_stock, stock_date) AS month_end_stock
+       arg_max(closing_stock, coalesce(stock_date, DATE '0001-01-01')) AS month_end_stock
 FROM ds GROUP BY product_id, date_trunc('month', stock_date)"""
 )

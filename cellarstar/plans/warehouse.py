@@ -15,21 +15,20 @@ Publishing protocol (safe to stop at any point and run again):
   table and the natural keys alone, so a redone dimension gets the same keys.
 
 Facts are built from the *published* dimensions, after the sentinel check, and
-their resolved rows are written once, loaded and rejected ones in folders of their
-own below the table's, so that the fact and its quarantine always add up.
+their resolved rows are written once, in buckets by invoice or product, loaded and
+rejected ones in folders of their own.  So the fact and its quarantine always add up,
+and a later change rewrites only the buckets it touches.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cellarstar.operators.checks import (
     column_violations,
@@ -40,6 +39,7 @@ from cellarstar.operators.checks import (
 from cellarstar.functions.parsing import collation_key
 from cellarstar.operators.keys import upsert_keep_keys
 from cellarstar.plans import calendar, dimensions, facts, sales, stock
+from cellarstar.sources.buckets import Buckets, bucket_count, read_buckets, replace_rows, write_buckets
 from cellarstar.sources.registry import add_entry, latest_entry
 from cellarstar.sources.tables import Staging
 
@@ -98,8 +98,9 @@ MEMBER_COLUMNS = {
 KEYS_BY_RULE = ("dim_date", "dim_branch")
 MANIFEST_SCHEMA = (
     "table_name string, path string, written_rows bigint, rejected_rows bigint, row_schema string, load_id string, "
-    "kept_keys bigint, new_keys bigint, too_long map<string, bigint>"
+    "kept_keys bigint, new_keys bigint, too_long map<string, bigint>, folders array<string>"
 )
+FACT_BUCKET_KEYS = {"fact_stock": "product_id", "fact_sales": "billing_id"}
 # What readers see of the written rows of a fact: those loaded and those rejected.
 FACT_ROWS = {
     "fact_stock": (facts.stock_fact_rows, facts.stock_reject_rows),
@@ -198,9 +199,10 @@ class WarehouseLoad:
         row_schema: str | None = None,
         kept_keys: int | None = None,
         too_long: dict[str, int] | None = None,
+        folders: list[str | None] | None = None,
     ) -> None:
         new_keys = None if kept_keys is None else rows - kept_keys
-        row = (table, path, rows, rejects, row_schema, self.load_id, kept_keys, new_keys, too_long)
+        row = (table, path, rows, rejects, row_schema, self.load_id, kept_keys, new_keys, too_long, folders)
         self._manifests[table] = add_entry(self.spark, self._manifest_path(table), MANIFEST_SCHEMA, row)
 
     def publish_report(self, name: str, path: str, rows: int) -> None:
@@ -213,7 +215,7 @@ class WarehouseLoad:
         if m is None:
             raise KeyError(f"{name} is not published under {self.target}")
         if name in FACT_ROWS:
-            return FACT_ROWS[name][0](self._fact_rows(m["path"], m["row_schema"]).where("NOT rejected"))
+            return FACT_ROWS[name][0](self.fact_rows(name).where("NOT rejected"))
         return self.spark.read.parquet(m["path"])
 
     def rejects(self, name: str) -> DataFrame:
@@ -221,10 +223,16 @@ class WarehouseLoad:
         m = self.manifest(name)
         if m is None or name not in FACT_ROWS:
             raise KeyError(f"{name} has no published rejects under {self.target}")
-        return FACT_ROWS[name][1](self._fact_rows(m["path"], m["row_schema"]).where("rejected"))
+        return FACT_ROWS[name][1](self.fact_rows(name).where("rejected"))
 
-    def _fact_rows(self, path: str, row_schema: str) -> DataFrame:
-        return self.spark.read.schema(T.StructType.fromJson(json.loads(row_schema))).parquet(path)
+    def buckets(self, name: str) -> Buckets:
+        """Where the rows of a published fact are."""
+        m = self.manifest(name)
+        return Buckets(m["folders"], m["row_schema"])
+
+    def fact_rows(self, name: str, buckets: Buckets | None = None) -> DataFrame:
+        """All written rows of a fact, with their surrogate keys, ``reason`` and ``rejected``."""
+        return read_buckets(self.spark, buckets or self.buckets(name), f"{self.target}/tables/{name}")
 
     def _fresh(self, kind: str, table: str) -> str:
         return f"{self.target}/{kind}/{table}/run={self.token}"
@@ -278,18 +286,21 @@ class WarehouseLoad:
 
     def _load_fact(self, name: str, resolved: DataFrame, keys: dict[str, str]) -> None:
         """Write a fact once, check the written copy, then publish it; ``keys`` has the dimension of each key column."""
-        path = self._fresh("tables", name)
+        root = f"{self.target}/tables/{name}"
         resolved = resolved.withColumn("rejected", F.col("reason").isNotNull())
-        resolved.write.mode("errorifexists").partitionBy("rejected").parquet(path)
-        row_schema = resolved.schema.json()
-        written = self._fact_rows(path, row_schema)
+        counted = Observation()
+        resolved = resolved.observe(counted, F.count(F.lit(1)).alias("rows"), F.count("reason").alias("rejects"))
+        buckets = write_buckets(resolved, FACT_BUCKET_KEYS[name], root, bucket_count(self.spark), ["rejected"])
+        written = self.fact_rows(name, buckets)
         loadable = FACT_ROWS[name][0](written.where("NOT rejected"))
         self._check_key(name, loadable)
         counts = count_orphans(loadable, [(key, self.table(dim), key) for key, dim in keys.items()]).first().asDict()
-        rows = counts.pop("rows")
+        rows, rejects = counts.pop("rows"), counted.get["rejects"]
         if any(counts.values()):
             raise IntegrityError(f"{name}: orphan keys in {[key for key, n in counts.items() if n]}")
-        self._publish(name, path, rows, written.where("rejected").count(), row_schema)
+        if rows + rejects != counted.get["rows"]:
+            raise IntegrityError(f"{name}: {counted.get['rows']} rows were resolved, {rows + rejects} written")
+        self._publish(name, root, rows, rejects, buckets.row_schema, folders=buckets.folders)
 
     def load_fact_stock(self) -> None:
         resolved = facts.resolve_stock(
@@ -301,9 +312,46 @@ class WarehouseLoad:
         resolved = facts.resolve_sales(
             sales.processed_sales(self.staging, view_name=None),
             *[self.table(d) for d in DIMENSIONS],
+            buckets=bucket_count(self.spark),
         )
         self._load_fact("fact_sales", resolved, {PRIMARY_KEYS[dim][0]: dim for dim in DIMENSIONS})
 
+    def replay_rejected_sales(self) -> DataFrame:
+        """Try the quarantined sales lines again whose product or customer is a member by now.
+
+        Returns every line whose status changes: the columns of the processed line,
+        ``old_status`` and ``new_status``, ``loaded`` or the reason of the reject.  A loaded line
+        becomes ``duplicate_key`` when an accepted line of its invoice has the same product.
+
+        An invoice's lines lie in one bucket and only they share keys, so all lines of the
+        invoices concerned are resolved again, and only their buckets are rewritten.
+        """
+        name, rows = "fact_sales", self.fact_rows("fact_sales")
+        missing = rows.where("rejected AND reason IN ('product', 'customer')")
+        for column, dim in (("product_id", "dim_product"), ("customer_id", "dim_customer")):
+            known = self.table(dim).select(column, F.lit(True).alias(f"known_{column}"))
+            missing = missing.join(known, column, "left")
+        found = F.when(F.col("reason") == "product", F.col("known_product_id")).otherwise(F.col("known_customer_id"))
+        invoices = missing.where(found).select("billing_id").distinct()
+        status = lambda reason: F.coalesce(reason, F.lit("loaded"))
+        lines = rows.join(invoices, "billing_id", "left_semi").select(
+            *facts.PROCESSED_SALES_COLUMNS, status(F.col("reason")).alias("old_status")
+        )
+        again = facts.resolve_sales(lines, *[self.table(d) for d in DIMENSIONS]).withColumn("rejected", F.col("reason").isNotNull())
+        work = self._fresh("_work", f"{name}/replay={uuid.uuid4().hex[:12]}")
+        again.write.mode("errorifexists").parquet(work)
+        again = self.spark.read.parquet(work)
+        root, ids = f"{self.target}/tables/{name}", again.select("billing_id").distinct()
+        after = replace_rows(self.spark, self.buckets(name), root, "billing_id", ids, again, ["billing_id"], ["rejected"])
+        changes = again.withColumn("new_status", status(F.col("reason"))).where("old_status <> new_status")
+        moved = changes.agg(F.count_if(F.col("new_status") == "loaded"), F.count_if(F.col("old_status") == "loaded")).first()
+        m = self.manifest(name)
+        accepted = moved[0] - moved[1]
+        self._publish(
+            name, root, m["written_rows"] + accepted, m["rejected_rows"] - accepted, after.row_schema, folders=after.folders
+        )
+        return changes.select(*facts.PROCESSED_SALES_COLUMNS, "old_status", "new_status")
+
     # ------------------------------------------------------------ run
 
     def _begin(self, resume: bool) -> None:

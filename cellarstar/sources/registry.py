@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +16,10 @@ from cellarstar.sources.tables import STAGING_SCHEMAS, Staging
 
 def latest_entry(spark: SparkSession, folder: str, schema: str) -> dict | None:
     """The latest entry under ``folder``, or None if there is none."""
-    try:
-        entries = spark.read.schema(f"entry bigint, {schema}").json(folder)
-    except AnalysisException:  # nothing was ever published here
-        return None
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return None  # nothing was ever published here
+    entries = spark.read.schema(f"entry bigint, {schema}").json(folder)
     found = entries.orderBy(F.desc("entry")).first()
     return found.asDict() if found else None
 
