@@ -194,20 +194,11 @@ def fact_stock(spark, staging_root):
 def check_foreign_keys(spark, staging_root):
     """Orphan counts of the eight fact foreign keys after a load."""
     load = _loaded(spark, staging_root)
-    fs, fk = load.table("fact_sales"), load.table("fact_stock")
-    t = load.table
     return foreign_key_report(
-        spark,
-        [
-            ("fact_sales.date_key", fs, "date_key", t("dim_date"), "date_key"),
-            ("fact_sales.product_key", fs, "product_key", t("dim_product"), "product_key"),
-            ("fact_sales.customer_key", fs, "customer_key", t("dim_customer"), "customer_key"),
-            ("fact_sales.employee_key", fs, "employee_key", t("dim_employee"), "employee_key"),
-            ("fact_sales.geography_key", fs, "geography_key", t("dim_geography"), "geography_key"),
-            ("fact_sales.branch_key", fs, "branch_key", t("dim_branch"), "branch_key"),
-            ("fact_stock.date_key", fk, "date_key", t("dim_date"), "date_key"),
-            ("fact_stock.product_key", fk, "product_key", t("dim_product"), "product_key"),
-        ],
+        {
+            fact: (load.table(fact), [(key, load.table(dim), key) for key, dim in keys.items()])
+            for fact, keys in warehouse.FOREIGN_KEYS.items()
+        }
     )
 
 

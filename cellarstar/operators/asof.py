@@ -8,9 +8,12 @@ equi-joins the (large) left side on the key with a range condition.
 Why this shape scales:
 
 * The window runs over the series only, never over the fact rows.
-* The join is an equi-join on the key, so Spark can hash-partition it; adaptive
-  execution turns it into a broadcast join when the interval table is small at
-  run time, and splits a hot key on the left side when it is not.
+* The join is an equi-join on the key and the decade, so Spark can hash-partition it;
+  adaptive execution turns it into a broadcast join when the interval table is small at
+  run time.  An interval that began before a decade is carried into it.
+* When it is not small, the rows of a hot key are dealt out by decade, and adaptive
+  execution splits what is still too large.  It could not if the join used the
+  partitioning by key that the intervals have from their window.
 * Each left row meets only the intervals of its own key and keeps at most one,
   because the intervals of a key are disjoint.  The left row count is preserved.
 """
@@ -23,6 +26,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Times outside of these decades count as the nearest of them.
+FIRST_DECADE, LAST_DECADE = 199, 210
+
+
+def decade(time: Column) -> Column:
+    number = F.floor(F.year(time) / 10).cast("int")
+    return F.greatest(F.lit(FIRST_DECADE), F.least(F.lit(LAST_DECADE), number))
+
+
 def to_intervals(series: DataFrame, by: Sequence[str], start: str, end: str = "valid_to") -> DataFrame:
     """Add ``end``: the next distinct ``start`` of the same key, NULL for the last.
 
@@ -46,12 +58,15 @@ def asof_join(
     NULL ``end`` is open.  Rows with a NULL time or key match nothing and keep
     NULL interval columns.  Interval columns other than the key are appended.
     """
-    r = intervals.select(*[F.col(k).alias(f"_asof_{k}") for k in by], *[c for c in intervals.columns if c not in by])
-    cond: Column | None = None
+    last = F.when(F.col(end).isNull(), LAST_DECADE).otherwise(decade(F.col(end)))
+    decades = F.explode(F.sequence(decade(F.col(start)), last)).alias("_asof_decade")
+    dated = intervals.where(F.col(start).isNotNull())
+    r = dated.select(*[F.col(k).alias(f"_asof_{k}") for k in by], *[c for c in intervals.columns if c not in by], decades)
+    cond = F.when(F.col(left_time).isNotNull(), decade(F.col(left_time))) == F.col("_asof_decade")
     for k in by:
         eq = F.col(k) == F.col(f"_asof_{k}")
-        cond = eq if cond is None else cond & eq
+        cond = cond & eq
     t = F.col(left_time)
     cond = cond & (t >= F.col(start)) & (F.col(end).isNull() | (t < F.col(end)))
     joined = left.join(r, cond, "left")
-    return joined.drop(*[f"_asof_{k}" for k in by])
+    return joined.drop("_asof_decade", *[f"_asof_{k}" for k in by])

@@ -7,9 +7,10 @@ check is an aggregation or an anti-join; none collects rows to the driver.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -29,20 +30,6 @@ def orphans(fact: DataFrame, fk: str, dim: DataFrame, dim_key: str) -> DataFrame
     return fact.where(F.col(fk).isNotNull()).join(keys, fk, "left_anti")
 
 
-def foreign_key_report(spark: SparkSession, constraints: Iterable[tuple[str, DataFrame, str, DataFrame, str]]) -> DataFrame:
-    """One row per constraint ``(name, fact, fk, dim, dim_key)`` with its orphan count."""
-    parts = [
-        orphans(fact, fk, dim, dim_key).agg(F.count(F.lit(1)).alias("orphans")).select(
-            F.lit(name).alias("constraint_name"), "orphans"
-        )
-        for name, fact, fk, dim, dim_key in constraints
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def count_orphans(fact: DataFrame, references: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
     """One row with the ``rows`` of ``fact`` and, for each ``(fk, dim, dim_key)``, its orphans in column ``fk``.
 
@@ -56,6 +43,18 @@ def count_orphans(fact: DataFrame, references: Sequence[tuple[str, DataFrame, st
     return fact.agg(F.count(F.lit(1)).alias("rows"), *orphan)
 
 
+def foreign_key_report(facts: dict[str, tuple[DataFrame, Sequence[tuple[str, DataFrame, str]]]]) -> DataFrame:
+    """One row per foreign key of the ``facts``, ``constraint_name`` and ``orphans``; each fact is read once.
+
+    Every fact comes with its references as :func:`count_orphans` takes them.
+    """
+    reports = []
+    for name, (fact, references) in facts.items():
+        keys = [F.struct(F.lit(f"{name}.{fk}").alias("constraint_name"), F.col(fk).alias("orphans")) for fk, _, _ in references]
+        reports.append(count_orphans(fact, references).select(F.inline(F.array(*keys))))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def column_violations(table_name: str, df: DataFrame, required: Sequence[str], limits: dict[str, int]) -> DataFrame:
     """NULLs in ``required`` columns and strings longer than ``limits``, in one pass.
 

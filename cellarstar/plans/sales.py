@@ -12,9 +12,9 @@ Plan shape at scale (lines are shuffled once):
    union of the two keeps that partitioning.
 2. Both are merged by one aggregation, in place.  Summing and taking minima
    compose, so the per-system sums are folded into this single aggregation.
-3. Pricing is an as-of equi-join on ``product_id`` against the small interval
-   table and capacities a lookup of one row per product; adaptive execution
-   broadcasts both when they fit, keeping the ``billing_id`` partitioning.
+3. Price and capacities come from one as-of equi-join on ``product_id`` against the
+   small table of product periods; adaptive execution broadcasts it when it fits,
+   keeping the ``billing_id`` partitioning, and else splits products with very many lines.
 4. Invoice totals are windows over ``billing_id`` and discounts one expression
    over the small rule table, so no further shuffle of lines is needed.
 """
@@ -259,20 +259,14 @@ def price_lines(merged: DataFrame, intervals: DataFrame) -> DataFrame:
 
     Adds ``unit_price`` (0 without a governing interval or without a parsable
     price there), ``gross_amount`` and ``price_state``: ``'none'`` when no
-    interval governs the line, ``'bad'`` when its interval has no parsable
-    price, else ``'ok'``.
+    price governs the line, ``'bad'`` when its interval has no parsable
+    price, else ``'ok'``.  Further columns of ``intervals`` are appended.
     """
-    iv = intervals.select(
-        "product_id",
-        "valid_from",
-        "valid_to",
-        F.col("price").alias("_price"),
-        F.col("has_price").alias("_has_price"),
-    )
+    iv = intervals.drop("tied_rows").withColumnsRenamed({"price": "_price", "has_price": "_has_price"})
     joined = asof_join(merged, iv, ["product_id"], "sold_at")
     unit = F.coalesce(F.col("_price"), F.lit(0).cast(MONEY)).cast(MONEY)
     state = (
-        F.when(F.col("valid_from").isNull(), F.lit("none"))
+        F.when(F.col("_has_price").isNull(), F.lit("none"))
         .when(~F.col("_has_price"), F.lit("bad"))
         .otherwise(F.lit("ok"))
     )
@@ -427,18 +421,31 @@ def capacities_by_product(products: DataFrame) -> DataFrame:
     return product_capacity(products).groupBy("product_id").agg(F.collect_list("capacity_ml").alias("_capacities"))
 
 
+def product_periods(prices: DataFrame, products: DataFrame) -> DataFrame:
+    """Each product's price intervals with its capacities, so that one lookup finds both.
+
+    Every product also has a period without a price before its first one, or for all time.
+    """
+    intervals = price_intervals(prices).drop("tied_rows", "valid_to")
+    capacities = capacities_by_product(products)
+    start = F.lit("0001-01-01").cast(intervals.schema["valid_from"].dataType)
+    every = intervals.select("product_id").unionByName(capacities.select("product_id")).distinct()
+    points = intervals.unionByName(every.withColumn("valid_from", start), allowMissingColumns=True)
+    return to_intervals(points.join(capacities, "product_id", "left"), ["product_id"], "valid_from")
+
+
 def processed_lines(staging: Staging) -> DataFrame:
     """Processed sales lines with the pricing state kept (used by audits).
 
-    Price and capacity lookups are both keyed on the product, so they share one
-    partitioning when they are shuffle joins; capacities arrive as one list per
+    One lookup by product finds price and capacities.  Where it is a shuffle join, the
+    lines go on to be shuffled by invoice, so adaptive execution is free to split a
+    product with very many lines over several tasks.  Capacities arrive as one list per
     product and are expanded only after the invoice totals, so a product listed
     twice repeats its lines without inflating its invoice.  Invoice date and
     total are window aggregates over ``billing_id``.
     """
     merged = merged_sales_lines(staging.billing_history, staging.billing_headers, staging.billing_lines)
-    priced = price_lines(merged, price_intervals(staging.price_list))
-    priced = priced.join(capacities_by_product(staging.product_file), "product_id", "left")
+    priced = price_lines(merged, product_periods(staging.price_list, staging.product_file))
     per_invoice = Window.partitionBy("billing_id")
     lines = (
         priced.where(F.col("billing_id").isNotNull())

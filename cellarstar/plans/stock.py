@@ -86,26 +86,19 @@ def running_stock(moves: DataFrame) -> DataFrame:
 
     Rows tied on product, day and variation take successive sums.
     """
-    parsed = parse_moves(moves)
+    # Equal movements of a day are counted before the shuffle, so even a day with very many
+    # has only its distinct variations in one task.
     before = Window.partitionBy("product_id").orderBy(day_order()).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        parsed.groupBy("product_id", "stock_date")
-        .agg(F.sum("variation").alias("_day_net"))
-        .withColumn("_carried", F.sum("_day_net").over(before))
-        .select("product_id", "stock_date", "_carried")
-    )
-    within = (
-        Window.partitionBy("product_id", "stock_date")
-        .orderBy(F.col("variation").asc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    rows = parsed.withColumn("_within", F.sum("variation").over(within))
+    ties = parse_moves(moves).groupBy(*KEY, "variation").agg(F.count(F.lit(1)).alias("_ties"))
+    tied_sum = F.col("variation") * F.col("_ties")
+    carried = ties.groupBy(*KEY).agg(F.sum(tied_sum).alias("_day_net")).withColumn("_carried", F.sum("_day_net").over(before))
+    smaller = Window.partitionBy(*KEY).orderBy(F.col("variation").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    rows = ties.withColumn("_smaller", F.sum(tied_sum).over(smaller))
     joined = rows.join(carried, null_safe_on(rows, carried), "inner").select(
-        rows["product_id"], rows["stock_date"], "variation", "_within", "_carried"
+        rows["product_id"], rows["stock_date"], "variation", "_smaller", "_carried", F.explode(F.sequence(F.lit(1), "_ties")).alias("_nth")
     )
-    balance = F.when(
-        F.col("_within").isNull() & F.col("_carried").isNull(), F.lit(None).cast(MONEY)
-    ).otherwise((F.coalesce("_within", F.lit(0)) + F.coalesce("_carried", F.lit(0))).cast(MONEY))
+    parts = [F.col("_carried"), F.col("_smaller"), F.col("variation") * F.col("_nth")]
+    balance = F.when(F.coalesce(*parts).isNotNull(), sum(F.coalesce(part, F.lit(0)) for part in parts)).cast(MONEY)
     return joined.select("product_id", "stock_date", "variation", balance.alias("running_balance"))
 
 

@@ -101,6 +101,11 @@ MANIFEST_SCHEMA = (
     "kept_keys bigint, new_keys bigint, too_long map<string, bigint>, folders array<string>"
 )
 FACT_BUCKET_KEYS = {"fact_stock": "product_id", "fact_sales": "billing_id"}
+# The dimension of each key column.
+FOREIGN_KEYS = {
+    "fact_sales": {PRIMARY_KEYS[dim][0]: dim for dim in DIMENSIONS},
+    "fact_stock": {"date_key": "dim_date", "product_key": "dim_product"},
+}
 # What readers see of the written rows of a fact: those loaded and those rejected.
 FACT_ROWS = {
     "fact_stock": (facts.stock_fact_rows, facts.stock_reject_rows),
@@ -284,8 +289,8 @@ class WarehouseLoad:
         if wrong:
             raise IntegrityError(f"unknown members not exactly once: {wrong}")
 
-    def _load_fact(self, name: str, resolved: DataFrame, keys: dict[str, str]) -> None:
-        """Write a fact once, check the written copy, then publish it; ``keys`` has the dimension of each key column."""
+    def _load_fact(self, name: str, resolved: DataFrame) -> None:
+        """Write a fact once, check the written copy, then publish it."""
         root = f"{self.target}/tables/{name}"
         resolved = resolved.withColumn("rejected", F.col("reason").isNotNull())
         counted = Observation()
@@ -294,7 +299,7 @@ class WarehouseLoad:
         written = self.fact_rows(name, buckets)
         loadable = FACT_ROWS[name][0](written.where("NOT rejected"))
         self._check_key(name, loadable)
-        counts = count_orphans(loadable, [(key, self.table(dim), key) for key, dim in keys.items()]).first().asDict()
+        counts = count_orphans(loadable, [(key, self.table(dim), key) for key, dim in FOREIGN_KEYS[name].items()]).first().asDict()
         rows, rejects = counts.pop("rows"), counted.get["rejects"]
         if any(counts.values()):
             raise IntegrityError(f"{name}: orphan keys in {[key for key, n in counts.items() if n]}")
@@ -306,7 +311,7 @@ class WarehouseLoad:
         resolved = facts.resolve_stock(
             stock.daily_stock(self.staging.stock_moves), self.table("dim_date"), self.table("dim_product")
         )
-        self._load_fact("fact_stock", resolved, {"date_key": "dim_date", "product_key": "dim_product"})
+        self._load_fact("fact_stock", resolved)
 
     def load_fact_sales(self) -> None:
         resolved = facts.resolve_sales(
@@ -314,7 +319,7 @@ class WarehouseLoad:
             *[self.table(d) for d in DIMENSIONS],
             buckets=bucket_count(self.spark),
         )
-        self._load_fact("fact_sales", resolved, {PRIMARY_KEYS[dim][0]: dim for dim in DIMENSIONS})
+        self._load_fact("fact_sales", resolved)
 
     def replay_rejected_sales(self) -> DataFrame:
         """Try the quarantined sales lines again whose product or customer is a member by now.

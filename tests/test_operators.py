@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from cellarstar.operators.asof import asof_join, to_intervals
 from cellarstar.operators.checks import column_violations, orphans, primary_key_violations, row_count_check
 from cellarstar.operators.keys import assign_surrogate_keys, upsert_keep_keys
-from cellarstar.sources.relational import key_range_predicates
+from cellarstar.plans.sales import price_lines, product_periods
+from cellarstar.sources.relational import key_range_predicates, range_bounds
+from cellarstar.sources.tables import STAGING_SCHEMAS
 
 
 def test_asof_join_equals_brute_force(spark):
@@ -76,7 +78,47 @@ def test_checks(spark):
 def test_key_range_predicates_cover_every_row_once(spark):
     vals = [None, -5, 0, 1, 49, 50, 99, 100, 1000] + list(range(0, 100, 7))
     df = spark.createDataFrame([(v,) for v in vals], "id bigint")
-    preds = key_range_predicates("id", 0, 100, 4)
+    preds = key_range_predicates("id", [25, 50, 75])
     assert sum(df.where(p).count() for p in preds) == len(vals)
     hit = df.select(sum(F.expr(f"CASE WHEN {p} THEN 1 ELSE 0 END") for p in preds).alias("n"))
     assert {r.n for r in hit.collect()} == {1}
+
+
+def test_key_ranges_are_balanced_whatever_the_ids(spark):
+    """Most ids lie close together, one lies very far out, and one id has a third of all rows."""
+    ids = spark.range(2000).select((F.col("id") + 10**6).alias("id")).union(spark.createDataFrame([(10**15,), (None,)], "id long"))
+    sizes = [ids.where(p).count() for p in key_range_predicates("id", range_bounds(ids, "id", 8))]
+    assert sum(sizes) == 2002 and len(sizes) == 8 and max(sizes) < 300
+    hot = ids.union(spark.range(1000).select(F.lit(5).cast("long").alias("id")))
+    sizes = [hot.where(p).count() for p in key_range_predicates("id", range_bounds(hot, "id", 8))]
+    assert sum(sizes) == 3002 and sorted(sizes)[-2] < 500
+
+
+def test_hot_product_is_priced_by_several_tasks(spark):
+    """Nine lines in ten have one product; without broadcasts, its lines must not all meet in one task."""
+    rows = 200_000
+    lines = spark.range(rows).select(
+        "id", F.when(F.col("id") % 10 > 0, 1).otherwise(F.col("id")).cast("long").alias("product_id"),
+        F.expr("timestamp_ntz'2020-01-01' + make_interval(0, 0, 0, cast(id % 300 as int))").alias("sold_at"), F.lit(2).alias("quantity"), F.sha2(F.col("id").cast("string"), 256).alias("note"),
+    )
+    prices = spark.createDataFrame([("1", f"2020-{month:02}-01", str(month)) for month in range(1, 13)], STAGING_SCHEMAS["price_list"])
+    products = spark.createDataFrame([("1", "Cola", "1 Liter"), ("20", "Beer", "670 cm3")], STAGING_SCHEMAS["product_file"])
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1000000",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1000000",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        priced = price_lines(lines.repartition(8), product_periods(prices, products)).withColumn("task", F.spark_partition_id())
+        totals = priced.groupBy("task").agg(F.count("*").alias("n"), F.sum("gross_amount").alias("gross"), F.max("note")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert sum(row.n for row in totals) == rows and max(row.n for row in totals) < rows // 3
+    months = [(dt.datetime(2020, 1, 1) + dt.timedelta(days=i % 300)).month for i in range(rows) if i % 10]
+    assert sum(row.gross or 0 for row in totals) == 2 * sum(months)

@@ -153,3 +153,16 @@ def test_calendar_names_in_another_language(spark):
 def test_undated_movements_count_in_every_balance(spark):
     moves = frame(spark, "stock_moves", [("1", "01/05/2009 08:00:00", D("10.00")), ("1", None, D("3.00"))])
     assert {r.stock_date and r.stock_date.day: r.closing_stock for r in stock.daily_stock(moves).collect()} == {None: D("3.00"), 5: D("13.00")}
+    assert [(r.month_start, r.month_end_stock) for r in stock.monthly_stock_flow(moves).orderBy("month_start").collect()] == [
+        (None, D("3.00")), (dt.date(2009, 1, 1), D("13.00")),
+    ]
+
+
+def test_running_balance_takes_equal_movements_one_by_one(spark):
+    day = "01/05/2009 08:00:00"
+    rows = [("1", None, D("3.00")), ("1", day, None), ("1", day, D("-2.00")), ("1", day, D("-2.00")), ("1", day, D("5.00")), ("2", day, None)]
+    found = stock.running_stock(frame(spark, "stock_moves", rows * 2)).collect()
+    balances = sorted((r.product_id, r.stock_date is not None, -1 if r.variation is None else 0, r.variation or D(0), r.running_balance or D(0)) for r in found)
+    assert [row[-1] for row in balances if row[:3] == (1, True, 0)] == [D("-2.00"), D("0.00"), D("2.00"), D("4.00"), D("3.00"), D("8.00")]
+    assert [row[-1] for row in balances if row[:2] == (1, False)] == [D("3.00"), D("6.00")]
+    assert [r.running_balance for r in found if r.product_id == 2] == [None, None]
