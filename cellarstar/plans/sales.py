@@ -329,12 +329,44 @@ def parse_discount_rules(rules: DataFrame) -> DataFrame:
     )
 
 
-# Rules and rows meet by year; years outside these count as the nearest of them.
-FIRST_RULE_YEAR, LAST_RULE_YEAR = 1999, 2101
+# Rules and rows meet by month, counted from the year 0; months outside these count as the nearest of them.
+FIRST_RULE_MONTH, LAST_RULE_MONTH = 1999 * 12, 2101 * 12
 
 
-def _rule_year(date):
-    return F.greatest(F.lit(FIRST_RULE_YEAR), F.least(F.lit(LAST_RULE_YEAR), F.year(date)))
+def _rule_month(date):
+    return F.greatest(F.lit(FIRST_RULE_MONTH), F.least(F.lit(LAST_RULE_MONTH), F.year(date) * 12 + F.month(date) - 1))
+
+
+def discount_steps(rules: DataFrame) -> DataFrame:
+    """What the discount rules come to: for each month ``_month`` the ``_periods`` in which the same rules hold.
+
+    A period lasts from its start until the next one's.  Its steps are the totals at
+    which the best percentage rises, so an invoice needs one look at the last period
+    that has begun and there at the last step that its total reaches.
+    """
+    usable = parse_discount_rules(rules).where("state <> 'never' AND percentage IS NOT NULL")
+    # A rule holds up to and including its last instant.
+    over = F.when(~F.col("open_ended"), F.col("valid_until") + F.expr("INTERVAL '0.000001' SECOND"))
+    last = F.coalesce(_rule_month(over), F.lit(LAST_RULE_MONTH))
+    held = usable.withColumn("over", over).withColumn("_month", F.explode(F.sequence(_rule_month(F.col("valid_from")), last)))
+    begins = F.when(F.col("_month") == _rule_month(F.col("valid_from")), F.col("valid_from")).otherwise(
+        F.expr("make_timestamp_ntz(_month div 12, _month % 12 + 1, 1, 0, 0, 0)")
+    )
+    ends = F.when(F.col("_month") == _rule_month(F.col("over")), F.col("over"))
+    by_month = held.groupBy("_month").agg(
+        F.collect_set(F.struct("min_total", "percentage", "valid_from", "over")).alias("rules"),
+        F.array_union(F.collect_set(begins), F.collect_set(ends)).alias("starts"),
+    )
+    none = F.array().cast("array<struct<min_total:decimal(18,2),percentage:decimal(5,2)>>")
+
+    def steps(start):
+        holds = F.filter("rules", lambda r: (r["valid_from"] <= start) & (r["over"].isNull() | (start < r["over"])))
+        by_total = F.array_sort(F.transform(holds, lambda r: F.struct(r["min_total"], r["percentage"])))
+        rises = lambda found, r: r["percentage"] > F.coalesce(F.try_element_at(found, F.lit(-1))["percentage"], F.lit(-1000))
+        return F.aggregate(by_total, none, lambda found, r: F.when(rises(found, r), F.array_append(found, r)).otherwise(found))
+
+    periods = F.transform(F.array_sort("starts"), lambda start: F.struct(start.alias("start"), steps(start).alias("steps")))
+    return by_month.select("_month", periods.alias("_periods"))
 
 
 def best_discount(df: DataFrame, rules: DataFrame, date_col: str = "invoice_date", total_col: str = "invoice_total") -> DataFrame:
@@ -343,25 +375,14 @@ def best_discount(df: DataFrame, rules: DataFrame, date_col: str = "invoice_date
     A rule matches when its start is at or before the date, its end (if any) at
     or after it, and the total reaches its minimum; discounts never stack.
 
-    Each year gets the list of rules in force at some time in it, and each row is
-    joined to its year's list, where the exact bounds decide.  The row count never
-    changes, whatever the number of rules, and no rule is read on the driver.
+    Each row is joined to the steps of its month.  The row count never changes,
+    whatever the number of rules, and no rule is read on the driver.
     """
-    usable = parse_discount_rules(rules).where("state <> 'never' AND percentage IS NOT NULL")
-    last = F.when(F.col("open_ended"), F.lit(LAST_RULE_YEAR)).otherwise(_rule_year(F.col("valid_until")))
-    by_year = (
-        usable.withColumn("_year", F.explode(F.sequence(_rule_year(F.col("valid_from")), last)))
-        .groupBy("_year")
-        .agg(F.collect_set(F.struct("valid_from", "valid_until", "open_ended", "min_total", "percentage")).alias("_rules"))
-    )
     date, total = F.col(date_col), F.col(total_col)
-    met = F.filter(
-        "_rules",
-        lambda r: (date >= r["valid_from"]) & (r["open_ended"] | (date <= r["valid_until"])) & (total >= r["min_total"]),
-    )
-    best = F.array_max(F.transform(met, lambda r: r["percentage"]))
-    joined = df.withColumn("_year", _rule_year(date)).join(by_year, "_year", "left")
-    return joined.withColumn("discount_pct", F.coalesce(best, F.lit(0)).cast(PERCENT)).drop("_year", "_rules")
+    period = F.try_element_at(F.filter("_periods", lambda p: p["start"] <= date), F.lit(-1))
+    step = F.try_element_at(F.filter(period["steps"], lambda s: s["min_total"] <= total), F.lit(-1))
+    joined = df.withColumn("_month", _rule_month(date)).join(discount_steps(rules), "_month", "left")
+    return joined.withColumn("discount_pct", F.coalesce(step["percentage"], F.lit(0)).cast(PERCENT)).drop("_month", "_periods")
 
 
 def with_invoice_amounts(df: DataFrame) -> DataFrame:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from cellarstar.operators.asof import asof_join, to_intervals
 from cellarstar.operators.checks import column_violations, orphans, primary_key_violations, row_count_check
 from cellarstar.operators.keys import assign_surrogate_keys, upsert_keep_keys
-from cellarstar.plans.sales import price_lines, product_periods
+from cellarstar.plans.sales import best_discount, price_lines, product_periods
 from cellarstar.sources.relational import key_range_predicates, range_bounds
 from cellarstar.sources.tables import STAGING_SCHEMAS
 
@@ -122,3 +123,22 @@ def test_hot_product_is_priced_by_several_tasks(spark):
     assert sum(row.n for row in totals) == rows and max(row.n for row in totals) < rows // 3
     months = [(dt.datetime(2020, 1, 1) + dt.timedelta(days=i % 300)).month for i in range(rows) if i % 10]
     assert sum(row.gross or 0 for row in totals) == 2 * sum(months)
+
+
+def test_discounts_equal_brute_force_on_many_overlapping_rules(spark):
+    rnd = random.Random(11)
+    day = lambda: dt.datetime(2000, 1, 1) + dt.timedelta(days=rnd.randrange(1500))
+    rules = []
+    for i in range(1000):
+        start = day()
+        end = None if i % 50 == 0 else start + dt.timedelta(days=rnd.randrange(-5, 400), hours=rnd.choice([0, 7]))
+        rules.append((start, end, rnd.randrange(0, 2000), rnd.randrange(-2, 60)))
+    text = [(str(i), f"{a:%Y-%m-%d %H:%M:%S}", b and f"{b:%Y-%m-%d %H:%M:%S}", str(t), str(p)) for i, (a, b, t, p) in enumerate(rules)]
+    ends = [end for _, end, _, _ in rules if end][:100]
+    dates = [None, dt.datetime(1990, 1, 1), dt.datetime(2150, 1, 1), *ends, *(end + dt.timedelta(microseconds=1) for end in ends), *(day() for _ in range(300))]
+    invoices = [(i, date, Decimal(rnd.randrange(0, 250000)) / 100 if i % 40 else None) for i, date in enumerate(dates)]
+    df = spark.createDataFrame(invoices, "id int, invoice_date timestamp_ntz, invoice_total decimal(18,2)")
+    found = {r.id: r.discount_pct for r in best_discount(df, spark.createDataFrame(text, STAGING_SCHEMAS["discount_rules"])).collect()}
+    for i, date, total in invoices:
+        met = [p for a, b, t, p in rules if date and total is not None and a <= date and (b is None or date <= b) and total >= t]
+        assert found[i] == max(met, default=0), (date, total)
