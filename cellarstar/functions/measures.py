@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
+WIDE_MONEY = "decimal(28,2)"
 PERCENT = "decimal(5,2)"
 
 # Millilitres per presentation, matched on the trimmed upper-case text.
@@ -65,6 +66,19 @@ def invoice_net(total: Column, pct: Column) -> Column:
     return to_money(total * (F.lit(Decimal("100")) - pct) * F.lit(Decimal("0.01")))
 
 
+def proportion(amount: Column, part: Column, whole: Column) -> Column:
+    """``amount * part / whole`` in cents, rounded half away from zero once; NULL if ``whole`` is 0.
+
+    Integer arithmetic, since a decimal quotient would be rounded before it is cut to cents.
+    """
+    cents = (amount * 100).cast("decimal(30,0)") * part.cast("decimal(19,0)")
+    whole = F.nullif(whole, F.lit(0)).cast("decimal(19,0)")
+    doubled, divisor = F.abs(cents) * 2 + F.abs(whole), F.abs(whole) * 2
+    size = (doubled - doubled % divisor) / divisor
+    signed = F.when((cents < 0) != (whole < 0), -size).otherwise(size)
+    return (signed.cast("decimal(28,0)") * F.lit(Decimal("0.01"))).cast(WIDE_MONEY)
+
+
 def month_start(day: Column) -> Column:
     """First day of the month of a date."""
     return F.trunc(day, "month")

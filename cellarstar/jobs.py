@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarstar.operators.checks import foreign_key_report, row_count_check, sentinel_count
-from cellarstar.plans import approx, audits, calendar, dimensions, facts, feeds, reports, sales, stock, warehouse
+from cellarstar.plans import approx, audits, calendar, customers, dimensions, facts, feeds, products, reports, sales, stock, warehouse
 from cellarstar.session import shared_dir, work_dir
 from cellarstar.sources.registry import StagingArea
 from cellarstar.sources.relational import extract_summary
@@ -27,6 +27,14 @@ def _sales(spark: SparkSession, staging_root: str) -> DataFrame:
     return sales.processed_sales(_st(spark, staging_root), view_name=None)
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written once to the shared folder, for plans that read them several times."""
+    spark = rows.sparkSession
+    path = work_dir(spark, name)
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- sales lines
 
 
@@ -243,10 +251,7 @@ def check_sales_fact_key(spark, staging_root):
 def sales_load_control_totals(spark, staging_root):
     """Control totals of a sales load, from the raw feeds to the written fact and its quarantine."""
     st, load = _st(spark, staging_root), _loaded(spark, staging_root, warehouse.SALES_TABLES)
-    # Merged lines are written once, so that counting and pricing them do not merge twice.
-    path = f"{work_dir(spark, 'control-totals')}/merged_sales_lines"
-    sales.merged_sales_lines(st.billing_history, st.billing_headers, st.billing_lines).write.parquet(path)
-    merged = spark.read.parquet(path)
+    merged = _stored(merged_sales_lines(spark, staging_root), "merged-sales-lines")
     return audits.sales_load_control_totals(
         [
             ("billing_history", st.billing_history),
@@ -326,6 +331,35 @@ def stock_sales_reconciliation(spark, staging_root):
     return reports.stock_sales_reconciliation(_sales(spark, staging_root), _st(spark, staging_root).stock_moves)
 
 
+# ---------------------------------------------------------------- customers and products
+
+
+def customer_retention(spark, staging_root):
+    return customers.customer_retention(_sales(spark, staging_root))
+
+
+def customer_value_scores(spark, staging_root):
+    return customers.customer_value_scores(_stored(customer_purchase_summary(spark, staging_root), "customer-summary"))
+
+
+def revenue_change_drivers(spark, staging_root):
+    return products.revenue_change_drivers(_stored(products.product_years(_sales(spark, staging_root)), "product-years"))
+
+
+def month_end_stock_value(spark, staging_root):
+    load = _loaded(spark, staging_root, warehouse.STOCK_TABLES)
+    tables = [load.table(name) for name in ("fact_stock", "dim_date", "dim_product")]
+    return products.month_end_stock_value(*tables, sales.price_intervals(load.staging.price_list))
+
+
+def forecast_product_demand(spark, staging_root):
+    """Demand forecast per product; its error is published as the temporary view ``forecast_errors``."""
+    monthly = _stored(products.monthly_units(merged_sales_lines(spark, staging_root)), "monthly-units")
+    forecast = products.forecast_product_demand(monthly)
+    products.forecast_errors(forecast).createOrReplaceTempView("forecast_errors")
+    return forecast
+
+
 # ---------------------------------------------------------------- audits and approximations
 
 

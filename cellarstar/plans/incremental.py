@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarstar.plans.sales import invoice_summary, processed_sales
+from cellarstar.plans.calendar import CALENDAR_END, CALENDAR_START
+from cellarstar.plans.sales import MERGE_KEY, invoice_summary, parse_discount_rules, parse_price_list, price_intervals, processed_sales
 from cellarstar.sources.tables import Staging
 
 SUMMARY_COLUMNS = [
@@ -39,12 +40,23 @@ CHANGE_COLUMNS = [
 ]
 
 
+# What a price or a discount rule decides about a sales line.
+AMOUNTS = ["gross_amount", "invoice_total", "discount_pct", "invoice_discount", "invoice_net"]
+
+
 def touched_invoices(late_headers: DataFrame, late_lines: DataFrame) -> DataFrame:
     """Distinct non-NULL invoice ids that a late batch of headers and lines touches."""
     ids = late_headers.select("billing_id").unionByName(late_lines.select("billing_id"))
     return ids.where(F.col("billing_id").isNotNull()).distinct()
 
 
+def staging_of_invoices(staging: Staging, ids: DataFrame) -> Staging:
+    """``staging`` with only the sales rows of the invoices in ``ids``."""
+    for name in ("billing_headers", "billing_lines", "billing_history"):
+        staging = staging.with_table(name, staging.table(name).join(ids, "billing_id", "left_semi"))
+    return staging
+
+
 def invoice_changes(
     stored: DataFrame, staging: Staging, late_headers: DataFrame, late_lines: DataFrame
 ) -> DataFrame:
@@ -55,10 +67,7 @@ def invoice_changes(
     ``'insert'`` (not stored yet) or ``'update'`` (any value differs, NULL-safe).
     """
     ids = touched_invoices(late_headers, late_lines)
-    scoped = staging
-    for name in ("billing_headers", "billing_lines", "billing_history"):
-        scoped = scoped.with_table(name, staging.table(name).join(ids, "billing_id", "left_semi"))
-    new = invoice_summary(processed_sales(scoped, view_name=None))
+    new = invoice_summary(processed_sales(staging_of_invoices(staging, ids), view_name=None))
     old = stored.join(ids, "billing_id", "left_semi").select(
         "billing_id", *[F.col(c).alias(f"_old_{c}") for c in SUMMARY_COLUMNS[1:]], F.lit(True).alias("_stored")
     )
@@ -70,3 +79,46 @@ def invoice_changes(
     action = F.when(F.col("_stored").isNull(), F.lit("insert")).otherwise(F.lit("update"))
     changed = cmp.where(F.col("_stored").isNull() | differs).withColumn("action", action)
     return changed.select(*SUMMARY_COLUMNS, "action")
+
+
+def invoices_to_restate(lines: DataFrame, prices: DataFrame, late_prices: DataFrame, late_rules: DataFrame) -> DataFrame:
+    """Distinct ids of the invoices whose amounts late price rows or discount rules may change.
+
+    ``lines`` are stored sales lines and ``prices`` is the whole price list.  A late price matters
+    to its product from its start until the product's next price; a late rule to invoices of
+    its days that reach its minimum total.  Invoices that a late price lifts over a
+    minimum are found by that price.
+    """
+    starts = parse_price_list(late_prices).select("product_id", "valid_from").distinct()
+    periods = price_intervals(prices).join(starts, ["product_id", "valid_from"], "left_semi").select(
+        F.col("product_id").alias("priced_id"), F.to_date("valid_from").alias("first_day"), F.to_date("valid_to").alias("last_day")
+    )
+    in_period = (F.col("sale_date") >= F.col("first_day")) & (F.col("last_day").isNull() | (F.col("sale_date") <= F.col("last_day")))
+    repriced = lines.join(periods, (F.col("product_id") == F.col("priced_id")) & in_period, "left_semi")
+    rules = parse_discount_rules(late_rules).where("state = 'ok'").select(
+        "min_total",
+        F.greatest(F.to_date("valid_from"), F.lit(CALENDAR_START)).alias("first_day"),
+        F.least(F.to_date("valid_until"), F.lit(CALENDAR_END)).alias("last_day"),  # an open end is the calendar's
+    )
+    # A rule that ends before it begins has one day here, which changes nothing.
+    held = F.sequence("first_day", F.greatest("first_day", "last_day"))
+    days = rules.select("min_total", F.explode(held).alias("sale_date"))
+    lowest = days.groupBy("sale_date").agg(F.min("min_total").alias("lowest"))  # no more rows than the calendar has days
+    discounted = lines.join(F.broadcast(lowest), "sale_date").where("invoice_total >= lowest")
+    return repriced.select("billing_id").unionByName(discounted.select("billing_id")).distinct()
+
+
+def restated_lines(stored: DataFrame, staging: Staging, ids: DataFrame) -> DataFrame:
+    """The stored sales lines of the invoices in ``ids`` whose amounts differ when computed anew.
+
+    Only the amounts are replaced; the old ones are kept as ``old_`` columns.
+    """
+    fresh = processed_sales(staging_of_invoices(staging, ids), view_name=None)
+    # A product listed twice repeats its lines, with equal amounts.
+    fresh = fresh.select(*[F.col(c).alias(f"new_{c}") for c in [*MERGE_KEY, *AMOUNTS]]).distinct()
+    same_line = [F.col("billing_id") == F.col("new_billing_id")]
+    same_line += [F.col(c).eqNullSafe(F.col(f"new_{c}")) for c in MERGE_KEY if c != "billing_id"]
+    both = stored.join(ids, "billing_id", "left_semi").join(fresh, same_line)
+    changed = both.where(~F.struct(*AMOUNTS).eqNullSafe(F.struct(*[F.col(f"new_{c}").alias(c) for c in AMOUNTS])))
+    kept = [F.col(f"new_{c}").alias(c) if c in AMOUNTS else F.col(c) for c in stored.columns]
+    return changed.select(*kept, *[F.col(c).alias(f"old_{c}") for c in AMOUNTS])

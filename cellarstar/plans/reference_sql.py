@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cellarstar.plans import calendar_sql, dimensions_sql, reports_sql, sales_sql, stock_sql
+from cellarstar.plans import calendar_sql, dimensions_sql, planning_sql, reports_sql, sales_sql, stock_sql
 from cellarstar.sources import relational_sql
 
 REFERENCE_SQL: dict[str, str] = {
@@ -44,6 +44,10 @@ REFERENCE_SQL: dict[str, str] = {
     "basket_by_customer_type": reports_sql.BASKET_BY_CUSTOMER_TYPE_SQL,
     "products_bought_together": reports_sql.PRODUCTS_BOUGHT_TOGETHER_SQL,
     "dim_branch": reports_sql.DIM_BRANCH_SQL,
+    "customer_retention": planning_sql.CUSTOMER_RETENTION_SQL,
+    "customer_value_scores": planning_sql.CUSTOMER_VALUE_SCORES_SQL,
+    "revenue_change_drivers": planning_sql.REVENUE_CHANGE_DRIVERS_SQL,
+    "month_end_stock_value": planning_sql.MONTH_END_STOCK_VALUE_SQL,
     "parse_price_list": sales_sql.PARSE_PRICE_LIST_SQL,
     "parse_discount_rules": sales_sql.PARSE_DISCOUNT_RULES_SQL,
     "customer_feed_conflicts": dimensions_sql.CUSTOMER_FEED_CONFLICTS_SQL,

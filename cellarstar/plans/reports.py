@@ -13,12 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellarstar.functions.measures import MONEY, is_weekend, month_start
+from cellarstar.functions.measures import MONEY, WIDE_MONEY, is_weekend, month_start
 from cellarstar.functions.parsing import region_name
 from cellarstar.plans.stock import parse_moves
 
 BRANCH_NAMES = {-1: "N/A", 1: "Retail", 2: "Wholesale"}
-WIDE_MONEY = "decimal(28,2)"
 SALES_MEASURES = ("quantity", "litres", "gross_amount")
 # Product categories of the sales reports, in order of precedence.
 PRODUCT_LINES = ("Cola", "Soda", "Juice", "Water", "Tonic", "Drink", "Lager", "Ale", "Stout", "Cider", "Tea")
