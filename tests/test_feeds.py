@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
+from pyspark.sql import functions as F
+
 from cellarstar.operators.checks import count_orphans
 from cellarstar.plans.feeds import PRICE_QUARANTINE, load_from_feeds
 from cellarstar.plans.warehouse import TABLES, WarehouseLoad
+from cellarstar.sources.files import read_stock_file
 from cellarstar.sources.registry import StagingArea
 from cellarstar.sources.relational import read_key_ranges
 from cellarstar.sources.tables import STAGING_SCHEMAS, Staging
@@ -58,3 +63,19 @@ def test_over_long_values_are_reported(spark, odd_dir, scratch):
     load = WarehouseLoad(spark, source.with_table("product_file", source.product_file.union(long)), scratch)
     load.run(tables=["dim_product"])
     assert load.too_long_values().where("table_name = 'dim_product' AND column_name = 'description'").first().violations > 0
+
+
+def test_a_stock_file_is_read_in_splits_and_keeps_its_blanks(spark, scratch):
+    # Rows made up for the test.
+    rows = [(f" {n}", f"01/02/2020 10:00:00{' ' * (n % 3)}", None if n % 7 == 0 else Decimal(n) / 100) for n in range(5000)]
+    source = spark.createDataFrame(rows, STAGING_SCHEMAS["stock_moves"]).coalesce(1)
+    keep = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    source.write.options(header=True, sep="|", **keep).csv(f"{scratch}/stock")
+    split_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        read = read_stock_file(spark, f"{scratch}/stock")
+        assert read.select(F.spark_partition_id()).distinct().count() > 3
+        assert as_multiset(read.collect()) == as_multiset(source.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_size)
