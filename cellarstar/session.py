@@ -10,13 +10,17 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: ANSI casts (bad input fails loudly unless a
 # ``try_`` parser is used), adaptive execution for run-time broadcast, partition
-# coalescing and skew splitting, and a fixed time zone for date functions.
+# coalescing and skew splitting, a fixed time zone for date functions, and the
+# state of streams on disk instead of the heap.
 RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
@@ -37,7 +41,6 @@ def local_session(app_name: str = "cellarstar", cores: int | str = "*", shuffle_
     return spark
 
 
-
 def shared_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """The cluster's shared folder for checkpoints and written intermediates.
 
