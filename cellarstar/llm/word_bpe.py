@@ -4,7 +4,8 @@ Documents are cut into words by the tokenizer's split pattern, a chunk of
 documents at a time.  A chunk keeps the order of its words as numbers into a
 list of its distinct words.  These lists are dealt out by word, so that one task
 sees all occurrences of a word and encodes it once; a second shuffle brings the
-ids back to the chunk, which puts them in the order of its words.
+ids back to the chunk, which puts them in the order of its words.  The order takes
+both shuffles too, which costs less than splitting every text again.
 """
 
 from __future__ import annotations
@@ -16,11 +17,13 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cellarstar.llm.arrow_text import gather_ranges, list_array, return_memory, text_bytes, text_slices
 from cellarstar.llm.word_encoder import MEMORY, Codes, counts_of_parts, cut_texts, parts_of_pieces
@@ -30,6 +33,12 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 CHUNK_BYTES = 16 << 20
 PIECE = 1 << 19  # words put in order at once
 NUMBER = np.dtype("<i4")
+LISTS = {"doc_ids": pa.list_(pa.int64()), "counts": pa.list_(pa.int64())}
+# A row holds either the order of a chunk's words (with the lists) or some of its distinct words.
+CUT_ROWS = pa.schema(
+    {"share": pa.int64(), "chunk": pa.int64(), **LISTS, "numbers": pa.binary(), "lengths": pa.binary(), "words": pa.binary()}
+)
+ENCODED_ROWS = pa.schema({"chunk": pa.int64(), **LISTS, "numbers": pa.binary(), "sizes": pa.binary(), "ids": pa.binary()})
 
 
 @functools.lru_cache(maxsize=2)
@@ -76,25 +85,23 @@ def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array, C
         yield digest.intdigest() - (1 << 63), chunk.column(0), words, np.concatenate(order), np.concatenate(counts)
 
 
-def ordered_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk, ids, _, order, counts in chunks(batches):
-        whole = np.array([0, len(ids)])
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array([chunk]),
-                pa.ListArray.from_arrays(pa.array(whole, pa.int32()), ids),
-                list_array(counts, whole),
-                pa.array([pack(order)], pa.binary()),
-            ],
-            ["chunk", "doc_ids", "counts", "order"],
-        )
+def numbered_chunks(shares: int):
+    """Each chunk as one row with the order of its words, and its distinct words in up to ``shares`` rows.
 
-
-def dealt_words(shares: int):
-    """The distinct words of every chunk in ``shares`` parts; a word is in the same part of every chunk."""
+    A word is in the same share of every chunk.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, _, words, _, _ in chunks(batches):
+        for chunk, ids, words, order, counts in chunks(batches):
+            whole = np.array([0, len(ids)])
+            row = {
+                "share": pa.array([chunk % shares]),
+                "chunk": pa.array([chunk]),
+                "doc_ids": pa.ListArray.from_arrays(pa.array(whole, pa.int32()), ids),
+                "counts": list_array(counts, whole),
+                "numbers": pa.array([pack(order)]),
+            }
+            yield filled(row, CUT_ROWS)
             text = [word.encode() for word in words]
             share = np.fromiter(map(zlib.crc32, text), np.int64, len(text)) % shares
             order = np.argsort(share, kind="stable")
@@ -102,48 +109,57 @@ def dealt_words(shares: int):
                 if len(numbers):
                     mine = [text[i] for i in numbers.tolist()]
                     row = {
-                        "share": [int(share[numbers[0]])],
-                        "chunk": [chunk],
-                        "numbers": [pack(numbers)],
-                        "lengths": [pack(np.fromiter(map(len, mine), NUMBER, len(mine)))],
-                        "words": [zstandard.compress(b"".join(mine), 3)],
+                        "share": pa.array([int(share[numbers[0]])]),
+                        "chunk": pa.array([chunk]),
+                        "numbers": pa.array([pack(numbers)]),
+                        "lengths": pa.array([pack(np.fromiter(map(len, mine), NUMBER, len(mine)))]),
+                        "words": pa.array([zstandard.compress(b"".join(mine), 3)]),
                     }
-                    yield pa.RecordBatch.from_pydict(row)
+                    yield filled(row, CUT_ROWS)
 
     return run
 
 
+def filled(row: dict[str, pa.Array], schema: pa.Schema) -> pa.RecordBatch:
+    """A batch of one row in which columns that are not given are null."""
+    return pa.RecordBatch.from_arrays([row[f.name] if f.name in row else pa.nulls(1, f.type) for f in schema], schema=schema)
+
+
 def encode_words(ranks_path: str):
-    """The ids of the words in all parts that a task gets; each distinct word is encoded once."""
+    """The ids of all words that a task gets, each distinct word encoded once; rows of word orders pass unchanged."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
 
         encode = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=read_ranks(ranks_path), special_tokens={}).encode_ordinary
         known: dict[bytes, list[int]] = {}
-        for batch in batches:
-            for chunk, numbers, lengths, words in zip(*(batch.column(i).to_pylist() for i in range(1, 5))):
-                if len(known) > MEMORY:
-                    known.clear()
-                text, ids = zstandard.decompress(words), []
-                ends = np.cumsum(unpack(lengths)).tolist()
-                for start, end in zip([0, *ends], ends):
-                    word = text[start:end]
-                    found = known.get(word)
-                    if found is None:
-                        found = known[word] = encode(word.decode())
-                    ids.append(found)
-                sizes = np.fromiter(map(len, ids), NUMBER, len(ids))
-                flat = np.fromiter((i for found in ids for i in found), NUMBER, int(sizes.sum()))
-                yield pa.RecordBatch.from_pydict({"chunk": [chunk], "numbers": [numbers], "sizes": [pack(sizes)], "ids": [pack(flat)]})
+        for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+            kept = {name: row[name] for name in ("chunk", "doc_ids", "counts", "numbers")}
+            if row["words"].null_count:
+                yield filled(kept, ENCODED_ROWS)
+                continue
+            if len(known) > MEMORY:
+                known.clear()
+            text, ids = zstandard.decompress(row["words"][0].as_py()), []
+            ends = np.cumsum(unpack(row["lengths"][0].as_py())).tolist()
+            for start, end in zip([0, *ends], ends):
+                word = text[start:end]
+                found = known.get(word)
+                if found is None:
+                    found = known[word] = encode(word.decode())
+                ids.append(found)
+            sizes = np.fromiter(map(len, ids), NUMBER, len(ids))
+            flat = np.fromiter((i for found in ids for i in found), NUMBER, int(sizes.sum()))
+            yield filled(kept | {"sizes": pa.array([pack(sizes)]), "ids": pa.array([pack(flat)])}, ENCODED_ROWS)
         known.clear()
         return_memory()
 
     return run
 
 
-def put_together(orders: pa.Table, words: pa.Table) -> pa.Table:
+def put_together(rows: pa.Table) -> pa.Table:
     """The documents of a chunk from the order of its words and the words' ids."""
+    orders, words = rows.filter(pc.is_null(rows["ids"])), rows.filter(pc.is_valid(rows["ids"]))
     numbers, sizes, ids = (
         np.concatenate([np.zeros(0, NUMBER), *map(unpack, words[name].to_pylist())]) for name in ("numbers", "sizes", "ids")
     )
@@ -152,7 +168,7 @@ def put_together(orders: pa.Table, words: pa.Table) -> pa.Table:
     starts[numbers], lengths[numbers] = np.cumsum(sizes, dtype=np.int64) - sizes, sizes
     done = []
     for row in range(orders.num_rows):
-        order = unpack(orders["order"][row].as_py())
+        order = unpack(orders["numbers"][row].as_py())
         if len(order) and (order.max() >= count or (lengths[order] < 0).any()):
             raise RuntimeError("the documents changed while they were encoded; encode a stored table")
         parts = (order[at : at + PIECE] for at in range(0, len(order), PIECE))
@@ -166,16 +182,15 @@ def bpe_encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_co
     """``doc_id`` and ``ids`` (array of int) of every row, as the rank file's tokenizer encodes the whole text.
 
     Special tokens are not recognised: their names in a text are ordinary text.
-    ``docs`` is read twice and must give the same rows both times, as a stored
-    table does.  Null and empty texts have no ids.  Ids may be null or repeat, and
+    ``docs`` is read once; when a lost task runs again it must give the same rows, as
+    a stored table does.  Null and empty texts have no ids.  Ids may be null or repeat, and
     other columns are ignored.
     """
     shares = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    orders = rows.mapInArrow(ordered_words, "chunk long, doc_ids array<long>, counts array<long>, order binary")
-    words = rows.mapInArrow(dealt_words(shares), "share long, chunk long, numbers binary, lengths binary, words binary")
-    encoded = words.repartition("share").mapInArrow(encode_words(ranks_path), "chunk long, numbers binary, sizes binary, ids binary")
-    return orders.groupBy("chunk").cogroup(encoded.groupBy("chunk")).applyInArrow(put_together, "doc_id long, ids array<int>")
+    cut = rows.mapInArrow(numbered_chunks(shares), from_arrow_schema(CUT_ROWS))
+    encoded = cut.repartition("share").mapInArrow(encode_words(ranks_path), from_arrow_schema(ENCODED_ROWS))
+    return encoded.groupBy("chunk").applyInArrow(put_together, "doc_id long, ids array<int>")
 
 
 def bpe_decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
