@@ -1,6 +1,6 @@
 """Removal of evaluation text from training documents, built from Spark's own functions only.
 
-The n-grams of the evaluation items form a hash set of fixed size, a bit map that
+The n-grams of the evaluation items form a hash set, a bit map of bounded size that
 every task gets.  One scan looks up the training texts' n-grams in it; the few
 windows that pass are compared word for word with the items' windows in a join.
 """
@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 # Words are runs of digits, letters and non-ASCII characters; the pattern matches what lies between them.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-BIT_MAP_WORDS = 1 << 15  # 64-bit words: a quarter of a megabyte, whatever the number of items
+# Size of the bit map in 64-bit words, from a quarter of a megabyte to four.  It has 16 bits for each
+# of up to two million windows; with more, more windows reach the join, and results stay the same.
+FEWEST_SLOTS, MOST_SLOTS = 1 << 15, 1 << 19
 
 
 def words_of(text: Column) -> Column:
@@ -47,8 +49,13 @@ def benchmark_windows(items: DataFrame, window: int) -> DataFrame:
     return at.select("item_id", "size", gram(F.col("words"), F.col("at"), F.col("size")).alias("gram")).distinct()
 
 
-def seed_bits(windows: DataFrame, size: int) -> Column:
-    """The bit map of all seeds of the windows of one size: a constant array of longs."""
+def slots_for(n_windows: int) -> int:
+    """Length of the bit map for so many windows; about as many seeds differ, as neighbours share theirs."""
+    return min(max(n_windows // 4, FEWEST_SLOTS), MOST_SLOTS)
+
+
+def seed_bits(windows: DataFrame, size: int, slots: int) -> Column:
+    """The bit map of all seeds of the windows of one size: a constant array of ``slots`` longs."""
     seed = seed_size(size)
     seeds = F.transform(
         F.sequence(F.lit(0), F.lit(size - seed)),
@@ -56,27 +63,27 @@ def seed_bits(windows: DataFrame, size: int) -> Column:
     )
     hashes = windows.filter(F.col("size") == size).select(F.explode(seeds).alias("h"))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), bit_of(F.col("h")))
-    bits = [0] * BIT_MAP_WORDS
-    for row in hashes.groupBy(slot_of(F.col("h")).alias("slot")).agg(F.bit_or(bit).alias("bits")).collect():
-        bits[row["slot"]] = row["bits"]  # at most BIT_MAP_WORDS rows
+    bits = [0] * slots
+    for row in hashes.groupBy(slot_of(F.col("h"), slots).alias("slot")).agg(F.bit_or(bit).alias("bits")).collect():
+        bits[row["slot"]] = row["bits"]  # at most ``slots`` rows
     return F.split(F.lit(",".join(map(str, bits))), ",").cast("array<long>")
 
 
-def slot_of(h: Column) -> Column:
-    return F.pmod(h, F.lit(BIT_MAP_WORDS)).cast("int")
+def slot_of(h: Column, slots: int) -> Column:
+    return F.pmod(h, F.lit(slots)).cast("int")
 
 
 def bit_of(h: Column) -> Column:
     return F.pmod(F.shiftright(h, 32), F.lit(64)).cast("int")
 
 
-def possible_windows(words: Column, n: Column, size: int, bits: Column) -> Column:
+def possible_windows(words: Column, n: Column, size: int, bits: Column, slots: int) -> Column:
     """Start, size and text of the windows around n-grams that the bit map knows."""
     seed = seed_size(size)
 
     def known(start: Column) -> Column:
         h = F.xxhash64(F.lower(F.array_join(F.slice(words, start + 1, seed), " ")))
-        return F.call_function("bit_get", F.element_at(bits, slot_of(h) + 1), bit_of(h)) == 1
+        return F.call_function("bit_get", F.element_at(bits, slot_of(h, slots) + 1), bit_of(h)) == 1
 
     around = F.transform(
         F.filter(starts_to(n - seed, seed), known),
@@ -105,12 +112,15 @@ def find_contamination(
     either side gives no hits.
     """
     windows = benchmark_windows(items.select(F.col("item_id").cast("string").alias("item_id"), "text"), window)
-    sizes = sorted(r["size"] for r in windows.select("size").distinct().collect())  # at most ``window`` rows
+    counts = windows.groupBy("size").count().collect()  # at most ``window`` rows
+    sizes = sorted((r["size"], slots_for(r["count"])) for r in counts)
     rows = docs.select(F.col(id_col).alias("doc_id"), words_of(F.col(text_col)).alias("words")).select(
         "doc_id", "words", F.size("words").alias("n_words"), F.monotonically_increasing_id().alias("row")
     )
     nothing = F.array().cast("array<struct<start:int,size:int,gram:string>>")
-    found = [possible_windows(F.col("words"), F.col("n_words"), size, seed_bits(windows, size)) for size in sizes]
+    found = [
+        possible_windows(F.col("words"), F.col("n_words"), size, seed_bits(windows, size, slots), slots) for size, slots in sizes
+    ]
     possible = rows.select("row", "doc_id", "n_words", F.concat(nothing, *found).alias("found"))
     each = possible.select("row", "doc_id", "n_words", F.explode_outer("found").alias("w")).select("row", "doc_id", "n_words", "w.*")
     places = F.when(F.col("known"), F.sequence("start", F.col("start") + F.col("size") - 1))

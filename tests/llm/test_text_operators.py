@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cellarstar.llm import decontamination
 from cellarstar.llm.arrow_text import text_slices
 from cellarstar.llm.decontamination import decontaminate, find_contamination
 from cellarstar.llm.simhash_dedup import close_fingerprints, drop_near_duplicates, merge_labels, simhash_components, text_fingerprint
@@ -104,7 +105,10 @@ def test_repeated_ids_keep_one_copy_and_their_own_words(spark):
     assert found == sorted([(0, 30, one)] * 2 + [(1, 30, one)] * 2 + [(2, 30, two), (2, 60, three), (3, 30, four), (3, 30, ""), (4, 30, "")])
 
 
-def test_contamination_matches_a_scan(spark, docs, texts, no_docs):
+@pytest.mark.parametrize("slots", [1, decontamination.FEWEST_SLOTS, decontamination.MOST_SLOTS])
+def test_contamination_matches_a_scan(spark, docs, texts, no_docs, monkeypatch, slots):
+    # A single slot lets nearly every window pass to the join.
+    monkeypatch.setattr(decontamination, "slots_for", lambda n_windows: slots)
     words = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     low = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     passage = " ".join(texts[5].split()[100:130])
@@ -129,6 +133,10 @@ def test_contamination_matches_a_scan(spark, docs, texts, no_docs):
     assert find_contamination(no_docs, nothing).count() == 0
 
 
+def test_bit_map_grows_with_the_windows():
+    assert [decontamination.slots_for(n) for n in (0, 1_000_000, 10**9)] == [1 << 15, 250_000, 1 << 19]
+
+
 def test_decontamination_removes_documents_or_words(spark):
     item = "one two three four five six seven eight nine ten"
     docs = spark.createDataFrame([(None, f"-> Before, {item.title()}! After."), (None, "clean text"), (3, None)], "doc_id long, text string")
