@@ -1,8 +1,9 @@
 """Quality rules: fixed limits on a text's statistics, and an isolation forest for odd combinations of them.
 
-A random tree splits documents at random values of random statistics.  Documents
-unlike the others are alone after few splits, so short paths, averaged over many
-trees, mark them.  Labelled documents decide how short is too short.
+A random tree splits the space of statistics at random values.  Documents unlike the
+others fall where few documents lie, which would be alone after few splits, so short
+paths, averaged over many trees, mark them.  All documents labelled good are counted in
+every tree, and decide how short is too short.
 """
 
 from __future__ import annotations
@@ -16,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarstar.llm.arrow_text import covered, range_hashes, scramble, sums_by_text, text_slices, words_of
-from cellarstar.llm.sampling import labelled_sample
 
 WHITE_SPACE = " \t\n\r\x0b\f"
 MIN_WORDS, MAX_REPEAT_PERCENT, WINDOW = 20, 30, 8
-DEPTH, FEATURES = 10, 7
+DEPTH, FEATURES, TREES = 10, 7, 128
+LENGTH_STEPS = 1000  # path lengths are told apart to this part of a split
 
 _SYMBOLS, _UPPER, _MARKS = (np.zeros(256, bool) for _ in range(3))
 _SYMBOLS[list(b"#*$%&|<>")] = True
@@ -74,84 +75,137 @@ class IsolationForest(NamedTuple):
 
     feature: np.ndarray
     value: np.ndarray
-    length: np.ndarray
+    length: np.ndarray  # (tree, leaf)
     limit: float
+    documents: int  # counted in every tree
 
 
-def usual_path(n: int) -> float:
+def usual_path(n: np.ndarray) -> np.ndarray:
     """The mean path length to one of ``n`` points in a random tree."""
-    return 0.0 if n < 2 else 2 * (np.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n
+    many = np.maximum(n, 2)
+    return np.where(n < 2, 0.0, 2 * (np.log(many - 1) + 0.5772156649) - 2 * (many - 1) / many)
 
 
-def grow_forest(
-    points: np.ndarray, low: np.ndarray, high: np.ndarray, trees: int = 128, points_per_tree: int = 1024, seed: int = 1
-) -> IsolationForest:
-    """Random trees over ``points`` (a row each) that split all the space from ``low`` to ``high``.
+def random_trees(low: np.ndarray, high: np.ndarray, seed: int = 1) -> IsolationForest:
+    """Trees that split all the space from ``low`` to ``high``, in which nothing is counted yet.
 
-    Cuts may fall where no point lies, so a document unlike all points is soon alone.
+    Cuts may fall where no point lies, so a document unlike all others is soon alone.
     """
     rng, inner = np.random.default_rng(seed), (1 << DEPTH) - 1
     wide = np.flatnonzero(high > low)
-    feature, value = np.zeros((trees, inner), np.int64), np.full((trees, inner), np.inf)
-    length = np.zeros((trees, inner + (1 << DEPTH)))
-    for tree in range(trees):
-        todo = [(0, 0, points[rng.permutation(len(points))[:points_per_tree]], low, high)]
-        while todo:
-            node, depth, rows, low_here, high_here = todo.pop()
-            if depth == DEPTH or len(rows) < 2 or not len(wide):
-                # A path that ends early goes on to the left, where its length is kept.
-                for _ in range(DEPTH - depth):
-                    node = 2 * node + 1
-                length[tree, node] = depth + usual_path(len(rows))
-                continue
-            k = rng.choice(wide)
-            cut = rng.uniform(low_here[k], high_here[k])
-            feature[tree, node], value[tree, node] = k, cut
-            above = rows[:, k] > cut
-            cut_high, cut_low = high_here.copy(), low_here.copy()
-            cut_high[k] = cut_low[k] = cut
-            todo.append((2 * node + 1, depth + 1, rows[~above], low_here, cut_high))
-            todo.append((2 * node + 2, depth + 1, rows[above], cut_low, high_here))
-    return IsolationForest(feature, value, length, 0.0)
-
-
-def path_lengths(forest: IsolationForest, points: np.ndarray) -> np.ndarray:
-    """The mean path length of each point."""
-    total = np.zeros(len(points))
+    feature, value = np.zeros((TREES, inner), np.int64), np.full((TREES, inner), np.inf)
+    every = np.arange(TREES)
+    lows, highs = (np.broadcast_to(edge, (TREES, 2 * inner + 1, FEATURES)).copy() for edge in (low, high))
+    for node in range(inner if len(wide) else 0):
+        k = rng.choice(wide, TREES)
+        cut = rng.uniform(lows[every, node, k], highs[every, node, k])
+        feature[:, node], value[:, node] = k, cut
+        for child in (2 * node + 1, 2 * node + 2):
+            lows[:, child], highs[:, child] = lows[:, node], highs[:, node]
+        highs[every, 2 * node + 1, k] = lows[every, 2 * node + 2, k] = cut
+    return IsolationForest(feature, value, np.zeros((TREES, 1 << DEPTH)), -1.0, 0)
+
+
+def leaf_lengths(counts: np.ndarray) -> np.ndarray:
+    """Path length of each leaf (tree, leaf) from the documents in it; a path ends where fewer than two are left."""
+    lengths = DEPTH + usual_path(counts)
+    for depth in range(DEPTH - 1, -1, -1):
+        width = 1 << (DEPTH - depth)
+        inside = counts.reshape(len(counts), -1, width).sum(axis=2)
+        lengths = np.where(np.repeat(inside < 2, width, axis=1), float(depth), lengths)
+    return lengths
+
+
+def leaves(forest: IsolationForest, points: np.ndarray) -> Iterator[np.ndarray]:
+    """For each tree, the leaf of every point."""
     every = np.arange(len(points))
-    for feature, value, length in zip(forest.feature, forest.value, forest.length):
+    for feature, value in zip(forest.feature, forest.value):
         node = np.zeros(len(points), np.int64)
         for _ in range(DEPTH):
             node = 2 * node + 1 + (points[every, feature[node]] > value[node])
-        total += length[node]
-    return total / len(forest.feature)
+        yield node - ((1 << DEPTH) - 1)
+
+
+def path_lengths(forest: IsolationForest, points: np.ndarray) -> np.ndarray:
+    """The mean path length of each point."""
+    return sum(length[leaf] for length, leaf in zip(forest.length, leaves(forest, points))) / TREES
 
 
-def fit_quality_rules(docs: DataFrame, labels: DataFrame, sample: int = 8000, clean_loss: float = 0.003) -> IsolationForest:
-    """Grow the forest on documents labelled good and set its limit.
+def _points(batch: pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(batch.column("point").to_pylist())).reshape(-1, FEATURES)
 
-    About ``sample`` labelled documents (``labels``: ``doc_id``, ``quality`` 0 or 1)
-    are used.  The limit is the path length below which a share ``clean_loss`` of the
-    good ones falls.  Without good documents nothing is ever rejected.
+
+def labelled_points(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``good`` and the features, ``point``, of every labelled document that passes the fixed limits.
+
+    An id with several labels has their smallest.  Only features are joined, never texts.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
-            stats, features = text_statistics(part.column(0))
+            stats, features = text_statistics(part.column("text"))
             fine = ~fails_rules(stats)
             points = pa.array([row.tobytes() for row in features[fine]], pa.binary())
-            yield pa.RecordBatch.from_arrays([part.column(1).filter(pa.array(fine)), points], ["label", "point"])
-
-    drawn = labelled_sample(docs, labels, "quality", sample).select("text", F.col("label").cast("int").alias("label"))
-    rows = drawn.mapInArrow(run, "label int, point binary").collect()  # at most about ``sample`` rows
-    every = np.stack([np.frombuffer(r["point"]) for r in rows]) if rows else np.zeros((0, FEATURES))
-    good = every[[r["label"] == 1 for r in rows]]
-    if not len(good):
-        nothing = np.zeros((1, FEATURES))
-        return grow_forest(nothing, nothing[0], nothing[0])._replace(limit=-1.0)
-    good = good[np.lexsort(good.T)]  # the same forest whatever the order of rows
-    forest = grow_forest(good, every.min(axis=0), every.max(axis=0))
-    return forest._replace(limit=float(np.quantile(path_lengths(forest, good), clean_loss, method="lower")))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id").filter(pa.array(fine)), points], ["doc_id", "point"])
+
+    known = labels.filter("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id IS NOT NULL")
+    points = rows.mapInArrow(run, "doc_id long, point binary")
+    return points.join(known.agg(F.min("quality").alias("quality")), "doc_id").select((F.col("quality") == 1).alias("good"), "point")
+
+
+def fit_quality_rules(docs: DataFrame, labels: DataFrame, clean_loss: float = 0.003) -> IsolationForest:
+    """Count all documents labelled good in random trees and set the limit.
+
+    ``labels`` has ``doc_id`` and ``quality``, 0 or 1.  The limit is the path length below
+    which at most a share ``clean_loss`` of the good documents falls.  Without good
+    documents nothing is ever rejected.
+    """
+    points = labelled_points(docs, labels).persist()
+    try:
+        return _fit(points, clean_loss)
+    finally:
+        points.unpersist()
+
+
+def _fit(points: DataFrame, clean_loss: float) -> IsolationForest:
+    def edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                found = _points(batch)
+                columns = [np.arange(FEATURES), found.min(axis=0), found.max(axis=0)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["feature", "low", "high"])
+
+    ranges = points.mapInArrow(edges, "feature long, low double, high double")
+    ranges = ranges.groupBy("feature").agg(F.min("low"), F.max("high")).orderBy("feature").collect()  # a row per feature
+    low, high = np.array([row[1:] for row in ranges]).reshape(-1, 2).T if ranges else np.zeros((2, FEATURES))
+    trees, good = random_trees(low, high), points.filter("good").select("point")
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((TREES, 1 << DEPTH), np.int64)
+        for batch in batches:
+            for row, leaf in zip(counts, leaves(trees, _points(batch))):
+                row += np.bincount(leaf, minlength=1 << DEPTH)
+        filled = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(counts.ravel()[filled])], ["leaf", "n"])
+
+    counts = np.zeros((TREES, 1 << DEPTH), np.int64)
+    for row in good.mapInArrow(count, "leaf long, n long").groupBy("leaf").agg(F.sum("n")).collect():  # a row per leaf at most
+        counts.flat[row[0]] = row[1]
+    documents = int(counts[0].sum())
+    if not documents:
+        return trees
+    forest = trees._replace(length=leaf_lengths(counts), documents=documents)
+
+    def steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.floor(path_lengths(forest, _points(batch)) * LENGTH_STEPS).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(found)], ["step"])
+
+    by_step = good.mapInArrow(steps, "step long").groupBy("step").count().orderBy("step").collect()  # some thousand rows
+    upto = np.cumsum([row["count"] for row in by_step])
+    first = int(np.searchsorted(upto, clean_loss * documents, side="right"))
+    return forest._replace(limit=by_step[min(first, len(by_step) - 1)]["step"] / LENGTH_STEPS)
 
 
 def fails_rules(stats: dict[str, np.ndarray]) -> np.ndarray:

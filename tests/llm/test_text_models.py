@@ -116,3 +116,12 @@ def test_forest_rejects_odd_documents(spark):
     labels = docs.select("doc_id", (F.col("doc_id") < 300).cast("int").alias("quality")).filter("doc_id % 2 = 0")
     kept = [r["doc_id"] for r in apply_quality_rules(docs, fit_quality_rules(docs, labels)).filter("kept").collect()]
     assert sum(i < 300 for i in kept) > 285 and not [i for i in kept if i >= 300]
+
+
+def test_every_good_document_counts_in_the_forest(spark):
+    # Texts made up for the test.
+    words = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(25)), lambda k: F.hex(F.hash("doc_id", k))))
+    docs = spark.range(9000).select(F.col("id").alias("doc_id"), words.alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 9 > 0).cast("int").alias("quality"))
+    assert fit_quality_rules(docs, labels).documents == 8000
+    assert fit_quality_rules(docs, labels.withColumn("quality", F.lit(1))).documents == 9000
