@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cellarstar import jobs
 from cellarstar.functions.parsing import region_name
+from cellarstar.plans import sales
 from cellarstar.plans.sales import processed_sales
-from cellarstar.sources.tables import Staging
+from cellarstar.sources.tables import STAGING_SCHEMAS, Staging
 
 
 def test_approx_invoices_per_product(spark, sf_dir):
@@ -65,3 +66,21 @@ def test_flagship_plan_shuffles_lines_once(spark, sf_dir):
     exchanges = [line for line in plan.split("\n") if "Exchange hashpartitioning(" in line]
     assert not [e for e in exchanges if "customer_id" in e and "employee_id" in e]
     assert len([e for e in exchanges if "hashpartitioning(billing_id" in e]) <= 2
+
+
+@pytest.mark.parametrize("both_systems", [False])
+def test_tasks_over_sales_lines_keep_their_size(spark, monkeypatch, both_systems):
+    # Invoices made up for the test, one line each; invoice 1 is in both systems.
+    def table(name, **columns):
+        ids = spark.range(1, 61).withColumnRenamed("id", "billing_id").withColumns({k: F.lit(v) for k, v in columns.items()})
+        fields = STAGING_SCHEMAS[name]
+        return ids.select(*[(F.col(f.name) if f.name in ids.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in fields])
+
+    monkeypatch.setattr(sales, "ROWS_PER_TASK", 3)
+    headers, lines = table("billing_headers", customer_id=7), table("billing_lines", product_id=10, quantity=2)
+    found = sales.current_lines(headers, lines)
+    if both_systems:
+        history = table("billing_history", customer_id=7, product_id=10, quantity=5).where("billing_id = 1")
+        found = sales.lines_in_both_systems(history, headers, lines)
+        assert [(r.billing_id, r.history_quantity, r.current_quantity) for r in found.collect()] == [(1, 5, 2)]
+    assert found.rdd.getNumPartitions() >= 40
