@@ -68,7 +68,7 @@ def test_flagship_plan_shuffles_lines_once(spark, sf_dir):
     assert len([e for e in exchanges if "hashpartitioning(billing_id" in e]) <= 2
 
 
-@pytest.mark.parametrize("both_systems", [False])
+@pytest.mark.parametrize("both_systems", [False, True])
 def test_tasks_over_sales_lines_keep_their_size(spark, monkeypatch, both_systems):
     # Invoices made up for the test, one line each; invoice 1 is in both systems.
     def table(name, **columns):
