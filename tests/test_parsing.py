@@ -82,6 +82,8 @@ def test_min_collated_ignores_case_and_trailing_blanks(spark):
     df = spark.createDataFrame(rows, "k int, r string")
     got = {r["k"]: r["m"] for r in df.groupBy("k").agg(P.min_collated("r").alias("m")).collect()}
     assert got == {1: "east", 2: "NORTH", 3: None}
+    # One value for each group: no sets of spellings are built up.
+    assert "collect_set" not in df.groupBy("k").agg(P.min_collated("r"))._jdf.queryExecution().toString()
 
 
 def test_region_name_and_recode(spark):

@@ -152,3 +152,11 @@ def test_control_totals_add_up(spark, odd_dir):
     for column in ("rows", "quantity", "gross_amount"):
         assert steps[8][column] + steps[9][column] == steps[7][column]
     assert steps[5].gross_amount is None and steps[9].rows > 0
+
+
+def test_row_count_check_does_not_merge_the_sales_again(spark, small_dir, loaded):
+    load, report, _ = loaded
+    assert load.processed_rows == processed_sales(Staging(spark, small_dir), view_name=None).count() == sum(report["fact_sales"])
+    checked = jobs.check_fact_row_count(spark, small_dir)
+    assert not [path for path in checked.inputFiles() if "billing" in path]
+    assert tuple(checked.first()) == (report["fact_sales"][0], report["fact_sales"][0], True)
