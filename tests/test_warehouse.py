@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellarstar import jobs
-from cellarstar.plans import warehouse
+from cellarstar.plans import sales, warehouse
 from cellarstar.plans.reports import package, product_line, sales_by_category_month
 from cellarstar.plans.sales import processed_sales
 from cellarstar.sources.tables import Staging
@@ -160,3 +160,10 @@ def test_row_count_check_does_not_merge_the_sales_again(spark, small_dir, loaded
     checked = jobs.check_fact_row_count(spark, small_dir)
     assert not [path for path in checked.inputFiles() if "billing" in path]
     assert tuple(checked.first()) == (report["fact_sales"][0], report["fact_sales"][0], True)
+
+
+def test_control_totals_merge_the_sales_once(spark, small_dir, monkeypatch):
+    merges, merge = [], sales.merged_sales_lines
+    monkeypatch.setattr(sales, "merged_sales_lines", lambda *tables: merges.append(1) or merge(*tables))
+    assert jobs.sales_load_control_totals(spark, small_dir).count() == 9
+    assert len(merges) == 1
