@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from cellarstar.plans import warehouse
-from cellarstar.sources.buckets import read_buckets, replace_rows, write_buckets
+from cellarstar.sources.buckets import read_buckets, replace_rows, rewrite_rows, write_buckets
 from cellarstar.sources.tables import STAGING_SCHEMAS, Staging
 from compare import as_multiset
 
@@ -41,6 +41,27 @@ def test_tables_with_empty_buckets(spark, scratch):
     assert [tuple(row) for row in read_buckets(spark, after, scratch).collect()] == [(1, "x")]
 
 
+def test_rewritten_rows_are_shuffled_once(spark, scratch):
+    rows = spark.range(1000).select("id", (F.col("id") % 3).alias("part"), F.lit("old").alias("state"))
+    table = write_buckets(rows, "id", scratch, 16)
+    fixes = spark.createDataFrame([(7, 1, "new"), (8, 1, "new")], "fixed_id long, fixed_part long, fixed_state string")
+    plans = []
+
+    def fix(stored):
+        line = [F.col("id") == F.col("fixed_id"), F.col("part").eqNullSafe(F.col("fixed_part"))]
+        both = stored.join(fixes.repartition(16, "fixed_id"), line, "left")
+        fixed = both.select("id", "part", F.coalesce("fixed_state", "state").alias("state"), F.col("fixed_id").isNotNull().alias("fixed"))
+        plans.append(fixed.repartition(16, "id")._jdf.queryExecution().executedPlan().toString())
+        return fixed
+
+    after, seen = rewrite_rows(spark, table, scratch, "id", fixes.select(F.col("fixed_id").alias("id")), fix)
+    assert plans[0].count("Exchange hashpartitioning") == 2  # the stored rows and the fixes
+    expected = rows.withColumn("state", F.when(F.col("id") == 7, "new").otherwise("old"))
+    assert as_multiset(read_buckets(spark, after, scratch).collect()) == as_multiset(expected.collect())
+    assert [row.id for row in seen.where("fixed").collect()] == [7]
+    assert 14 <= sum(now == then for now, then in zip(after.folders, table.folders)) < 16
+
+
 def sales_of_two_customers(spark):
     """One invoice on which two customers bought the same product, and one with an unknown product; made up for the test."""
     at = dt.datetime(2010, 5, 3, 12)
