@@ -92,6 +92,7 @@ def test_replay_moves_lines_both_ways(spark, scratch):
         (1, 100, "17", "customer", "duplicate_key"),
         (2, 107, "10", "product", "loaded"),
     ]
+    assert not os.path.exists(f"{scratch}/_work/fact_sales")  # the lines are written once, into the fact
 
     fresh = warehouse.WarehouseLoad(spark, full, f"{scratch}/fresh")
     fresh.run(tables=warehouse.SALES_TABLES)
