@@ -32,6 +32,23 @@ def test_asof_join_equals_brute_force(spark):
         assert got[i] == (max(cands)[1] if cands else None)
 
 
+def test_asof_join_sorts_by_columns(spark):
+    """A sort by an expression would compute it again for every comparison."""
+    day = F.expr("timestamp_ntz'2020-01-01' + make_interval(0, 0, 0, cast(id as int))")
+    times = spark.range(5).select(F.col("id").alias("k"), day.alias("t"))
+    series = to_intervals(times.withColumnRenamed("t", "valid_from"), ["k"], "valid_from")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        plan = asof_join(times, series, ["k"], "t")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    sorts = [line for line in plan.splitlines() if "Sort [" in line or "SortMergeJoin" in line]
+    assert any("_asof_decade" in line for line in sorts)
+    assert not any("year(" in line.split("], ")[0] for line in sorts)
+
+
 def test_surrogate_keys_are_dense_unique_and_stable(spark):
     ids = list(range(0, 3000, 3))
     random.Random(1).shuffle(ids)
